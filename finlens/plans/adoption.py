@@ -723,3 +723,113 @@ ADOPTION_DAILY_REPORT_SQL = _report_sql("2024-06-30", "2024-07-01", "2024-06-30"
                                         sd_hi="2024-07-01", up_hi="2024-07-01")
 ADOPTION_THREE_DAY_REPORT_SQL = _report_sql("2024-06-28", "2024-07-01", "2024-06-30",
                                             sd_hi="2024-07-01", up_hi="2024-07-01")
+
+
+def backfill_reports(tables: Tables, target: str, first: DateLike = dt.date(2023, 7, 1),
+                     last: DateLike = DEFAULT_DAY, v: str = DEFAULT_VERSION) -> DataFrame:
+    """Write the daily reports of ``[first, last]`` into a table partitioned by report date.
+
+    Only the days of the range are replaced, so backfilling a sub-range
+    leaves every other day as it was.  Returns the stored rows of the range.
+    """
+    from ..sinks import replace_partitions
+    history = report_history(tables, first, last, v)
+    stored = history.withColumn("day", F.col("report_date"))
+    replace_partitions(stored, target, "day")
+    lo, hi = to_date(first), to_date(last)
+    back = tables.spark.read.parquet(target)
+    return (back.filter((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
+            .select(*[F.col(c).cast("date" if c == "report_date" else "bigint") for c in REPORT_COLUMNS]))
+
+
+def adoption_report_history_job(spark, tables_dir, first=dt.date(2023, 7, 1), last=DEFAULT_DAY,
+                                v=DEFAULT_VERSION, target=None):
+    from ..session import shared_dir
+    t = _tables(spark, tables_dir)
+    return backfill_reports(t, target or f"{shared_dir(spark)}/tables/adoption_report_history",
+                            first, last, v)
+
+
+def monthly_install_comparison_job(spark, tables_dir, as_of=DEFAULT_AS_OF, months_back=2,
+                                   v=DEFAULT_VERSION, release=dt.date(2024, 1, 10)):
+    """The monthly job: install comparison, release split and last month's qualified payments."""
+    from .payments import qualified_payments
+    t = _tables(spark, tables_dir)
+    base = month_comparison(t.installs, t.customers, t.uninstalls, as_of, months_back, v, release)
+    paid = qualified_payments(t.transactions, t.customers, t.payments,
+                              Window.calendar_month(as_of, 1))
+    return base.select("*", paid.select("payments").scalar().alias("qualified_payments"),
+                       paid.select("payers").scalar().alias("qualified_payers"))
+
+
+def _history_sql(first: str, last: str) -> str:
+    """Reference SQL of the report backfill: one grouped count per measure and day."""
+    def per_day(date_col: str) -> str:
+        return f"{date_col} BETWEEN DATE '{first}' AND DATE '{last}'"
+    return f"""
+WITH {_ACTIVE_CTE}, {_UPGRADES_CTE},
+cal AS (SELECT CAST(d AS DATE) AS report_date FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) t(d)),
+lowest AS (
+  SELECT device_id, min(app_version) AS low FROM app_events
+  WHERE device_id IS NOT NULL AND app_version IS NOT NULL GROUP BY device_id),
+fresh AS (
+  SELECT DISTINCT a.customer_id, a.install_date FROM active a JOIN lowest l ON l.device_id = a.device_id
+  WHERE a.app_version = '2.5.2' AND l.low = '2.5.2'),
+ri AS (SELECT install_date AS report_date, count(DISTINCT device_id) AS installs FROM installs
+       WHERE {per_day('install_date')}
+         AND device_id NOT IN (SELECT device_id FROM customers WHERE test_tag IS NOT NULL AND device_id IS NOT NULL)
+       GROUP BY 1),
+pl AS (SELECT install_date AS report_date,
+              count(DISTINCT device_id) FILTER (WHERE platform = 'ios') AS ios_installs,
+              count(DISTINCT device_id) FILTER (WHERE platform = 'android') AS android_installs
+       FROM installs i WHERE {per_day('install_date')}
+         AND (NOT EXISTS (SELECT 1 FROM customers c WHERE c.device_id = i.device_id)
+              OR EXISTS (SELECT 1 FROM customers c WHERE c.device_id = i.device_id AND c.test_tag IS NULL))
+       GROUP BY 1),
+rc AS (SELECT * FROM customers WHERE test_tag IS NULL),
+reg AS (SELECT registration_date AS report_date, count(DISTINCT customer_id) AS registrations,
+               count(DISTINCT customer_id) FILTER (WHERE install_date = registration_date) AS same_day
+        FROM rc WHERE {per_day('registration_date')} GROUP BY 1),
+ass AS (SELECT assessment_date AS report_date, count(DISTINCT customer_id) AS assessments
+        FROM rc WHERE {per_day('assessment_date')} GROUP BY 1),
+agr AS (SELECT agreement_date AS report_date, count(DISTINCT customer_id) AS agreements
+        FROM rc WHERE {per_day('agreement_date')} GROUP BY 1),
+un AS (SELECT u.event_date AS report_date, count(DISTINCT u.device_id) AS uninstalls FROM uninstalls u
+       WHERE {per_day('u.event_date')} AND u.device_id IS NOT NULL
+         AND (NOT EXISTS (SELECT 1 FROM customers c WHERE c.device_id = u.device_id)
+              OR EXISTS (SELECT 1 FROM customers c WHERE c.device_id = u.device_id AND c.test_tag IS NULL))
+       GROUP BY 1),
+fa AS (SELECT install_date AS report_date, count(DISTINCT customer_id) AS fresh_added FROM fresh
+       WHERE {per_day('install_date')} GROUP BY 1),
+ua AS (SELECT upgrade_date AS report_date, count(*) AS upgrades_added FROM up
+       WHERE {per_day('upgrade_date')} GROUP BY 1),
+vs AS (SELECT (SELECT count(DISTINCT customer_id) FROM active WHERE app_version = '2.5.2') AS active_on_version,
+              (SELECT count(DISTINCT customer_id) FROM fresh) AS fresh_total,
+              (SELECT count(*) FROM up) AS upgrades_total),
+j AS (
+  SELECT cal.report_date, coalesce(installs, 0) AS installs, coalesce(ios_installs, 0) AS ios_installs,
+         coalesce(android_installs, 0) AS android_installs, coalesce(registrations, 0) AS registrations,
+         coalesce(assessments, 0) AS assessments, coalesce(agreements, 0) AS agreements,
+         coalesce(same_day, 0) AS same_day, coalesce(uninstalls, 0) AS uninstalls,
+         active_on_version, fresh_total, coalesce(fresh_added, 0) AS fresh_added,
+         upgrades_total, coalesce(upgrades_added, 0) AS upgrades_added
+  FROM cal LEFT JOIN ri USING (report_date) LEFT JOIN pl USING (report_date) LEFT JOIN reg USING (report_date)
+  LEFT JOIN ass USING (report_date) LEFT JOIN agr USING (report_date) LEFT JOIN un USING (report_date)
+  LEFT JOIN fa USING (report_date) LEFT JOIN ua USING (report_date), vs)
+SELECT report_date, CAST(installs AS BIGINT) AS installs, CAST(ios_installs AS BIGINT) AS ios_installs,
+  CAST(android_installs AS BIGINT) AS android_installs, CAST(registrations AS BIGINT) AS registrations,
+  CAST(assessments AS BIGINT) AS assessments, CAST(agreements AS BIGINT) AS agreements,
+  CAST(same_day AS BIGINT) AS same_day, CAST(registrations - same_day AS BIGINT) AS spillover,
+  CAST(uninstalls AS BIGINT) AS uninstalls, CAST(active_on_version AS BIGINT) AS active_on_version,
+  CAST(fresh_total AS BIGINT) AS fresh_total, CAST(fresh_added AS BIGINT) AS fresh_added,
+  CAST(upgrades_total AS BIGINT) AS upgrades_total, CAST(upgrades_added AS BIGINT) AS upgrades_added,
+  CAST(fresh_added + upgrades_added AS BIGINT) AS additions,
+  CAST(round_even(100.0 * registrations / NULLIF(installs, 0), 0) AS BIGINT) AS registration_pct,
+  CAST(round_even(100.0 * same_day / NULLIF(installs, 0), 0) AS BIGINT) AS same_day_pct,
+  CAST(round_even(100.0 * (registrations - same_day) / NULLIF(registrations, 0), 0) AS BIGINT) AS spillover_pct,
+  CAST(round_even(100.0 * assessments / NULLIF(registrations, 0), 0) AS BIGINT) AS assessment_pct
+FROM j
+"""
+
+
+ADOPTION_REPORT_HISTORY_SQL = _history_sql("2023-07-01", "2024-06-30")
