@@ -744,9 +744,9 @@ def backfill_reports(tables: Tables, target: str, first: DateLike = dt.date(2023
 
 def adoption_report_history_job(spark, tables_dir, first=dt.date(2023, 7, 1), last=DEFAULT_DAY,
                                 v=DEFAULT_VERSION, target=None):
-    from ..session import shared_dir
+    from ..session import new_work_path
     t = _tables(spark, tables_dir)
-    return backfill_reports(t, target or f"{shared_dir(spark)}/tables/adoption_report_history",
+    return backfill_reports(t, target or new_work_path(spark, "adoption_report_history"),
                             first, last, v)
 
 

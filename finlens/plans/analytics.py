@@ -14,7 +14,7 @@ from pyspark.sql.window import Window as W
 from ..functions.periods import Window, utc_date
 from ..functions.rounding import pct_half_up
 from ..operators import populations as pop
-from ..session import ensure_utc, shared_dir
+from ..session import ensure_utc, new_work_path, shared_dir
 from ..sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2024, 6, 30)
@@ -261,7 +261,7 @@ def customer_device_clusters_job(spark, tables_dir):
 def app_events_quality_check_job(spark, tables_dir, target=None):
     """Summarise, and write the quarantine and clean tables (default: shared folder)."""
     summary, quarantine, clean = app_events_quality(_t(spark, tables_dir).app_events)
-    write_quality_outputs(quarantine, clean, target or f"{shared_dir(spark)}/tables/app_events_checked")
+    write_quality_outputs(quarantine, clean, target or new_work_path(spark, "app_events_checked"))
     return summary
 
 

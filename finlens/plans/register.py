@@ -15,7 +15,7 @@ from ..functions.periods import utc_date
 from ..functions.text import clean_names
 from ..operators.dedupe import latest_per_key
 from ..operators.joins import left_join_nonnull
-from ..session import ensure_utc, shared_dir
+from ..session import ensure_utc, new_work_path
 from ..sources.tables import Tables
 
 # Subject line of the welcome mail.
@@ -199,7 +199,7 @@ def member_register_job(spark, tables_dir, target=None, aliases=None, test_phone
     t = _t(spark, tables_dir)
     reg = member_register(t.customers, t.email_log, t.addresses, t.activity, t.bookings,
                           t.transactions, aliases, test_phones)
-    return write_register(reg, target or f"{shared_dir(spark)}/tables/member_register")
+    return write_register(reg, target or new_work_path(spark, "member_register"))
 
 
 WELCOME_MAIL_STATUS_SQL = """

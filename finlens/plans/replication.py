@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.periods import DateLike, Window, to_date
+from ..functions.periods import DateLike, to_date
 from ..functions.text import blank_to_null, clean_names
-from ..session import ensure_utc, shared_dir
+from ..session import ensure_utc, new_work_path
 from ..sinks import counted_write, overwrite, read_latest, replace_partitions, write_new_version
 from ..sources.tables import Tables
 
@@ -242,18 +242,18 @@ def _t(spark, tables_dir) -> Tables:
 
 def table_snapshot_job(spark, tables_dir, names=SNAPSHOT_TABLES, narrow=False, target_base=None):
     t = _t(spark, tables_dir)
-    return snapshot_tables(t, target_base or f"{shared_dir(spark)}/warehouse/snapshots", names, narrow)
+    return snapshot_tables(t, target_base or new_work_path(spark, "snapshots"), names, narrow)
 
 
 def weekly_stringified_snapshot_job(spark, tables_dir, target=None):
     t = _t(spark, tables_dir)
-    return overwrite(stringify(t.activity), target or f"{shared_dir(spark)}/warehouse/activity_text")
+    return overwrite(stringify(t.activity), target or new_work_path(spark, "activity_text"))
 
 
 def daily_slice_append_job(spark, tables_dir, as_of=DEFAULT_AS_OF, target=None):
     t = _t(spark, tables_dir)
     day = to_date(as_of) - dt.timedelta(days=1)
-    return append_day(t.activity, target or f"{shared_dir(spark)}/warehouse/activity_daily", day)
+    return append_day(t.activity, target or new_work_path(spark, "activity_daily"), day)
 
 
 def customer_copy_without_pii_job(spark, tables_dir, jdbc_url=None, table="customers",
