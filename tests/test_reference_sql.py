@@ -1,0 +1,97 @@
+"""Every job that has reference SQL matches it, on regular tables and on odd ones.
+
+The odd tables hold NULL keys, repeated rows and repeated keys.
+"""
+
+import pytest
+
+from finlens import streaming
+from finlens.plans import (adoption, analytics, campaigns, features, leads, meetings, payments,
+                           register, replication, targets)
+
+from .oracle import assert_same, duck
+
+CASES = {
+    "real_installs": (adoption.real_installs_job, adoption.REAL_INSTALLS_SQL),
+    "installs_by_platform": (adoption.installs_by_platform_job, adoption.INSTALLS_BY_PLATFORM_SQL),
+    "platform_share": (adoption.platform_share_job, adoption.PLATFORM_SHARE_SQL),
+    "milestone_counts": (adoption.milestone_counts_job, adoption.MILESTONE_COUNTS_SQL),
+    "same_day_split": (adoption.same_day_split_job, adoption.SAME_DAY_SPLIT_SQL),
+    "funnel_ratios": (adoption.funnel_ratios_job, adoption.FUNNEL_RATIOS_SQL),
+    "uninstalled_devices": (adoption.uninstalled_devices_job, adoption.UNINSTALLED_DEVICES_SQL),
+    "active_by_version": (adoption.active_by_version_job, adoption.ACTIVE_BY_VERSION_SQL),
+    "fresh_installs": (adoption.fresh_installs_job, adoption.FRESH_INSTALLS_SQL),
+    "version_upgrades": (adoption.version_upgrades_job, adoption.VERSION_UPGRADES_SQL),
+    "version_additions": (adoption.version_additions_job, adoption.VERSION_ADDITIONS_SQL),
+    "release_split": (adoption.release_split_job, adoption.RELEASE_SPLIT_SQL),
+    "adoption_daily_report": (adoption.adoption_daily_report_job, adoption.ADOPTION_DAILY_REPORT_SQL),
+    "adoption_three_day_report": (adoption.adoption_three_day_report_job,
+                                  adoption.ADOPTION_THREE_DAY_REPORT_SQL),
+    "adoption_report_history": (adoption.adoption_report_history_job, adoption.ADOPTION_REPORT_HISTORY_SQL),
+    "campaign_funnel": (campaigns.campaign_funnel_job, campaigns.CAMPAIGN_FUNNEL_SQL),
+    "ab_funnel": (campaigns.ab_funnel_job, campaigns.AB_FUNNEL_SQL),
+    "callback_leads": (leads.callback_leads_job, leads.CALLBACK_LEADS_SQL),
+    "callback_leads_by_form": (leads.callback_leads_by_form_job, leads.CALLBACK_LEADS_BY_FORM_SQL),
+    "callback_leads_history": (leads.callback_leads_history_job, leads.CALLBACK_LEADS_HISTORY_SQL),
+    "leads_to_customers": (leads.leads_to_customer_matches_job, leads.LEADS_TO_CUSTOMER_MATCHES_SQL),
+    "feature_activation": (features.feature_activation_job, features.FEATURE_ACTIVATION_SQL),
+    "feature_engagement": (features.feature_engagement_job, features.FEATURE_ENGAGEMENT_SQL),
+    "uploads_by_role": (features.uploads_by_role_job, features.UPLOADS_BY_ROLE_SQL),
+    "doc_locker_report": (features.doc_locker_report_job, features.DOC_LOCKER_REPORT_SQL),
+    "plans_sent": (targets.plans_sent_job, targets.PLANS_SENT_SQL),
+    "target_pacing": (targets.target_pacing_job, targets.TARGET_PACING_SQL),
+    "payments_by_cycle": (payments.payments_by_cycle_job, payments.PAYMENTS_BY_CYCLE_SQL),
+    "advisory_payments_report": (payments.advisory_payments_report_job, payments.ADVISORY_PAYMENTS_REPORT_SQL),
+    "payment_ledger": (payments.payment_ledger_job, payments.PAYMENT_LEDGER_SQL),
+    "qualified_payments": (payments.qualified_payments_job, payments.QUALIFIED_PAYMENTS_SQL),
+    "payment_tier_monthly_trend": (payments.payment_tier_monthly_trend_job,
+                                   payments.PAYMENT_TIER_MONTHLY_TREND_SQL),
+    "meeting_counts": (meetings.meeting_counts_job, meetings.MEETING_COUNTS_SQL),
+    "booking_speed": (meetings.booking_speed_job, meetings.BOOKING_SPEED_SQL),
+    "meeting_outcomes": (meetings.meeting_outcomes_job, meetings.MEETING_OUTCOMES_SQL),
+    "quarterly_status_groups": (meetings.quarterly_status_groups_job, meetings.QUARTERLY_STATUS_GROUPS_SQL),
+    "portfolio_stats": (meetings.portfolio_stats_job, meetings.PORTFOLIO_STATS_SQL),
+    "welcome_mail_status": (register.welcome_mail_status_job, register.WELCOME_MAIL_STATUS_SQL),
+    "verified_address": (register.verified_address_job, register.VERIFIED_ADDRESS_SQL),
+    "latest_agreement": (register.latest_agreement_job, register.LATEST_AGREEMENT_SQL),
+    "latest_meeting": (register.latest_meeting_job, register.LATEST_MEETING_SQL),
+    "member_register": (register.member_register_job, register.MEMBER_REGISTER_SQL),
+    "daily_conversion": (analytics.daily_conversion_job, analytics.DAILY_CONVERSION_SQL),
+    "flow_split": (analytics.flow_split_job, analytics.FLOW_SPLIT_SQL),
+    "install_registration_cohorts": (analytics.install_registration_cohorts_job,
+                                     analytics.INSTALL_REGISTRATION_COHORTS_SQL),
+    "acquisition_funnel_by_source": (analytics.acquisition_funnel_by_source_job,
+                                     analytics.ACQUISITION_FUNNEL_BY_SOURCE_SQL),
+    "version_adoption_timeline": (analytics.version_adoption_timeline_job,
+                                  analytics.VERSION_ADOPTION_TIMELINE_SQL),
+    "version_upgrade_paths": (analytics.version_upgrade_paths_job, analytics.VERSION_UPGRADE_PATHS_SQL),
+    "device_daily_event_counts": (analytics.device_daily_event_counts_job,
+                                  analytics.DEVICE_DAILY_EVENT_COUNTS_SQL),
+    "app_events_quality_check": (analytics.app_events_quality_check_job,
+                                 analytics.APP_EVENTS_QUALITY_CHECK_SQL),
+    "table_snapshot": (replication.table_snapshot_job, replication.TABLE_SNAPSHOT_SQL),
+    "weekly_stringified_snapshot": (replication.weekly_stringified_snapshot_job,
+                                    replication.WEEKLY_STRINGIFIED_SNAPSHOT_SQL),
+    "daily_slice_append": (replication.daily_slice_append_job, replication.DAILY_SLICE_APPEND_SQL),
+    "customer_copy_without_pii": (replication.customer_copy_without_pii_job,
+                                  replication.CUSTOMER_COPY_WITHOUT_PII_SQL),
+    "load_audit": (replication.load_audit_job, replication.LOAD_AUDIT_SQL),
+    "stream_real_installs": (streaming.stream_real_installs_job, streaming.STREAM_REAL_INSTALLS_SQL),
+    "stream_late_event_counts": (streaming.stream_late_event_counts_job, streaming.STREAM_LATE_EVENT_COUNTS_SQL),
+    "stream_device_current_version": (streaming.stream_device_current_version_job,
+                                      streaming.STREAM_DEVICE_CURRENT_VERSION_SQL),
+    "stream_activity_upsert": (streaming.stream_activity_upsert_job, streaming.STREAM_ACTIVITY_UPSERT_SQL),
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    path = f"{data_dir}/{request.param}"
+    return path, duck(path)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, tables, name):
+    path, con = tables
+    job, sql = CASES[name]
+    assert_same(job(spark, path), con, sql)
