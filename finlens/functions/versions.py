@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def numeric_version(col: Column | str) -> Column:
     """Version text as an array of integers, for numeric ordering."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.transform(F.split(c, r"\."), lambda p: F.try_cast(p, "int"))
+    return F.transform(F.split(c, r"\."), lambda p: p.try_cast("int"))
 
 
 def at_least(col: Column | str, floor: str, numeric: bool = False) -> Column:
