@@ -2,7 +2,8 @@
 
 Sketches (HyperLogLog++ and the Greenwald-Khanna quantile summary behind
 ``percentile_approx``) are merged across partitions, so no group's rows are
-ever gathered in one place.
+ever gathered in one place.  Distinct counts of small groups are exact (see
+``operators.aggregates.distinct_estimate``).
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import utc_date
+from ..operators.aggregates import distinct_estimate
 from ..session import ensure_utc
 from ..sources.tables import Tables
 
@@ -22,9 +24,9 @@ QUANTILE_ACCURACY = 10000
 
 
 def daily_active_devices(app_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return (app_events.filter(F.col("device_id").isNotNull())
-            .groupBy(utc_date("event_time").alias("day"))
-            .agg(F.approx_count_distinct("device_id", rsd).cast("double").alias("devices_estimate")))
+    days = app_events.select(utc_date("event_time").alias("day"), "device_id")
+    return (distinct_estimate(days, ["day"], "device_id", rsd)
+            .withColumnRenamed("estimate", "devices_estimate"))
 
 
 def event_delay_quantiles(app_events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

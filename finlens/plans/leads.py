@@ -17,6 +17,7 @@ from pyspark.sql.window import Window as W
 
 from ..functions.periods import DateLike, to_date, utc_date
 from ..functions.text import digits_key
+from ..operators.aggregates import distinct_estimate
 from ..operators.joins import anti_join_keep_nulls
 from ..session import ensure_utc
 from ..sources.tables import Tables
@@ -138,12 +139,12 @@ def leads_to_customers(activity: DataFrame, customers: DataFrame) -> DataFrame:
 def approx_distinct_mobiles(activity: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct callback mobiles per month and form (HyperLogLog++).
 
+    Small groups are counted exactly; large ones keep the sketch, whose
     ``rsd=0.005`` keeps almost every group within 2% of the exact count.
     """
-    leads = parsed_leads(activity)
-    return (leads.filter(F.col("mobile").isNotNull())
-            .groupBy(F.trunc("day", "month").alias("month"), "request")
-            .agg(F.approx_count_distinct("mobile", rsd).cast("double").alias("mobiles_estimate")))
+    leads = parsed_leads(activity).select(F.trunc("day", "month").alias("month"), "request", "mobile")
+    return (distinct_estimate(leads, ["month", "request"], "mobile", rsd)
+            .withColumnRenamed("estimate", "mobiles_estimate"))
 
 
 def _t(spark, tables_dir) -> Tables:

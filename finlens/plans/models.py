@@ -41,16 +41,21 @@ def first_installs(installs: DataFrame) -> DataFrame:
 
 
 def early_event_features(first: DataFrame, app_events: DataFrame, horizon_hours: int) -> DataFrame:
-    """Per device: event counts within ``horizon_hours`` after its first install."""
+    """Per device: event counts within ``horizon_hours`` after its first install.
+
+    ``ev_identified`` counts events already carrying a customer id, which
+    the app sets once the device's customer has registered.
+    """
     ev = (app_events.filter(F.col("device_id").isNotNull())
-          .select("device_id", "event_time", "event_name"))
+          .select("device_id", "event_time", "event_name", "customer_id"))
     joined = ev.join(first.select("device_id", "install_time"), "device_id")
     within = joined.filter((F.col("event_time") >= F.col("install_time"))
                            & (F.col("event_time") <= F.col("install_time")
                               + F.make_interval(hours=F.lit(horizon_hours))))
     aggs = [F.count(F.lit(1)).alias("ev_total"),
             F.count_distinct(F.to_date("event_time")).alias("ev_days"),
-            F.count_distinct("event_name").alias("ev_kinds")]
+            F.count_distinct("event_name").alias("ev_kinds"),
+            F.count_if(F.col("customer_id").isNotNull()).alias("ev_identified")]
     aggs += [F.count_if(F.col("event_name") == e).alias(f"ev_{e}") for e in FEATURE_EVENTS]
     return within.groupBy("device_id").agg(*aggs)
 
@@ -58,7 +63,7 @@ def early_event_features(first: DataFrame, app_events: DataFrame, horizon_hours:
 def feature_table(first: DataFrame, app_events: DataFrame, horizon_hours: int) -> DataFrame:
     feats = early_event_features(first, app_events, horizon_hours)
     out = first.join(feats, "device_id", "left")
-    numeric = ["ev_total", "ev_days", "ev_kinds", *[f"ev_{e}" for e in FEATURE_EVENTS]]
+    numeric = ["ev_total", "ev_days", "ev_kinds", "ev_identified", *[f"ev_{e}" for e in FEATURE_EVENTS]]
     out = out.fillna(0, subset=numeric)
     out = out.fillna("unknown", subset=list(CATEGORICAL))
     return (out.withColumn("install_hour", F.hour("install_time").cast("double"))
@@ -75,7 +80,7 @@ def _pipeline(numeric: list[str]) -> Pipeline:
 
 
 def train_and_score(table: DataFrame, train_before=TRAIN_BEFORE, score_window: Window = SCORE_WINDOW) -> DataFrame:
-    numeric = ["install_hour", "install_dow", "ev_total", "ev_days", "ev_kinds",
+    numeric = ["install_hour", "install_dow", "ev_total", "ev_days", "ev_kinds", "ev_identified",
                *[f"ev_{e}" for e in FEATURE_EVENTS]]
     data = table.withColumn("label", F.col("label").cast("double"))
     train = data.filter(F.col("install_date") < F.lit(train_before))
