@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.periods import DateLike, Window, to_date, utc_date
 from ..functions.rounding import pct_half_even
 from ..operators import populations as pop
+from ..operators.joins import left_join_nonnull
 from ..session import ensure_utc
 from ..sources.tables import Tables
 
@@ -80,26 +81,54 @@ class Periods:
 
 
 # --------------------------------------------------------------------------
-# Per-period metrics; each returns (report_date, measures...)
+# Shared facts: each table is reduced once and reused by every metric
 # --------------------------------------------------------------------------
 
-def real_installs_by(installs: DataFrame, customers: DataFrame, periods: Periods) -> DataFrame:
-    devices = (installs.select(periods.of("install_date").alias("report_date"), "device_id")
-               .filter(F.col("report_date").isNotNull() & F.col("device_id").isNotNull())
-               .distinct()
-               .join(pop.tagged_devices(customers), "device_id", "left_anti"))
-    return devices.groupBy("report_date").agg(F.count(F.lit(1)).alias("installs"))
+def device_owners(customers: DataFrame) -> DataFrame:
+    """One row per device: whether any, and whether any untagged or live, customer owns it.
 
+    Both device exclusions and the live-device test read this one grouped
+    aggregate of customers.
+    """
+    return (customers.filter(F.col("device_id").isNotNull())
+            .groupBy("device_id")
+            .agg(F.max(F.col("test_tag").isNotNull()).alias("has_tagged"),
+                 F.max(F.col("test_tag").isNull()).alias("has_untagged"),
+                 F.max(F.col("test_tag").isNull() & (F.col("status") == "Live")).alias("has_live")))
 
-def platform_installs_by(installs: DataFrame, customers: DataFrame, periods: Periods) -> DataFrame:
-    devices = (installs.filter(F.col("platform").isin("ios", "android"))
-               .select(periods.of("install_date").alias("report_date"), "platform", "device_id")
-               .filter(F.col("report_date").isNotNull() & F.col("device_id").isNotNull())
-               .distinct()
-               .join(pop.tagged_only_devices(customers), "device_id", "left_anti"))
-    return devices.groupBy("report_date").agg(
-        F.count_if(F.col("platform") == "ios").alias("ios_installs"),
-        F.count_if(F.col("platform") == "android").alias("android_installs"))
+
+def installs_by_period(installs: DataFrame, owners: DataFrame, periods: Periods) -> DataFrame:
+    """Per report date: real installs, and iOS and Android installs.
+
+    Real installs drop devices with any tagged owner; the platform counts drop
+    only devices whose owners are all tagged (a device without owners stays).
+    Rows reduce to one per (report date, device) before the owner join.
+    """
+    per_device = (installs.select(periods.of("install_date").alias("report_date"), "platform", "device_id")
+                  .filter(F.col("report_date").isNotNull() & F.col("device_id").isNotNull())
+                  .groupBy("report_date", "device_id")
+                  .agg(F.max(F.col("platform") == "ios").alias("_ios"),
+                       F.max(F.col("platform") == "android").alias("_android")))
+    owned = per_device.join(owners, "device_id", "left")
+    real = ~F.coalesce(F.col("has_tagged"), F.lit(False))
+    kept = F.coalesce(F.col("has_untagged"), F.lit(True))
+    return owned.groupBy("report_date").agg(
+        F.count_if(real).alias("installs"),
+        F.count_if(kept & F.col("_ios")).alias("ios_installs"),
+        F.count_if(kept & F.col("_android")).alias("android_installs"))
+
+
+def uninstalls_by_period(uninstalls: DataFrame, owners: DataFrame, periods: Periods) -> DataFrame:
+    """Per report date: distinct uninstalled devices (not all-tagged) and rows with a customer."""
+    per_device = (uninstalls.select(periods.of("event_date").alias("report_date"), "device_id", "customer_id")
+                  .filter(F.col("report_date").isNotNull())
+                  .groupBy("report_date", "device_id")
+                  .agg(F.count("customer_id").alias("_customer_rows")))
+    owned = per_device.join(owners, "device_id", "left")
+    kept = F.col("device_id").isNotNull() & F.coalesce(F.col("has_untagged"), F.lit(True))
+    return owned.groupBy("report_date").agg(
+        F.count_if(kept).alias("uninstalls"),
+        F.sum("_customer_rows").alias("plain_customer_rows"))
 
 
 def milestones_by(customers: DataFrame, periods: Periods,
@@ -111,11 +140,10 @@ def milestones_by(customers: DataFrame, periods: Periods,
     stages: rows are stacked per stage, made distinct, then counted.
     """
     sd = same_day_periods or periods
-    reg = periods.of("registration_date")
     same_day = F.when(sd.of("registration_date") == sd.of("install_date"),
                       sd.of("registration_date"))
     stages = F.array(
-        F.struct(F.lit("registrations").alias("stage"), reg.alias("report_date")),
+        F.struct(F.lit("registrations").alias("stage"), periods.of("registration_date").alias("report_date")),
         F.struct(F.lit("assessments").alias("stage"), periods.of("assessment_date").alias("report_date")),
         F.struct(F.lit("agreements").alias("stage"), periods.of("agreement_date").alias("report_date")),
         F.struct(F.lit("same_day").alias("stage"), same_day.alias("report_date")),
@@ -130,23 +158,12 @@ def milestones_by(customers: DataFrame, periods: Periods,
           for s in ("registrations", "assessments", "agreements", "same_day")])
 
 
-def uninstalls_by(uninstalls: DataFrame, customers: DataFrame, periods: Periods) -> DataFrame:
-    dated = uninstalls.select(periods.of("event_date").alias("report_date"),
-                              "device_id", "customer_id").filter(F.col("report_date").isNotNull())
-    devices = (dated.filter(F.col("device_id").isNotNull())
-               .select("report_date", "device_id").distinct()
-               .join(pop.tagged_only_devices(customers), "device_id", "left_anti")
-               .groupBy("report_date").agg(F.count(F.lit(1)).alias("uninstalls")))
-    rows = dated.groupBy("report_date").agg(
-        F.count("customer_id").alias("plain_customer_rows"))
-    return devices.join(rows, "report_date", "full")
-
-
 def device_versions(app_events: DataFrame, v: str) -> DataFrame:
     """One row per device: lowest version, first time on ``v``, highest version below ``v``.
 
     Map-side partial aggregation collapses a heavy device's rows before the
     shuffle, so a device holding a large share of events is not a hot spot.
+    This is the report's only pass over the event table.
     """
     ev = app_events.filter(F.col("device_id").isNotNull() & F.col("app_version").isNotNull())
     return ev.groupBy("device_id").agg(
@@ -155,19 +172,37 @@ def device_versions(app_events: DataFrame, v: str) -> DataFrame:
         F.max(F.when(F.col("app_version") < v, F.col("app_version"))).alias("origin_version"))
 
 
+def customer_facts(customers: DataFrame, uninstalls: DataFrame, versions: DataFrame) -> DataFrame:
+    """Customers with an ``active`` flag and their device's lowest event version.
+
+    Active: live and the device never uninstalled; a NULL device is active
+    only when no uninstall carries a device (SQL ``NOT IN``).  NULL devices
+    skip the device joins instead of sharing one shuffle partition.
+    """
+    gone = (uninstalls.select("device_id").filter(F.col("device_id").isNotNull()).distinct()
+            .withColumn("_uninstalled", F.lit(True)))
+    none_gone = gone.agg(F.count(F.lit(1)) == 0).scalar()
+    facts = left_join_nonnull(customers, gone, "device_id")
+    facts = left_join_nonnull(facts, versions.select("device_id", "lowest_version"), "device_id")
+    live = F.col("test_tag").isNull() & (F.col("status") == "Live")
+    not_gone = F.when(F.col("device_id").isNotNull(), ~F.coalesce(F.col("_uninstalled"), F.lit(False))) \
+        .otherwise(none_gone)
+    return facts.withColumn("active", live & not_gone)
+
+
 def fresh_customers(customers: DataFrame, uninstalls: DataFrame, versions: DataFrame,
                     v: str) -> DataFrame:
     """Active customers on ``v`` whose device's lowest event version is ``v``."""
-    firsts = versions.filter(F.col("lowest_version") == v).select("device_id")
-    return (pop.active(customers, uninstalls)
-            .filter(F.col("app_version") == v)
-            .join(firsts, "device_id", "left_semi")
-            .select("customer_id", "install_date").filter(F.col("customer_id").isNotNull()))
+    facts = customer_facts(customers, uninstalls, versions)
+    return (facts.filter(F.col("active") & (F.col("app_version") == v) & (F.col("lowest_version") == v)
+                         & F.col("customer_id").isNotNull())
+            .select("customer_id", "install_date"))
 
 
-def upgraded_devices(customers: DataFrame, versions: DataFrame) -> DataFrame:
+def upgraded_devices(customers: DataFrame, versions: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """Devices seen on ``v`` and on a lower version, owned by a live customer."""
-    live_devices = pop.live(customers).select("device_id").filter(F.col("device_id").isNotNull())
+    owners = owners if owners is not None else device_owners(customers)
+    live_devices = owners.filter(F.col("has_live")).select("device_id")
     return (versions
             .filter(F.col("first_on_version").isNotNull() & F.col("origin_version").isNotNull())
             .join(live_devices, "device_id", "left_semi")
@@ -175,9 +210,50 @@ def upgraded_devices(customers: DataFrame, versions: DataFrame) -> DataFrame:
                     "origin_version"))
 
 
-def active_on_version_count(customers: DataFrame, uninstalls: DataFrame, v: str) -> Column:
-    return (pop.active(customers, uninstalls).filter(F.col("app_version") == v)
-            .agg(F.count_distinct("customer_id")).scalar())
+def version_stats(facts: DataFrame, upgrades: DataFrame, v: str, periods: Periods,
+                  upgrade_periods: Periods) -> tuple[DataFrame, DataFrame]:
+    """(per report date: fresh and upgrade additions; one row of totals).
+
+    One rollup over active customers on ``v`` yields the per-period fresh
+    additions and the grand totals (active on ``v``, fresh); one rollup over
+    upgraded devices yields upgrades per period and in total.
+    """
+    on_v = facts.filter(F.col("active") & (F.col("app_version") == v) & F.col("customer_id").isNotNull())
+    fresh = F.col("lowest_version") == v
+    cust = (on_v.select(periods.of("install_date").alias("report_date"), "customer_id", fresh.alias("_fresh"))
+            .rollup("report_date")
+            .agg(F.grouping("report_date").alias("_total"),
+                 F.count_distinct("customer_id").alias("active_on_version"),
+                 F.count_distinct(F.when(F.col("_fresh"), F.col("customer_id"))).alias("fresh")))
+    ups = (upgrades.select(upgrade_periods.of("upgrade_date").alias("report_date"), "device_id")
+           .rollup("report_date")
+           .agg(F.grouping("report_date").alias("_total"), F.count(F.lit(1)).alias("upgrades")))
+    per_period = (cust.filter((F.col("_total") == 0) & F.col("report_date").isNotNull())
+                  .select("report_date", F.col("fresh").alias("fresh_added"))
+                  .join(ups.filter((F.col("_total") == 0) & F.col("report_date").isNotNull())
+                        .select("report_date", F.col("upgrades").alias("upgrades_added")),
+                        "report_date", "full"))
+    totals = (cust.filter(F.col("_total") == 1)
+              .select(F.lit(1).alias("_k"), "active_on_version", F.col("fresh").alias("fresh_total"))
+              .join(ups.filter(F.col("_total") == 1).select(F.lit(1).alias("_k"),
+                                                           F.col("upgrades").alias("upgrades_total")),
+                    "_k", "full"))
+    return per_period, totals
+
+
+# Single-metric forms used by the one-window reports below.
+
+def real_installs_by(installs: DataFrame, customers: DataFrame, periods: Periods) -> DataFrame:
+    return installs_by_period(installs, device_owners(customers), periods).select("report_date", "installs")
+
+
+def platform_installs_by(installs: DataFrame, customers: DataFrame, periods: Periods) -> DataFrame:
+    return installs_by_period(installs, device_owners(customers), periods) \
+        .select("report_date", "ios_installs", "android_installs")
+
+
+def uninstalls_by(uninstalls: DataFrame, customers: DataFrame, periods: Periods) -> DataFrame:
+    return uninstalls_by_period(uninstalls, device_owners(customers), periods)
 
 
 # --------------------------------------------------------------------------
@@ -197,41 +273,37 @@ def adoption_report(installs: DataFrame, customers: DataFrame, uninstalls: DataF
                     open_end: bool = False) -> DataFrame:
     """The adoption report, one row per report date of ``periods``.
 
+    Each input is reduced once: customers to per-device owner flags and to
+    customer facts, events to one row per device, installs and uninstalls to
+    one row per (report date, device).  Every per-period table holds at most
+    one row per report date, so it is broadcast onto the calendar.
     ``open_end`` reproduces the Monday job's unbounded same-day and upgrade
-    counts.  Per-period tables hold at most one row per report date, so they
-    are joined to the calendar by broadcast.
+    counts.
     """
     spark = installs.sparkSession
     unbounded = periods.open_end() if open_end else periods
+    owners = device_owners(customers)
     versions = device_versions(app_events, v)
-    fresh = fresh_customers(customers, uninstalls, versions, v)
-    upgrades = upgraded_devices(customers, versions)
-
-    fresh_added = (fresh.select(periods.of("install_date").alias("report_date"), "customer_id")
-                   .filter(F.col("report_date").isNotNull()).distinct()
-                   .groupBy("report_date").agg(F.count(F.lit(1)).alias("fresh_added")))
-    upgrades_added = (upgrades.select(unbounded.of("upgrade_date").alias("report_date"))
-                      .filter(F.col("report_date").isNotNull())
-                      .groupBy("report_date").agg(F.count(F.lit(1)).alias("upgrades_added")))
-    uninstall_counts = uninstalls_by(uninstalls, customers, periods).drop("plain_customer_rows")
-
+    facts = customer_facts(customers, uninstalls, versions)
+    per_period, totals = version_stats(facts, upgraded_devices(customers, versions, owners), v,
+                                       periods, unbounded)
     parts = [
-        real_installs_by(installs, customers, periods),
-        platform_installs_by(installs, customers, periods),
+        installs_by_period(installs, owners, periods),
         milestones_by(customers, periods, unbounded),
-        uninstall_counts, fresh_added, upgrades_added,
+        uninstalls_by_period(uninstalls, owners, periods).drop("plain_customer_rows"),
+        per_period,
     ]
     report = reduce(lambda acc, part: acc.join(F.broadcast(part), "report_date", "left"),
                     parts, periods.calendar(spark))
+    report = (report.withColumn("_k", F.lit(1))
+              .join(F.broadcast(totals), "_k", "left").drop("_k"))
     counts = ["installs", "ios_installs", "android_installs", "registrations", "assessments",
-              "agreements", "same_day", "uninstalls", "fresh_added", "upgrades_added"]
+              "agreements", "same_day", "uninstalls", "fresh_added", "upgrades_added",
+              "active_on_version", "fresh_total", "upgrades_total"]
     report = report.select("report_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                             for c in counts])
     report = (report
               .withColumn("spillover", F.col("registrations") - F.col("same_day"))
-              .withColumn("active_on_version", active_on_version_count(customers, uninstalls, v))
-              .withColumn("fresh_total", fresh.agg(F.count_distinct("customer_id")).scalar())
-              .withColumn("upgrades_total", upgrades.agg(F.count(F.lit(1))).scalar())
               .withColumn("additions", F.col("fresh_added") + F.col("upgrades_added"))
               .withColumn("registration_pct", pct_half_even("registrations", "installs"))
               .withColumn("same_day_pct", pct_half_even("same_day", "installs"))

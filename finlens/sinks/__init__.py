@@ -7,8 +7,7 @@ partition becomes visible only when its write job commits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def overwrite(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
@@ -25,10 +24,12 @@ def replace_partitions(df: DataFrame, target: str, partition_col: str, fmt: str
 
 
 def counted_write(df: DataFrame, target: str, fmt: str = "parquet") -> int:
-    """Overwrite ``target`` and return the number of rows written, counted during the write."""
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(target)
-    return int(obs.get["rows"])
+    """Overwrite ``target`` and return the number of rows the written table holds.
+
+    The count reads the new files' footers, not the source again.
+    """
+    df.write.mode("overwrite").format(fmt).save(target)
+    return df.sparkSession.read.format(fmt).load(target).count()
 
 
 # --------------------------------------------------------------------------
