@@ -181,32 +181,47 @@ def customer_device_clusters(customers: DataFrame, app_events: DataFrame,
             .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))
 
 
-def app_events_quality(app_events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def grouped_events(app_events: DataFrame) -> DataFrame:
+    """Whole event rows with their copy count, bad-row reason and event date.
+
+    Range-partitioned by event date, device and time: a day's rows stay in a
+    few tasks (few files per date partition later) and a heavy device's day
+    is split by time instead of landing in one task.
+    """
+    reason = (F.when(F.col("device_id").isNull(), F.lit("no_device"))
+              .when(F.col("event_time") > F.col("received_at"), F.lit("future_event")))
+    flagged = (app_events.withColumn("reason", reason)
+               .withColumn("event_date", utc_date("event_time")))
+    return (flagged.repartitionByRange("event_date", "device_id", "event_time")
+            .groupBy(*app_events.columns, "reason", "event_date")
+            .agg(F.count(F.lit(1)).alias("_copies")))
+
+
+def app_events_quality(app_events: DataFrame, whole: DataFrame | None = None
+                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(per arrival day summary, quarantine of bad rows with reason, clean distinct rows).
 
-    Bad rows have no device or an event time after arrival.  Exact repeats
-    are counted from one grouping of whole rows.
+    Bad rows have no device or an event time after arrival.  One grouping of
+    whole rows (``grouped_events``) yields both the clean distinct table and
+    every summary figure, so the events are shuffled once.
     """
-    day = utc_date("received_at").alias("day")
-    whole = app_events.groupBy(*app_events.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    repeats = (whole.groupBy(utc_date("received_at").alias("day"))
-               .agg((F.sum("_copies") - F.count(F.lit(1))).alias("repeats")))
+    cols = app_events.columns
+    whole = whole if whole is not None else grouped_events(app_events)
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
-    summary = app_events.groupBy(day).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("device_id").isNull()).alias("no_device"),
-        F.count_if(F.col("app_version").isNull()).alias("no_version"),
-        F.count_if(delay > 24 * 3600 * 1_000_000).alias("late"),
-        F.count_if(F.col("event_time") > F.col("received_at")).alias("future"))
-    summary = summary.join(repeats, "day").select(
-        "day", *[F.col(c).cast("bigint").alias(c)
-                 for c in ("rows", "repeats", "no_device", "no_version", "late", "future")])
+    copies = F.col("_copies")
+    summary = whole.groupBy(utc_date("received_at").alias("day")).agg(
+        F.sum(copies).alias("rows"),
+        (F.sum(copies) - F.count(F.lit(1))).alias("repeats"),
+        F.sum(F.when(F.col("device_id").isNull(), copies).otherwise(0)).alias("no_device"),
+        F.sum(F.when(F.col("app_version").isNull(), copies).otherwise(0)).alias("no_version"),
+        F.sum(F.when(delay > 24 * 3600 * 1_000_000, copies).otherwise(0)).alias("late"),
+        F.sum(F.when(F.col("event_time") > F.col("received_at"), copies).otherwise(0)).alias("future"))
+    summary = summary.select("day", *[F.col(c).cast("bigint").alias(c)
+                                      for c in ("rows", "repeats", "no_device", "no_version", "late", "future")])
     reason = (F.when(F.col("device_id").isNull(), F.lit("no_device"))
               .when(F.col("event_time") > F.col("received_at"), F.lit("future_event")))
-    flagged = app_events.withColumn("reason", reason)
-    quarantine = flagged.filter(F.col("reason").isNotNull())
-    clean = (flagged.filter(F.col("reason").isNull()).drop("reason").distinct()
-             .withColumn("event_date", utc_date("event_time")))
+    quarantine = app_events.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    clean = whole.filter(F.col("reason").isNull()).select(*cols, "event_date")
     return summary, quarantine, clean
 
 
@@ -259,10 +274,21 @@ def customer_device_clusters_job(spark, tables_dir):
 
 
 def app_events_quality_check_job(spark, tables_dir, target=None):
-    """Summarise, and write the quarantine and clean tables (default: shared folder)."""
-    summary, quarantine, clean = app_events_quality(_t(spark, tables_dir).app_events)
-    write_quality_outputs(quarantine, clean, target or new_work_path(spark, "app_events_checked"))
-    return summary
+    """Write the quarantine, clean and summary tables; return the stored summary.
+
+    The grouped rows feed two writes, so they are persisted (memory, then
+    local disk) for the duration of the job and released after.
+    """
+    target = target or new_work_path(spark, "app_events_checked")
+    events = _t(spark, tables_dir).app_events
+    whole = grouped_events(events).persist()
+    try:
+        summary, quarantine, clean = app_events_quality(events, whole)
+        write_quality_outputs(quarantine, clean, target)
+        summary.write.mode("overwrite").parquet(f"{target}/summary")
+    finally:
+        whole.unpersist()
+    return spark.read.parquet(f"{target}/summary")
 
 
 DAILY_CONVERSION_SQL = """

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window as W
 from ..functions.periods import DateLike, to_date, utc_date
 from ..functions.text import digits_key
 from ..operators.aggregates import distinct_estimate
+from ..operators.cleaning import exclude_patterns
 from ..operators.joins import anti_join_keep_nulls
 from ..session import ensure_utc
 from ..sources.tables import Tables
@@ -51,10 +52,7 @@ def clean_leads(leads: DataFrame, customers: DataFrame, junk=DEFAULT_JUNK) -> Da
                      .alias("_ok"))
                 .filter(F.col("_ok") == 0).select("customer_id"))
     kept = anti_join_keep_nulls(leads, excluded, "customer_id")
-    junk_hit = F.lit(False)
-    for j in junk:
-        junk_hit = junk_hit | F.col("name").contains(j)
-    return kept.filter(F.col("name").isNotNull() & ~junk_hit)
+    return exclude_patterns(kept, "name", junk)
 
 
 def callback_leads(activity: DataFrame, customers: DataFrame, day: DateLike,

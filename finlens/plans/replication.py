@@ -9,13 +9,15 @@ table see either the old or the new version.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.periods import DateLike, to_date
-from ..functions.text import blank_to_null, clean_names
+from ..functions.text import clean_names
+from ..operators.cleaning import empty_to_null
 from ..session import ensure_utc, new_work_path
 from ..sinks import counted_write, overwrite, read_latest, replace_partitions, write_new_version
 from ..sources.tables import Tables
@@ -37,31 +39,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _copy_one(source: Tables, target_base: str, name: str, narrow: bool):
+    spark = source.spark
+    if not path_exists(spark, source.path(name)):
+        return None if narrow else (name, False, 0, f"source table {name} not found")
+    try:
+        df = source.read(name)
+        df = df.toDF(*clean_names(df.columns, "strip"))
+        return (name, True, counted_write(df, f"{target_base}/{name}"), None)
+    except Exception as exc:  # a failed table is reported, the others still load
+        return (name, False, 0, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
+
+
 def snapshot_tables(source: Tables, target_base: str, names=SNAPSHOT_TABLES,
-                    narrow: bool = False) -> DataFrame:
+                    narrow: bool = False, parallel: int = 4) -> DataFrame:
     """Overwrite each target with its source; one failure does not stop the rest.
 
     Column names are cleaned (``. / , : -`` and white space removed); two
-    names cleaning alike fail that table.  Returns the load audit: one row
-    per listed table with success, rows written (counted during the write)
-    and the error.  Absent sources are skipped when ``narrow`` is set.
+    names cleaning alike fail that table.  Up to ``parallel`` tables are
+    copied at once, each by its own distributed write submitted from a driver
+    thread.  Returns the load audit in list order: success, rows the target
+    holds, and the error.  Absent sources are skipped when ``narrow`` is set.
     """
-    spark = source.spark
-    audit = []
-    for name in names:
-        if not path_exists(spark, source.path(name)):
-            if narrow:
-                continue
-            audit.append((name, False, 0, f"source table {name} not found"))
-            continue
-        try:
-            df = source.read(name)
-            df = df.toDF(*clean_names(df.columns, "strip"))
-            rows = counted_write(df, f"{target_base}/{name}")
-            audit.append((name, True, rows, None))
-        except Exception as exc:  # a failed table is reported, the others still load
-            audit.append((name, False, 0, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
-    return spark.createDataFrame(audit, "table_name string, ok boolean, rows bigint, error string")
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(lambda n: _copy_one(source, target_base, n, narrow), names))
+    audit = [r for r in results if r is not None]
+    return source.spark.createDataFrame(audit, "table_name string, ok boolean, rows bigint, error string")
 
 
 def stringify(df: DataFrame) -> DataFrame:
@@ -138,9 +141,7 @@ def upsert_table(base: str, changes: DataFrame, keys: list[str]) -> DataFrame:
 
 def copy_without_pii(df: DataFrame, drop=PII_COLUMNS) -> DataFrame:
     """All columns but the personal ones, in source order; empty strings become NULL."""
-    kept = [f for f in df.schema.fields if f.name not in set(drop)]
-    return df.select(*[(blank_to_null(F.col(f.name)) if isinstance(f.dataType, T.StringType)
-                        else F.col(f.name)).alias(f.name) for f in kept])
+    return empty_to_null(df.drop(*drop))
 
 
 # --------------------------------------------------------------------------

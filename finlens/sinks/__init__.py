@@ -85,3 +85,22 @@ def read_latest(spark: SparkSession, base: str, schema: str | None = None) -> Da
     if path is None:
         return None
     return spark.read.parquet(path)
+
+
+def append_after_watermark(new: DataFrame, target: str, ts_col: str) -> DataFrame:
+    """Append the distinct rows of ``new`` strictly later than the target's latest ``ts_col``.
+
+    The watermark is the target table's maximum, read at run time; an empty
+    or missing target takes every row.  Returns the whole target.
+    """
+    from pyspark.sql import functions as F
+    spark = new.sparkSession
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(target)
+    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    rows = new.distinct()
+    if exists:
+        mark = spark.read.parquet(target).agg(F.max(ts_col)).scalar()
+        rows = rows.filter(mark.isNull() | (F.col(ts_col) > mark))
+    rows.write.mode("append").parquet(target)
+    return spark.read.parquet(target)

@@ -99,3 +99,26 @@ def test_load_audit_counts_repeats(spark):
     r = replication.load_audit({"t": df, "e": df.limit(0)}).collect()
     assert sorted((x.table_name, x.rows, x.columns) for x in r) == [("e", 0, 1), ("t", 2, 1)]
     assert F is not None
+
+
+def test_append_after_watermark_restart(spark, scratch):
+    from finlens.sinks import append_after_watermark
+    target = os.path.join(scratch, "wm")
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "ts int, v string")
+    assert append_after_watermark(first, target, "ts").count() == 2
+    more = spark.createDataFrame([(2, "late"), (3, "c")], "ts int, v string")
+    out = append_after_watermark(more, target, "ts")
+    assert sorted((r.ts, r.v) for r in out.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    assert append_after_watermark(more, target, "ts").count() == 3
+
+
+def test_cleaning_helpers(spark):
+    from finlens.operators.cleaning import coerce, exclude_patterns, fill_defaults
+    df = spark.createDataFrame([("1.5", "12a", " ", None), ("7", "3", "x", "ok")],
+                               "a string, b string, t string, u string")
+    typed = coerce(df, {"a": "bigint", "b": "double"})
+    assert [(r.a, r.b) for r in typed.collect()] == [(1, None), (7, 3.0)]
+    filled = fill_defaults(typed, {"t": "vote"})
+    assert [(r.b, r.t) for r in filled.collect()] == [(0.0, "vote"), (3.0, "x")]
+    kept = exclude_patterns(df, "u", ["o"])
+    assert kept.count() == 0
