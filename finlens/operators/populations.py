@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import anti_join_keep_nulls
+
 
 def real(customers: DataFrame) -> DataFrame:
     return customers.filter(F.col("test_tag").isNull())
@@ -28,17 +30,15 @@ def not_in(df: DataFrame, key: str, other: DataFrame, other_key: str | None = No
     """Rows of ``df`` whose ``key`` is NOT IN ``other``'s key, with SQL NULL rules.
 
     NULLs on the right are ignored; a NULL left key survives only when the
-    right side holds no non-NULL key.  Written as an anti join (which shuffles
-    and scales) plus a scalar emptiness test, instead of a null-aware
-    broadcast of the whole right side.
+    right side holds no non-NULL key.  Written as one anti join (which
+    shuffles and scales, with NULL keys spread by a row hash) plus a scalar
+    emptiness test, instead of a null-aware broadcast of the whole right side.
     """
     other_key = other_key or key
     right = (other.select(F.col(other_key).alias(key))
              .filter(F.col(key).isNotNull()).distinct())
-    kept = df.filter(F.col(key).isNotNull()).join(right, key, "left_anti")
     right_empty = right.agg(F.count(F.lit(1)) == 0).scalar()
-    nulls = df.filter(F.col(key).isNull() & right_empty)
-    return kept.unionByName(nulls)
+    return anti_join_keep_nulls(df, right, key).filter(F.col(key).isNotNull() | right_empty)
 
 
 def uninstalled_devices(uninstalls: DataFrame) -> DataFrame:
