@@ -25,7 +25,7 @@ from ..functions.periods import DateLike, Window, to_date, utc_date
 from ..functions.rounding import pct_half_even
 from ..operators import populations as pop
 from ..operators.joins import left_join_nonnull
-from ..session import ensure_utc
+from ..session import ensure_utc, shared_dir
 from ..sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2024, 6, 30)
@@ -71,6 +71,17 @@ class Periods:
         target = c if self.daily else F.lit(self.report_date)
         return F.when(self.window.contains(c), target).cast("date")
 
+    def rows_in(self, df: DataFrame, *date_cols: str) -> DataFrame:
+        """Rows with any of ``date_cols`` inside the window, as a plain range filter.
+
+        Written on the raw columns so that the range reaches the Parquet scan
+        (min/max statistics skip row groups), unlike the CASE expression of ``of``.
+        """
+        cond = F.lit(False)
+        for c in date_cols:
+            cond = cond | self.window.contains(c)
+        return df.filter(cond)
+
     def calendar(self, spark: SparkSession) -> DataFrame:
         """One row per report date; its size is the number of days, not data."""
         if not self.daily:
@@ -104,7 +115,8 @@ def installs_by_period(installs: DataFrame, owners: DataFrame, periods: Periods)
     only devices whose owners are all tagged (a device without owners stays).
     Rows reduce to one per (report date, device) before the owner join.
     """
-    per_device = (installs.select(periods.of("install_date").alias("report_date"), "platform", "device_id")
+    per_device = (periods.rows_in(installs, "install_date")
+                  .select(periods.of("install_date").alias("report_date"), "platform", "device_id")
                   .filter(F.col("report_date").isNotNull() & F.col("device_id").isNotNull())
                   .groupBy("report_date", "device_id")
                   .agg(F.max(F.col("platform") == "ios").alias("_ios"),
@@ -120,7 +132,8 @@ def installs_by_period(installs: DataFrame, owners: DataFrame, periods: Periods)
 
 def uninstalls_by_period(uninstalls: DataFrame, owners: DataFrame, periods: Periods) -> DataFrame:
     """Per report date: distinct uninstalled devices (not all-tagged) and rows with a customer."""
-    per_device = (uninstalls.select(periods.of("event_date").alias("report_date"), "device_id", "customer_id")
+    per_device = (periods.rows_in(uninstalls, "event_date")
+                  .select(periods.of("event_date").alias("report_date"), "device_id", "customer_id")
                   .filter(F.col("report_date").isNotNull())
                   .groupBy("report_date", "device_id")
                   .agg(F.count("customer_id").alias("_customer_rows")))
@@ -148,7 +161,9 @@ def milestones_by(customers: DataFrame, periods: Periods,
         F.struct(F.lit("agreements").alias("stage"), periods.of("agreement_date").alias("report_date")),
         F.struct(F.lit("same_day").alias("stage"), same_day.alias("report_date")),
     )
-    stacked = (pop.real(customers)
+    # The same-day periods are the report's periods or their open-ended superset.
+    dated = sd.rows_in(pop.real(customers), "registration_date", "assessment_date", "agreement_date")
+    stacked = (dated
                .select("customer_id", F.explode(stages).alias("s"))
                .select("customer_id", "s.stage", "s.report_date")
                .filter(F.col("report_date").isNotNull() & F.col("customer_id").isNotNull())
@@ -182,7 +197,8 @@ def customer_facts(customers: DataFrame, uninstalls: DataFrame, versions: DataFr
     gone = (uninstalls.select("device_id").filter(F.col("device_id").isNotNull()).distinct()
             .withColumn("_uninstalled", F.lit(True)))
     none_gone = gone.agg(F.count(F.lit(1)) == 0).scalar()
-    facts = left_join_nonnull(customers, gone, "device_id")
+    needed = customers.select("customer_id", "device_id", "test_tag", "status", "app_version", "install_date")
+    facts = left_join_nonnull(needed, gone, "device_id")
     facts = left_join_nonnull(facts, versions.select("device_id", "lowest_version"), "device_id")
     live = F.col("test_tag").isNull() & (F.col("status") == "Live")
     not_gone = F.when(F.col("device_id").isNotNull(), ~F.coalesce(F.col("_uninstalled"), F.lit(False))) \
@@ -281,9 +297,13 @@ def adoption_report(installs: DataFrame, customers: DataFrame, uninstalls: DataF
     counts.
     """
     spark = installs.sparkSession
+    shared_dir(spark)
     unbounded = periods.open_end() if open_end else periods
-    owners = device_owners(customers)
-    versions = device_versions(app_events, v)
+    # Both per-device summaries feed several metrics with different column
+    # needs; checkpointing them computes each once (one pass over events)
+    # and keeps the report's lineage short.
+    owners = device_owners(customers).checkpoint()
+    versions = device_versions(app_events, v).checkpoint()
     facts = customer_facts(customers, uninstalls, versions)
     per_period, totals = version_stats(facts, upgraded_devices(customers, versions, owners), v,
                                        periods, unbounded)
