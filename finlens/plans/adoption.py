@@ -83,12 +83,16 @@ class Periods:
         return df.filter(cond)
 
     def calendar(self, spark: SparkSession) -> DataFrame:
-        """One row per report date; its size is the number of days, not data."""
+        """One row per report date; its size is the number of days, not data.
+
+        Dates come out of ``explode`` so that the optimizer cannot fold them
+        into the join condition: joins to the calendar stay hash joins.
+        """
         if not self.daily:
-            return spark.range(1).select(F.lit(self.report_date).alias("report_date"))
-        last = self.window.hi - dt.timedelta(days=1)
-        return spark.range(1).select(F.explode(F.sequence(
-            F.lit(self.window.lo), F.lit(last))).alias("report_date"))
+            dates = F.array(F.lit(self.report_date))
+        else:
+            dates = F.sequence(F.lit(self.window.lo), F.lit(self.window.hi - dt.timedelta(days=1)))
+        return spark.range(1).select(F.explode(dates).alias("report_date"))
 
 
 # --------------------------------------------------------------------------
@@ -227,8 +231,8 @@ def upgraded_devices(customers: DataFrame, versions: DataFrame, owners: DataFram
 
 
 def version_stats(facts: DataFrame, upgrades: DataFrame, v: str, periods: Periods,
-                  upgrade_periods: Periods) -> tuple[DataFrame, DataFrame]:
-    """(per report date: fresh and upgrade additions; one row of totals).
+                  upgrade_periods: Periods) -> tuple[DataFrame, dict]:
+    """(per report date: fresh and upgrade additions; the totals as scalar columns).
 
     One rollup over active customers on ``v`` yields the per-period fresh
     additions and the grand totals (active on ``v``, fresh); one rollup over
@@ -249,11 +253,12 @@ def version_stats(facts: DataFrame, upgrades: DataFrame, v: str, periods: Period
                   .join(ups.filter((F.col("_total") == 0) & F.col("report_date").isNotNull())
                         .select("report_date", F.col("upgrades").alias("upgrades_added")),
                         "report_date", "full"))
-    totals = (cust.filter(F.col("_total") == 1)
-              .select(F.lit(1).alias("_k"), "active_on_version", F.col("fresh").alias("fresh_total"))
-              .join(ups.filter(F.col("_total") == 1).select(F.lit(1).alias("_k"),
-                                                           F.col("upgrades").alias("upgrades_total")),
-                    "_k", "full"))
+    cust_total = cust.filter(F.col("_total") == 1).select(
+        F.struct(F.col("active_on_version"), F.col("fresh").alias("fresh_total")).alias("t")).scalar()
+    ups_total = ups.filter(F.col("_total") == 1).select(F.col("upgrades")).scalar()
+    totals = {"active_on_version": cust_total.getField("active_on_version"),
+              "fresh_total": cust_total.getField("fresh_total"),
+              "upgrades_total": ups_total}
     return per_period, totals
 
 
@@ -315,8 +320,7 @@ def adoption_report(installs: DataFrame, customers: DataFrame, uninstalls: DataF
     ]
     report = reduce(lambda acc, part: acc.join(F.broadcast(part), "report_date", "left"),
                     parts, periods.calendar(spark))
-    report = (report.withColumn("_k", F.lit(1))
-              .join(F.broadcast(totals), "_k", "left").drop("_k"))
+    report = report.select("*", *[col.alias(name) for name, col in totals.items()])
     counts = ["installs", "ios_installs", "android_installs", "registrations", "assessments",
               "agreements", "same_day", "uninstalls", "fresh_added", "upgrades_added",
               "active_on_version", "fresh_total", "upgrades_total"]
@@ -356,10 +360,12 @@ def report_history(tables: Tables, first: DateLike = dt.date(2023, 7, 1),
 # --------------------------------------------------------------------------
 
 def _one_row(periods: Periods, part: DataFrame, columns: list[str]) -> DataFrame:
-    """Left-join a per-period table to the one report date; missing counts are 0."""
-    cal = periods.calendar(part.sparkSession)
-    row = cal.join(F.broadcast(part), "report_date", "left")
-    return row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in columns])
+    """The one report date's measures; a window without rows gives 0.
+
+    A single-window table has at most one row, so a global sum turns it into
+    exactly one row.
+    """
+    return part.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in columns])
 
 
 def real_installs(installs: DataFrame, customers: DataFrame, w: Window) -> DataFrame:
