@@ -931,3 +931,32 @@ FROM j
 
 
 ADOPTION_REPORT_HISTORY_SQL = _history_sql("2023-07-01", "2024-06-30")
+
+
+def _monthly_sql() -> str:
+    """Reference SQL of the monthly comparison for as_of 2024-07-01, two months back."""
+    from .payments import QUALIFIED_PAYMENTS_SQL
+    return f"""
+WITH {_ACTIVE_CTE},
+real_devices AS (SELECT device_id, install_date FROM installs
+                 WHERE device_id NOT IN (SELECT device_id FROM customers
+                                         WHERE test_tag IS NOT NULL AND device_id IS NOT NULL)),
+q AS ({QUALIFIED_PAYMENTS_SQL})
+SELECT DATE '2024-07-01' AS as_of,
+  CAST((SELECT count(DISTINCT device_id) FROM real_devices WHERE install_date = DATE '2024-06-30') AS BIGINT)
+    AS yesterday_installs,
+  DATE '2024-05-01' AS month_start,
+  CAST((SELECT count(DISTINCT device_id) FROM real_devices
+        WHERE install_date >= DATE '2024-05-01' AND install_date < DATE '2024-06-01') AS BIGINT) AS month_installs,
+  CAST((SELECT count(DISTINCT customer_id) FROM active WHERE app_version = '2.5.2'
+        AND install_date >= DATE '2024-01-10') AS BIGINT) AS since_release,
+  CAST((SELECT count(DISTINCT customer_id) FROM active WHERE app_version = '2.5.2'
+        AND install_date < DATE '2024-01-10') AS BIGINT) AS before_release,
+  CAST((SELECT count(DISTINCT customer_id) FROM active WHERE app_version = '2.5.2'
+        AND install_date >= DATE '2024-07-01' AND install_date < DATE '2024-07-01') AS BIGINT) AS in_window,
+  (SELECT payments FROM q) AS qualified_payments,
+  (SELECT payers FROM q) AS qualified_payers
+"""
+
+
+MONTHLY_INSTALL_COMPARISON_SQL = _monthly_sql()

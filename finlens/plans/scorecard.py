@@ -21,9 +21,10 @@ DEFAULT_WINDOW = Window.of(dt.date(2024, 6, 1), dt.date(2024, 7, 1))
 
 
 def _number(c: Column) -> Column:
-    """Integers without decimals; other numbers as they are; no data as '0'."""
+    """Integers without decimals, other numbers in plain notation; no data as '0'."""
     d = c.cast("double")
-    text = F.when(d == F.floor(d), F.floor(d).cast("bigint").cast("string")).otherwise(d.cast("string"))
+    plain = F.regexp_replace(d.cast("decimal(38,6)").cast("string"), r"\.?0+$", "")
+    text = F.when(d == F.floor(d), F.floor(d).cast("bigint").cast("string")).otherwise(plain)
     return F.coalesce(text, F.lit("0"))
 
 

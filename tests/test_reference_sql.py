@@ -28,6 +28,8 @@ CASES = {
     "adoption_three_day_report": (adoption.adoption_three_day_report_job,
                                   adoption.ADOPTION_THREE_DAY_REPORT_SQL),
     "adoption_report_history": (adoption.adoption_report_history_job, adoption.ADOPTION_REPORT_HISTORY_SQL),
+    "monthly_install_comparison": (adoption.monthly_install_comparison_job,
+                                   adoption.MONTHLY_INSTALL_COMPARISON_SQL),
     "campaign_funnel": (campaigns.campaign_funnel_job, campaigns.CAMPAIGN_FUNNEL_SQL),
     "ab_funnel": (campaigns.ab_funnel_job, campaigns.AB_FUNNEL_SQL),
     "callback_leads": (leads.callback_leads_job, leads.CALLBACK_LEADS_SQL),
