@@ -1,16 +1,16 @@
 """Structured Streaming jobs over tables read as streams of new files.
 
 Every query is checkpointed, so a restart resumes where the last committed
-micro-batch ended.  Current-state tables are merged per micro-batch inside
-``foreachBatch`` and written as a new table version named by the batch id:
-a replayed batch rewrites the same version from the same previous version,
-so nothing is applied twice and readers never see half a batch.
+micro-batch ended.  Latest-row-per-key state lives in Spark's state store: a
+streaming aggregate keeps each key's greatest row and, in update mode, emits
+only the keys a micro-batch changed.  Each batch's changes are written to
+their own folder named by the batch id, so a replayed batch rewrites the
+same folder, and a folder is visible only once its write committed.  The
+current table is the latest row per key over the change folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +45,6 @@ def run_to_end(query_builder, checkpoint: str) -> None:
 # Current-state tables merged per micro-batch
 # --------------------------------------------------------------------------
 
-def state_before(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
-    """The state version written by the latest batch before ``batch_id``."""
-    earlier = [v for v in committed_versions(spark, base) if v < batch_id + 1]
-    return spark.read.parquet(f"{base}/v={earlier[-1]:012d}") if earlier else None
-
-
 def merge_latest(state: DataFrame | None, batch: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Per key, the row with the greatest ``order`` tuple among state and batch rows.
 
@@ -59,23 +53,33 @@ def merge_latest(state: DataFrame | None, batch: DataFrame, key: str, order: lis
     tied on ``order`` resolve the same way on every run.
     """
     rows = batch if state is None else state.unionByName(batch)
-    cols = rows.columns
+    return latest_rows(rows, key, order)
+
+
+def latest_rows(rows: DataFrame, key: str, order: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Greatest row per key by ``order``; works on batch and streaming DataFrames alike."""
+    cols = columns or rows.columns
     best = rows.groupBy(key).agg(F.max(F.struct(*[F.col(o).alias(f"_o_{o}") for o in order],
                                                 *[F.col(c) for c in cols])).alias("_b"))
     return best.select(*[F.col("_b").getField(c).alias(c) for c in cols])
 
 
-def merge_into_state(base: str, key: str, order: list[str],
-                     prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function that merges each batch into the versioned state at ``base``."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        spark = rows.sparkSession
-        merged = merge_latest(state_before(spark, base, batch_id), rows, key, order)
-        write_new_version(merged, base, version=batch_id + 1)
+def write_changes(base: str):
+    """A ``foreachBatch`` sink writing each batch's changed rows to ``base/batch=<id>``."""
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{base}/batch={batch_id:012d}")
     return apply
 
 
+def keyed_state(spark: SparkSession, base: str, key: str, order: list[str], schema) -> DataFrame:
+    """The current table: latest row per key over all committed change folders."""
+    from ..plans.replication import path_exists
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(base).drop("batch")
+    return latest_rows(changes, key, order, [f.name for f in schema.fields])
+
+
 def current_state(spark: SparkSession, base: str) -> DataFrame:
     versions = committed_versions(spark, base)
     if not versions:
@@ -137,18 +141,17 @@ def stream_late_event_counts_job(spark, tables_dir, work=None):
 
 
 def stream_device_current_version_job(spark, tables_dir, work=None):
-    """Merge each batch into a per-device current-version state; count devices per version."""
+    """Each device's current version kept in streaming state; devices counted per version."""
     ensure_utc(spark)
     work = work or new_work_path(spark, "stream_device_version")
-    events = table_stream(spark, tables_dir, "app_events")
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return (batch.filter(F.col("device_id").isNotNull() & F.col("app_version").isNotNull())
-                .select("device_id", "event_time", "received_at", "app_version"))
-    writer = events.writeStream.foreachBatch(
-        merge_into_state(f"{work}/state", "device_id", ["event_time", "received_at", "app_version"], prepare))
-    run_to_end(writer, f"{work}/checkpoint")
-    state = current_state(spark, f"{work}/state")
+    events = (table_stream(spark, tables_dir, "app_events")
+              .filter(F.col("device_id").isNotNull() & F.col("app_version").isNotNull())
+              .select("device_id", "event_time", "received_at", "app_version"))
+    order = ["event_time", "received_at", "app_version"]
+    current = latest_rows(events, "device_id", order)
+    run_to_end(current.writeStream.outputMode("update").foreachBatch(write_changes(f"{work}/changes")),
+               f"{work}/checkpoint")
+    state = keyed_state(spark, f"{work}/changes", "device_id", order, events.schema)
     return state.groupBy("app_version").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
 
 
@@ -157,10 +160,10 @@ def stream_activity_upsert_job(spark, tables_dir, work=None):
     ensure_utc(spark)
     work = work or new_work_path(spark, "stream_activity_upsert")
     changes = table_stream(spark, tables_dir, "activity")
-    writer = changes.writeStream.foreachBatch(merge_into_state(f"{work}/state", "id", ["last_updated_at"]))
-    run_to_end(writer, f"{work}/checkpoint")
-    return current_state(spark, f"{work}/state")
-
+    current = latest_rows(changes, "id", ["last_updated_at"])
+    run_to_end(current.writeStream.outputMode("update").foreachBatch(write_changes(f"{work}/changes")),
+               f"{work}/checkpoint")
+    return keyed_state(spark, f"{work}/changes", "id", ["last_updated_at"], changes.schema)
 
 
 STREAM_REAL_INSTALLS_SQL = """
