@@ -231,6 +231,44 @@ def write_quality_outputs(quarantine: DataFrame, clean: DataFrame, target: str)
     clean.write.mode("overwrite").partitionBy("event_date").parquet(f"{target}/clean")
 
 
+def version_adoption_by_cohort(installs: DataFrame, customers: DataFrame, app_events: DataFrame,
+                               horizons=(7, 14, 28)) -> DataFrame:
+    """Share of each weekly install cohort on each app version some days after install.
+
+    A device's version at ``h`` days is the version of its latest event in
+    ``[install, install + h days]`` (its first install; real devices only);
+    devices without such an event count as ``'no events'``.  Events join one
+    row per device (adaptive execution splits a heavy device's partition)
+    and reduce to one row per (device, horizon) before grouping.
+    """
+    first = (installs.groupBy("device_id").agg(F.min(F.struct("install_time", "install_date")).alias("f"))
+             .select("device_id", F.col("f.install_time").alias("install_time"),
+                     F.col("f.install_date").alias("install_date"))
+             .join(pop.tagged_devices(customers), "device_id", "left_anti"))
+    ev = (app_events.filter(F.col("device_id").isNotNull() & F.col("app_version").isNotNull())
+          .select("device_id", "event_time", "app_version"))
+    timed = (ev.join(first.select("device_id", "install_time"), "device_id")
+             .filter(F.col("event_time") >= F.col("install_time"))
+             .select("device_id", "event_time", "app_version",
+                     F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_days"),
+                     "install_time")
+             .filter(F.col("event_time") <= F.col("install_time")
+                     + F.make_interval(days=F.col("horizon_days"))))
+    latest = (timed.groupBy("device_id", "horizon_days")
+              .agg(F.max(F.struct("event_time", "app_version")).getField("app_version").alias("version")))
+    grid = first.select("device_id", F.date_trunc("week", "install_date").cast("date").alias("cohort_week"),
+                        F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_days"))
+    placed = (grid.join(latest, ["device_id", "horizon_days"], "left")
+              .withColumn("app_version", F.coalesce(F.col("version"), F.lit("no events"))))
+    counts = placed.groupBy("cohort_week", "horizon_days", "app_version").agg(
+        F.count(F.lit(1)).cast("bigint").alias("devices"))
+    sizes = first.groupBy(F.date_trunc("week", "install_date").cast("date").alias("cohort_week")) \
+        .agg(F.count(F.lit(1)).alias("_size"))
+    return (counts.join(sizes, "cohort_week")
+            .select("cohort_week", F.col("horizon_days").cast("int"), "app_version", "devices",
+                    (F.col("devices") / F.col("_size")).cast("double").alias("share")))
+
+
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
     ensure_utc(spark)
     return Tables(spark, tables_dir)
@@ -268,6 +306,11 @@ def device_daily_event_counts_job(spark, tables_dir):
     return device_daily_event_counts(_t(spark, tables_dir).app_events)
 
 
+def version_adoption_by_cohort_job(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return version_adoption_by_cohort(t.installs, t.customers, t.app_events)
+
+
 def customer_device_clusters_job(spark, tables_dir):
     t = _t(spark, tables_dir)
     return customer_device_clusters(t.customers, t.app_events)
@@ -387,3 +430,28 @@ SELECT d.day, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - any_value(g.n) A
        CAST(count(*) FILTER (WHERE event_time > received_at) AS BIGINT) AS future
 FROM d JOIN g ON g.day = d.day GROUP BY d.day
 """
+
+VERSION_ADOPTION_BY_COHORT_SQL = """
+WITH fi AS (
+  SELECT device_id, install_time, install_date FROM installs
+  QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY install_time, install_date) = 1),
+f AS (SELECT * FROM fi WHERE device_id NOT IN
+        (SELECT device_id FROM customers WHERE test_tag IS NOT NULL AND device_id IS NOT NULL)),
+h(horizon_days) AS (VALUES (7), (14), (28)),
+ev AS (
+  SELECT e.device_id, h.horizon_days, e.app_version,
+         row_number() OVER (PARTITION BY e.device_id, h.horizon_days
+                            ORDER BY e.event_time DESC, e.app_version DESC) AS rn
+  FROM app_events e JOIN f ON f.device_id = e.device_id CROSS JOIN h
+  WHERE e.app_version IS NOT NULL AND e.event_time >= f.install_time
+    AND e.event_time <= f.install_time + h.horizon_days * INTERVAL 1 DAY),
+placed AS (
+  SELECT CAST(date_trunc('week', f.install_date) AS DATE) AS cohort_week, h.horizon_days,
+         coalesce(ev.app_version, 'no events') AS app_version
+  FROM f CROSS JOIN h LEFT JOIN ev ON ev.device_id = f.device_id AND ev.horizon_days = h.horizon_days AND ev.rn = 1),
+sizes AS (SELECT CAST(date_trunc('week', install_date) AS DATE) AS cohort_week, count(*) AS n FROM f GROUP BY 1)
+SELECT p.cohort_week, CAST(p.horizon_days AS INTEGER) AS horizon_days, p.app_version,
+       CAST(count(*) AS BIGINT) AS devices, CAST(count(*) / any_value(s.n) AS DOUBLE) AS share
+FROM placed p JOIN sizes s ON s.cohort_week = p.cohort_week
+GROUP BY p.cohort_week, p.horizon_days, p.app_version
+"""

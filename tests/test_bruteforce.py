@@ -139,3 +139,22 @@ def test_forecast_repeats_a_steady_week(spark):
     for d, f in out.items():
         i = (d - dt.date(2024, 6, 1)).days
         assert f == 10 + (i % 7)
+
+
+def test_version_adoption_by_cohort_hand_built(spark):
+    t0 = dt.datetime(2024, 6, 3, 10)  # a Monday
+    installs = spark.createDataFrame(
+        [("D1", t0, t0.date()), ("D1", t0 + dt.timedelta(days=40), (t0 + dt.timedelta(days=40)).date()),
+         ("D2", t0 + dt.timedelta(days=1), (t0 + dt.timedelta(days=1)).date()),
+         ("D3", t0, t0.date())],
+        "device_id string, install_time timestamp, install_date date")
+    customers = spark.createDataFrame([("C3", "D3", "QA")], "customer_id string, device_id string, test_tag string")
+    events = spark.createDataFrame(
+        [("D1", t0 + dt.timedelta(days=1), "2.5.1"), ("D1", t0 + dt.timedelta(days=10), "2.5.2"),
+         ("D1", t0 - dt.timedelta(days=1), "2.4.0"), ("D3", t0, "2.5.2")],
+        "device_id string, event_time timestamp, app_version string")
+    out = {(r.horizon_days, r.app_version): (r.devices, r.share) for r in
+           analytics.version_adoption_by_cohort(installs, customers, events).collect()}
+    assert out == {(7, "2.5.1"): (1, 0.5), (7, "no events"): (1, 0.5),
+                   (14, "2.5.2"): (1, 0.5), (14, "no events"): (1, 0.5),
+                   (28, "2.5.2"): (1, 0.5), (28, "no events"): (1, 0.5)}

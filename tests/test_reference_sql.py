@@ -66,6 +66,8 @@ CASES = {
                                      analytics.ACQUISITION_FUNNEL_BY_SOURCE_SQL),
     "version_adoption_timeline": (analytics.version_adoption_timeline_job,
                                   analytics.VERSION_ADOPTION_TIMELINE_SQL),
+    "version_adoption_by_cohort": (analytics.version_adoption_by_cohort_job,
+                                   analytics.VERSION_ADOPTION_BY_COHORT_SQL),
     "version_upgrade_paths": (analytics.version_upgrade_paths_job, analytics.VERSION_UPGRADE_PATHS_SQL),
     "device_daily_event_counts": (analytics.device_daily_event_counts_job,
                                   analytics.DEVICE_DAILY_EVENT_COUNTS_SQL),
