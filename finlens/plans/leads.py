@@ -145,6 +145,46 @@ def approx_distinct_mobiles(activity: DataFrame, rsd: float = 0.005) -> DataFram
             .withColumnRenamed("estimate", "mobiles_estimate"))
 
 
+def lead_response_time(activity: DataFrame, customers: DataFrame, bookings: DataFrame,
+                       meetings=("Discovery Call",), junk=DEFAULT_JUNK) -> DataFrame:
+    """Per month and form: leads, leads followed by a discovery booking, and hours to it.
+
+    A lead is a cleaned callback (as in ``callback_leads``) keyed by the last
+    ten digits of its mobile; each (month, form, mobile) keeps its first
+    request.  Its response is the earliest booking of a listed meeting, not
+    cancelled, made at or after the request by a customer with that mobile.
+    Leads and bookings are both reduced per mobile before the join, so each
+    mobile pairs its few monthly leads with its few bookings.
+    """
+    parts = F.split(F.col("response"), ",")
+    raw = (activity.filter(F.col("category_id") == CALLBACK)
+           .select("customer_id", "request", "created_at",
+                   F.get(parts, 0).alias("mobile"), F.get(parts, 1).alias("name")))
+    cleaned = clean_leads(raw, customers, junk)
+    leads = (cleaned.select("request", F.trunc(utc_date("created_at"), "month").alias("month"),
+                            digits_key(F.col("mobile")).alias("key"), "created_at")
+             .filter(F.col("key").isNotNull())
+             .groupBy("month", "request", "key").agg(F.min("created_at").alias("lead_at")))
+    owners = (customers.select(digits_key(F.col("mobile")).alias("key"), "customer_id")
+              .filter(F.col("key").isNotNull() & F.col("customer_id").isNotNull()).distinct())
+    booked = (bookings.filter(F.col("meeting_name").isin(list(meetings))
+                              & ~F.coalesce(F.col("is_cancelled"), F.lit(False))
+                              & F.col("customer_id").isNotNull())
+              .select("customer_id", F.col("created_at").alias("booked_at"))
+              .join(owners, "customer_id")
+              .select("key", "booked_at").distinct())
+    answered = (leads.join(booked, "key")
+                .filter(F.col("booked_at") >= F.col("lead_at"))
+                .groupBy("month", "request", "key")
+                .agg(F.min("booked_at").alias("first_booking")))
+    joined = leads.join(answered, ["month", "request", "key"], "left")
+    hours = (F.unix_micros("first_booking") - F.unix_micros("lead_at")) / F.lit(3600 * 1_000_000.0)
+    return joined.groupBy("month", "request").agg(
+        F.count(F.lit(1)).cast("bigint").alias("leads"),
+        F.count("first_booking").cast("bigint").alias("booked"),
+        F.percentile_approx(hours, 0.5, 10000).cast("double").alias("median_hours"))
+
+
 def _t(spark, tables_dir) -> Tables:
     ensure_utc(spark)
     return Tables(spark, tables_dir)
@@ -230,3 +270,27 @@ SELECT fk.request, CAST(count(fk.k) AS BIGINT) AS leads,
        CAST(count(*) FILTER (WHERE fk.k IS NOT NULL AND c.last_reg >= fk.first_day) AS BIGINT) AS converted
 FROM fk LEFT JOIN c ON c.k = fk.k GROUP BY fk.request
 """
+
+
+def lead_response_time_job(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return lead_response_time(t.activity, t.customers, t.bookings)
+
+
+LEAD_RESPONSE_TIME_SQL = f"""
+WITH {_LEADS_CTE.replace("SELECT a.request, CAST(timezone('UTC', a.created_at) AS DATE) AS day,",
+                         "SELECT a.request, a.created_at, CAST(timezone('UTC', a.created_at) AS DATE) AS day,")},
+l AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, request,
+         right(regexp_replace(mobile, '[^0-9]', '', 'g'), 10) AS k, min(created_at) AS lead_at
+  FROM clean WHERE length(regexp_replace(mobile, '[^0-9]', '', 'g')) >= 10 GROUP BY ALL),
+o AS (SELECT DISTINCT right(regexp_replace(mobile, '[^0-9]', '', 'g'), 10) AS k, customer_id FROM customers
+      WHERE length(regexp_replace(mobile, '[^0-9]', '', 'g')) >= 10 AND customer_id IS NOT NULL),
+b AS (SELECT DISTINCT o.k, bk.created_at AS booked_at FROM bookings bk JOIN o ON o.customer_id = bk.customer_id
+      WHERE bk.meeting_name IN ('Discovery Call') AND bk.is_cancelled IS NOT TRUE),
+a AS (SELECT l.month, l.request, l.k, l.lead_at, min(b.booked_at) AS first_booking
+      FROM l LEFT JOIN b ON b.k = l.k AND b.booked_at >= l.lead_at GROUP BY ALL)
+SELECT month, request, CAST(count(*) AS BIGINT) AS leads, CAST(count(first_booking) AS BIGINT) AS booked,
+       CAST(quantile_disc((epoch_us(first_booking) - epoch_us(lead_at)) / 3600000000.0, 0.5) AS DOUBLE) AS median_hours
+FROM a GROUP BY month, request
+"""

@@ -36,6 +36,7 @@ CASES = {
     "callback_leads_by_form": (leads.callback_leads_by_form_job, leads.CALLBACK_LEADS_BY_FORM_SQL),
     "callback_leads_history": (leads.callback_leads_history_job, leads.CALLBACK_LEADS_HISTORY_SQL),
     "leads_to_customers": (leads.leads_to_customer_matches_job, leads.LEADS_TO_CUSTOMER_MATCHES_SQL),
+    "lead_response_time": (leads.lead_response_time_job, leads.LEAD_RESPONSE_TIME_SQL),
     "feature_activation": (features.feature_activation_job, features.FEATURE_ACTIVATION_SQL),
     "feature_engagement": (features.feature_engagement_job, features.FEATURE_ENGAGEMENT_SQL),
     "uploads_by_role": (features.uploads_by_role_job, features.UPLOADS_BY_ROLE_SQL),

@@ -151,3 +151,23 @@ def test_target_pacing_zero_days_left_gives_null_rate(spark):
                                                      holidays=[D(2024, 7, 31)]).collect()}
     assert rows["discovery"].done == 1 and rows["discovery"].remaining == 0
     assert rows["discovery"].per_day is None
+
+
+def test_lead_response_time(spark):
+    t = dt.datetime
+    # Made-up callback requests and bookings for the test.
+    act = spark.createDataFrame([
+        (None, 151, "Website - Tax Filing", "+91 9000000001,Asha", t(2024, 6, 1, 10)),
+        (None, 151, "Website - Tax Filing", "9000000001,Asha", t(2024, 6, 3, 10)),
+        (None, 151, "Website - Tax Filing", "9000000002,Ravi", t(2024, 6, 2, 10)),
+        (None, 151, "Website - Tax Filing", "9000000003,test", t(2024, 6, 2, 10)),
+    ], "customer_id string, category_id int, request string, response string, created_at timestamp")
+    cust = spark.createDataFrame([("C1", "9000000001", None, None), ("C2", "D9000000002", None, None)],
+                                 "customer_id string, mobile string, test_tag string, name string")
+    book = spark.createDataFrame([
+        ("C1", "Discovery Call", t(2024, 6, 1, 22), False),
+        ("C2", "Discovery Call", t(2024, 6, 1, 9), False),
+        ("C2", "Discovery Call", t(2024, 6, 5, 10), True),
+    ], "customer_id string, meeting_name string, created_at timestamp, is_cancelled boolean")
+    r = leads.lead_response_time(act, cust, book).first()
+    assert (r.leads, r.booked, r.median_hours) == (2, 1, 12.0)
