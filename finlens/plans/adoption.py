@@ -603,7 +603,7 @@ def adoption_three_day_report_job(spark, tables_dir, as_of=DEFAULT_AS_OF, v=DEFA
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the default parameters, used in tests
+# Expected-result SQL (DuckDB dialect) for the default parameters, used in tests
 # --------------------------------------------------------------------------
 
 _ACTIVE_CTE = """active AS (
@@ -760,7 +760,7 @@ FROM active WHERE app_version = '2.5.2'
 
 def _report_sql(lo: str, hi: str, report_date: str, sd_hi: str | None = None,
                 up_hi: str | None = None) -> str:
-    """Reference SQL of the adoption report for one window (bounds are ISO dates)."""
+    """Expected-result SQL of the adoption report for one window (bounds are ISO dates)."""
     def within(col: str, upper: str | None = hi) -> str:
         cond = f"{col} >= DATE '{lo}'"
         return cond if upper is None else f"{cond} AND {col} < DATE '{upper}'"
@@ -861,7 +861,7 @@ def monthly_install_comparison_job(spark, tables_dir, as_of=DEFAULT_AS_OF, month
 
 
 def _history_sql(first: str, last: str) -> str:
-    """Reference SQL of the report backfill: one grouped count per measure and day."""
+    """Expected-result SQL of the report backfill: one grouped count per measure and day."""
     def per_day(date_col: str) -> str:
         return f"{date_col} BETWEEN DATE '{first}' AND DATE '{last}'"
     return f"""
@@ -934,7 +934,7 @@ ADOPTION_REPORT_HISTORY_SQL = _history_sql("2023-07-01", "2024-06-30")
 
 
 def _monthly_sql() -> str:
-    """Reference SQL of the monthly comparison for as_of 2024-07-01, two months back."""
+    """Expected-result SQL of the monthly comparison for as_of 2024-07-01, two months back."""
     from .payments import QUALIFIED_PAYMENTS_SQL
     return f"""
 WITH {_ACTIVE_CTE},

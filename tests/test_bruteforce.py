@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force or held-out quality."""
+"""Jobs without expected-result SQL, checked against brute force or held-out quality."""
 
 import datetime as dt
 from collections import defaultdict

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL matches it, on regular tables and on odd ones.
+"""Every job that has expected-result SQL matches it, on regular tables and on odd ones.
 
 The odd tables hold NULL keys, repeated rows and repeated keys.
 """
@@ -99,7 +99,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_expected_sql(spark, tables, name):
     path, con = tables
     job, sql = CASES[name]
     assert_same(job(spark, path), con, sql)
