@@ -593,13 +593,36 @@ def release_split_job(spark, tables_dir, v=DEFAULT_VERSION, release=dt.date(2024
     return release_split(t.customers, t.uninstalls, v, release, _window(lo, hi))
 
 
-def adoption_daily_report_job(spark, tables_dir, as_of=DEFAULT_AS_OF, v=DEFAULT_VERSION):
-    return daily_report(_tables(spark, tables_dir), as_of, v, days=1)
+def store_reports(reports: DataFrame, target: str, first: DateLike, last: DateLike) -> DataFrame:
+    """Write report rows into a table partitioned by report date; return the stored ``[first, last]``.
+
+    Only the dates present in ``reports`` are replaced, so a rerun for a date
+    leaves exactly one row for it and every other date as it was.  The rows
+    returned are read back by partition pruning on the date range.
+    """
+    from ..sinks import replace_partitions
+    spark = reports.sparkSession
+    replace_partitions(reports.withColumn("day", F.col("report_date")), target, "day")
+    lo, hi = to_date(first), to_date(last)
+    return (spark.read.parquet(target).filter((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
+            .select(*[F.col(c).cast("date" if c == "report_date" else "bigint") for c in REPORT_COLUMNS]))
+
+
+def adoption_daily_report_job(spark, tables_dir, as_of=DEFAULT_AS_OF, v=DEFAULT_VERSION, target=None):
+    """The daily report for ``as_of``, stored as that report date's row of the report table."""
+    from ..session import new_work_path
+    report = daily_report(_tables(spark, tables_dir), as_of, v, days=1)
+    day = to_date(as_of) - dt.timedelta(days=1)
+    return store_reports(report, target or new_work_path(spark, "adoption_daily_report"), day, day)
 
 
 def adoption_three_day_report_job(spark, tables_dir, as_of=DEFAULT_AS_OF, v=DEFAULT_VERSION,
-                                  open_end=False):
-    return daily_report(_tables(spark, tables_dir), as_of, v, days=3, open_end=open_end)
+                                  open_end=False, target=None):
+    """The Monday report over the three days before ``as_of``, stored like the daily one."""
+    from ..session import new_work_path
+    report = daily_report(_tables(spark, tables_dir), as_of, v, days=3, open_end=open_end)
+    day = to_date(as_of) - dt.timedelta(days=1)
+    return store_reports(report, target or new_work_path(spark, "adoption_three_day_report"), day, day)
 
 
 # --------------------------------------------------------------------------
@@ -830,14 +853,7 @@ def backfill_reports(tables: Tables, target: str, first: DateLike = dt.date(2023
     Only the days of the range are replaced, so backfilling a sub-range
     leaves every other day as it was.  Returns the stored rows of the range.
     """
-    from ..sinks import replace_partitions
-    history = report_history(tables, first, last, v)
-    stored = history.withColumn("day", F.col("report_date"))
-    replace_partitions(stored, target, "day")
-    lo, hi = to_date(first), to_date(last)
-    back = tables.spark.read.parquet(target)
-    return (back.filter((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
-            .select(*[F.col(c).cast("date" if c == "report_date" else "bigint") for c in REPORT_COLUMNS]))
+    return store_reports(report_history(tables, first, last, v), target, first, last)
 
 
 def adoption_report_history_job(spark, tables_dir, first=dt.date(2023, 7, 1), last=DEFAULT_DAY,

@@ -122,3 +122,15 @@ def test_cleaning_helpers(spark):
     assert [(r.b, r.t) for r in filled.collect()] == [(0.0, "vote"), (3.0, "x")]
     kept = exclude_patterns(df, "u", ["o"])
     assert kept.count() == 0
+
+
+def test_report_rerun_keeps_one_row_per_date(spark, data_dir, scratch):
+    from finlens.plans import adoption
+    target = os.path.join(scratch, "reports")
+    path = f"{data_dir}/sf0.001"
+    adoption.adoption_report_history_job(spark, path, "2024-06-01", "2024-06-30", target=target)
+    first = adoption.adoption_daily_report_job(spark, path, "2024-06-16", target=target).collect()
+    again = adoption.adoption_daily_report_job(spark, path, "2024-06-16", target=target).collect()
+    assert first == again and len(first) == 1
+    stored = spark.read.parquet(target)
+    assert stored.count() == 30 and stored.select("report_date").distinct().count() == 30
