@@ -16,11 +16,13 @@ def overwrite(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(target)
 
 
-def replace_partitions(df: DataFrame, target: str, partition_col: str, fmt: str = "parquet") -> None:
+def replace_partitions(df: DataFrame, target: str, partition_cols: str | list[str],
+                       fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     (df.write.mode("overwrite").format(fmt)
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).save(target))
+     .partitionBy(*cols).save(target))
 
 
 def counted_write(df: DataFrame, target: str, fmt: str = "parquet") -> int:
