@@ -103,3 +103,9 @@ def test_matches_expected_sql(spark, tables, name):
     path, con = tables
     job, sql = CASES[name]
     assert_same(job(spark, path), con, sql)
+
+
+def test_monday_report_open_end_matches_sql(spark, tables):
+    path, con = tables
+    sql = adoption._report_sql("2024-06-28", "2024-07-01", "2024-06-30", sd_hi=None, up_hi=None)
+    assert_same(adoption.adoption_three_day_report_job(spark, path, open_end=True), con, sql)
