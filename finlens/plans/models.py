@@ -147,21 +147,25 @@ def seasonal_forecast(daily: DataFrame, horizon: int = 14, weeks: int = 4) -> Da
 
     Days without installs count as zero.  The history used is the last
     ``weeks`` weeks before the data's last day; only the (source, weekday)
-    means are joined to the forecast calendar.
+    means are joined to the forecast calendar.  A NULL source is a source of
+    its own, so sources are matched NULL-safely.
     """
     end = daily.agg(F.max("install_date")).scalar()
     start = F.date_sub(end, weeks * 7 - 1)
-    recent = daily.filter(F.col("install_date") >= start)
+    recent = (daily.filter(F.col("install_date") >= start)
+              .select(F.col("media_source").alias("_src"), F.col("install_date").alias("_day"), "installs"))
     sources = daily.select("media_source").distinct()
     history_days = sources.select("media_source", F.explode(F.sequence(start, end)).alias("install_date"))
-    filled = (history_days.join(recent, ["media_source", "install_date"], "left")
-              .fillna(0, subset=["installs"]))
-    means = filled.groupBy("media_source", F.dayofweek("install_date").alias("dow")) \
-        .agg(F.avg("installs").alias("forecast"))
+    filled = (history_days.join(recent, F.col("media_source").eqNullSafe(F.col("_src"))
+                                & (F.col("install_date") == F.col("_day")), "left")
+              .select("media_source", "install_date", F.coalesce("installs", F.lit(0)).alias("installs")))
+    means = (filled.groupBy("media_source", F.dayofweek("install_date").alias("dow"))
+             .agg(F.avg("installs").alias("forecast"))
+             .select(F.col("media_source").alias("_src"), F.col("dow").alias("_dow"), "forecast"))
     future = sources.select("media_source", F.explode(F.sequence(
         F.date_add(end, 1), F.date_add(end, horizon))).alias("day"))
-    return (future.withColumn("dow", F.dayofweek("day"))
-            .join(means, ["media_source", "dow"], "left")
+    return (future.join(means, F.col("media_source").eqNullSafe(F.col("_src"))
+                        & (F.dayofweek("day") == F.col("_dow")), "left")
             .select("day", "media_source", F.coalesce("forecast", F.lit(0.0)).cast("double").alias("forecast")))
 
 
@@ -183,3 +187,25 @@ def registration_propensity_model_job(spark, tables_dir):
 def install_forecast_job(spark, tables_dir, horizon=14):
     t = _t(spark, tables_dir)
     return seasonal_forecast(daily_real_installs_by_source(t.installs, t.customers), horizon)
+
+
+INSTALL_FORECAST_SQL = """
+WITH real AS (
+  SELECT DISTINCT install_date, media_source, device_id FROM installs
+  WHERE device_id NOT IN (SELECT device_id FROM customers WHERE test_tag IS NOT NULL AND device_id IS NOT NULL)),
+daily AS (SELECT install_date, media_source, count(*) AS n FROM real GROUP BY ALL),
+bounds AS (SELECT max(install_date) AS last_day FROM daily),
+sources AS (SELECT DISTINCT media_source FROM daily),
+history AS (
+  SELECT s.media_source, CAST(d AS DATE) AS day FROM sources s, bounds b,
+         generate_series(b.last_day - 27, b.last_day, INTERVAL 1 DAY) g(d)),
+filled AS (
+  SELECT h.media_source, h.day, coalesce(d.n, 0) AS n FROM history h
+  LEFT JOIN daily d ON d.install_date = h.day AND d.media_source IS NOT DISTINCT FROM h.media_source),
+means AS (SELECT media_source, dayofweek(day) AS dow, avg(n) AS m FROM filled GROUP BY ALL),
+future AS (
+  SELECT s.media_source, CAST(d AS DATE) AS day FROM sources s, bounds b,
+         generate_series(b.last_day + 1, b.last_day + 14, INTERVAL 1 DAY) g(d))
+SELECT f.day, f.media_source, CAST(coalesce(m.m, 0) AS DOUBLE) AS forecast
+FROM future f LEFT JOIN means m ON m.media_source IS NOT DISTINCT FROM f.media_source AND m.dow = dayofweek(f.day)
+"""

@@ -7,7 +7,7 @@ import pytest
 
 from finlens import streaming
 from finlens.plans import (adoption, analytics, campaigns, features, leads, marketing, meetings,
-                           payments, register, replication, targets)
+                           models, payments, register, replication, targets)
 
 from .oracle import assert_same, duck
 
@@ -84,6 +84,7 @@ CASES = {
     "landed_file_manifest": (marketing.landed_file_manifest_job, marketing.LANDED_FILE_MANIFEST_SQL),
     "latest_unseen_file": (marketing.latest_unseen_file_job, marketing.LATEST_UNSEEN_FILE_SQL),
     "landed_json_validation": (marketing.landed_json_validation_job, marketing.LANDED_JSON_VALIDATION_SQL),
+    "install_forecast": (models.install_forecast_job, models.INSTALL_FORECAST_SQL),
     "stream_real_installs": (streaming.stream_real_installs_job, streaming.STREAM_REAL_INSTALLS_SQL),
     "stream_late_event_counts": (streaming.stream_late_event_counts_job, streaming.STREAM_LATE_EVENT_COUNTS_SQL),
     "stream_device_current_version": (streaming.stream_device_current_version_job,
