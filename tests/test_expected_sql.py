@@ -85,6 +85,7 @@ CASES = {
     "latest_unseen_file": (marketing.latest_unseen_file_job, marketing.LATEST_UNSEEN_FILE_SQL),
     "landed_json_validation": (marketing.landed_json_validation_job, marketing.LANDED_JSON_VALIDATION_SQL),
     "install_forecast": (models.install_forecast_job, models.INSTALL_FORECAST_SQL),
+    "follower_breakdowns": (marketing.follower_breakdowns_refresh_job, marketing.FOLLOWER_BREAKDOWNS_SQL),
     "stream_real_installs": (streaming.stream_real_installs_job, streaming.STREAM_REAL_INSTALLS_SQL),
     "stream_late_event_counts": (streaming.stream_late_event_counts_job, streaming.STREAM_LATE_EVENT_COUNTS_SQL),
     "stream_device_current_version": (streaming.stream_device_current_version_job,
