@@ -51,9 +51,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     size = 1 << max(16, int(n).bit_length())
     if size not in _POWERS:
         _POWERS.clear()
-        with np.errstate(over="ignore"):
-            _POWERS[size] = tuple(np.cumprod(np.concatenate([[1], np.full(size, b, dtype=np.uint64)]).astype(np.uint64))
-                                  for b in (BASE, pow(BASE, -1, 1 << 64)))
+        def powers(base: int) -> np.ndarray:
+            factors = np.full(size + 1, base, dtype=np.uint64)
+            factors[0] = 1
+            return np.cumprod(factors)
+
+        _POWERS[size] = powers(BASE), powers(pow(BASE, -1, 1 << 64))
     return _POWERS[size]
 
 
