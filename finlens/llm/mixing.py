@@ -85,7 +85,8 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None,
     plan = period_schedule(weights).join(weights.select(F.col("source").alias("_s"), "chars"), F.col("source").eqNullSafe(F.col("_s")))
     plan = plan.select(F.struct("source", "parts", "period", "places", F.greatest(F.ceil(F.col("chars") / block_chars), F.lit(1)).alias("blocks")).alias("_p"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_d"))
-    rows = rows.join(plan, F.col("_d.source").eqNullSafe(F.col("_p.source")))
+    # One row for each source, and all of them fit into one row above: small enough for every task.
+    rows = rows.join(F.broadcast(plan), F.col("_d.source").eqNullSafe(F.col("_p.source")))
     block = F.pmod(F.xxhash64("_d.doc_id"), F.col("_p.blocks"))
     rows = rows.withColumn("_b", block.cast("long"))
     parts, length = F.col("_p.parts"), F.col("_p.period")

@@ -224,5 +224,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without all but the smallest doc_id of each group of near duplicates."""
+    path = new_work_path(docs.sparkSession, "duplicates")
+    near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+
+
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(Tables(spark, sf_dir).documents)

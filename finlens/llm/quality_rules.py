@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlens.session import shared_dir
+from finlens.session import new_work_path, shared_dir
 from finlens.sources.tables import Tables
 
 BLANKS = " \t\n\x0b\f\r"
@@ -120,5 +120,16 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
             .select("doc_id", "measures.*", base_failed("measures").alias("base_failed"), "kept"))
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with their columns; doc_id must be unique.
+
+    The rejected ids are stored first.  Their size is then known, and whole
+    texts are moved between tasks only if the ids are too many to send around.
+    """
+    path = new_work_path(docs.sparkSession, "rejected")
+    quality_verdicts(docs).filter("NOT kept").select("doc_id").write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+
+
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_verdicts(Tables(spark, sf_dir).documents)
