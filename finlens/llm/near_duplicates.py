@@ -4,10 +4,10 @@ The universe of shingle hashes is cut into segments, more of them for larger
 sets.  Two similar sets differ in so few shingles that some segments of both
 hold the same subset, so equal subsets bring candidates together.  Small sets
 fill few segments; they also index each subset without one of its members,
-which finds segments that differ by one.  How often each subset occurs is
-counted over all documents, and a document may ignore its most frequent
-subsets, as many as the pigeonhole argument allows.  Candidates are compared
-on their whole sets.
+which finds segments that differ by one.  Subsets are chosen by cost: large
+ones are rare, so a document indexes its largest subsets, a few more than the
+pigeonhole argument asks for, and then ignores those that turn out to be the
+most frequent over all documents.  Candidates are compared on their whole sets.
 """
 
 from __future__ import annotations
@@ -62,11 +62,14 @@ def bands(size: int) -> list[tuple[int, int]]:
 
 
 def subset_keys(shingles: np.ndarray, band: int, largest: int) -> tuple[np.ndarray, int]:
-    """Keys of a set in a band, and how many of them it may leave out.
+    """The keys that a set indexes in a band, and how many of them it may ignore.
 
     ``differ`` bounds the shingles that only one of two similar sets holds.
     At most ``lost`` keys can then be missing from the other set, so among any
-    lost + 1 keys chosen by an order common to all sets, one is shared.
+    lost + 1 keys chosen by an order common to all sets, one is shared.  Larger
+    sets take their largest subsets first and index ``extra`` more than that,
+    the same number throughout a band: then extra + 1 keys are shared, and one
+    remains after each set has ignored its ``extra`` most frequent keys.
     """
     size = len(shingles)
     partner = largest if size > largest else 100 * size // PERCENT
@@ -84,6 +87,9 @@ def subset_keys(shingles: np.ndarray, band: int, largest: int) -> tuple[np.ndarr
         keys = np.concatenate([keys, without[np.repeat(count, count) >= 2]])
         changes = np.sort(np.concatenate([count, np.ones(int((count >= 2).sum()), dtype=count.dtype)]))[::-1]
         lost = int(changes[:differ].sum())
+    else:
+        count, extra = np.diff(np.append(first, size)), int(largest ** 0.5 / 2)
+        keys = keys[np.lexsort((keys, -count))[:lost + 1 + extra]]
     return mix(keys), max(0, len(keys) - lost - 1)
 
 
@@ -99,7 +105,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
 
 def indexed_keys(docs: DataFrame) -> DataFrame:
-    """key, set_id and part of every distinct set; ``part`` packs the band and the number of keys it may ignore.
+    """key, set_id and part of every distinct set; ``part`` packs its size, the band and the number of keys it may ignore.
 
     A task lists a set once, however many of its documents have it.
     """
@@ -116,7 +122,7 @@ def indexed_keys(docs: DataFrame) -> DataFrame:
                     found, spare = subset_keys(shingles, band, largest)
                     keys.append(found)
                     owners.append(np.full(len(found), name))
-                    parts.append(np.full(len(found), (band << 32) + spare))
+                    parts.append(np.full(len(found), (len(shingles) << 24) + (band << 16) + spare))
                     size += len(found)
                 if size > 200_000:
                     yield table(keys, owners, parts)
@@ -132,14 +138,14 @@ def indexed_keys(docs: DataFrame) -> DataFrame:
 
 
 def candidate_groups(keys: DataFrame) -> DataFrame:
-    """key and set_id where two sets or more share a key that each of them has to look at.
+    """key, set_id and size where two sets or more share a key that each of them has to look at.
 
     Rare keys come first in a set's order, so it ignores its most frequent ones.
     """
     shared = (keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("n > 1").checkpoint())
-    order = Window.partitionBy("set_id", F.shiftright("part", 32)).orderBy(F.desc("n"), "key")
+    order = Window.partitionBy("set_id", "part").orderBy(F.desc("n"), "key")
     return (shared.dropDuplicates(["key", "set_id"]).withColumn("at", F.row_number().over(order))
-            .filter(F.col("at") > F.col("part").bitwiseAND((1 << 32) - 1)).select("key", "set_id"))
+            .filter(F.col("at") > F.col("part").bitwiseAND((1 << 16) - 1)).select("key", "set_id", F.shiftright("part", 24).alias("size")))
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -173,7 +179,7 @@ def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
     from the group.  Copies of one text collapse in the first round; the
     rounds end when no group has members in different components.
     """
-    members = groups.select("key", "set_id", F.col("set_id").alias("label")).checkpoint()
+    members = groups.select("key", "set_id", "size", F.col("set_id").alias("label")).checkpoint()
     links = tested = None
     pivots = 1
     while True:
@@ -181,20 +187,23 @@ def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
         ranked = (members.join(spread, "key", "left_semi")
                   .withColumn("at", F.row_number().over(Window.partitionBy("key").orderBy("label", "set_id"))))
         ranked = ranked.checkpoint()
-        chosen = ranked.filter(F.col("at") <= pivots).select("key", F.col("set_id").alias("p"), F.col("label").alias("own"))
-        pairs = (ranked.join(chosen, "key").filter("label <> own")
+        chosen = ranked.filter(F.col("at") <= pivots).select("key", F.col("set_id").alias("p"), F.col("label").alias("own"), F.col("size").alias("other"))
+        near = 100 * F.least("size", "other") >= PERCENT * F.greatest("size", "other")
+        pairs = (ranked.join(chosen, "key").filter((F.col("label") != F.col("own")) & near)
                  .select(F.least("p", "set_id").alias("a"), F.greatest("p", "set_id").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        path = new_work_path(groups.sparkSession, "pairs")  # stored, few pairs go to the sets instead of the sets to them
+        pairs.write.parquet(path)
+        pairs = groups.sparkSession.read.parquet(path)
         if pairs.isEmpty() and ranked.isEmpty():
             break
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = similar_pairs(pairs, sets).checkpoint()
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links).withColumnRenamed("node", "set_id")
-        members = (ranked.filter(F.col("at") > pivots).select("key", "set_id").join(labels, "set_id", "left")
-                   .select("key", "set_id", F.coalesce("component", "set_id").alias("label")).checkpoint())
+        members = (ranked.filter(F.col("at") > pivots).select("key", "set_id", "size").join(labels, "set_id", "left")
+                   .select("key", "set_id", "size", F.coalesce("component", "set_id").alias("label")).checkpoint())
         pivots *= 4
     if links is None:
         return groups.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
@@ -214,8 +223,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = candidate_groups(indexed_keys(docs)).checkpoint()
     wanted = (known.join(groups.select("set_id").distinct(), "set_id", "left_semi")
               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    # Stored, the list has a known size: texts are moved between tasks only if it is too long to send around.
+    listed = new_work_path(spark, "compared")
+    wanted.write.parquet(listed)
     path = new_work_path(spark, "shingle_sets")
-    sets_of(docs, wanted).dropDuplicates(["set_id"]).write.parquet(path)
+    sets_of(docs, spark.read.parquet(listed)).dropDuplicates(["set_id"]).write.parquet(path)
     classes = similarity_classes(groups, spark.read.parquet(path)).withColumnRenamed("node", "set_id")
     tied = (known.join(classes, "set_id", "left")
             .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))))
