@@ -14,6 +14,8 @@ from pyspark.sql.window import Window as W
 from ..functions.periods import Window, utc_date
 from ..functions.rounding import pct_half_up
 from ..operators import populations as pop
+from ..operators.components import connected_components
+from ..operators.joins import left_join_nonnull
 from ..session import ensure_utc, new_work_path, shared_dir
 from ..sources.tables import Tables
 
@@ -41,10 +43,12 @@ def daily_conversion(installs: DataFrame, customers: DataFrame, w: Window) -> Da
         .alias("registration_pct"))
 
 
-def flow_split(customers: DataFrame, app_events: DataFrame, activity: DataFrame, w: Window) -> DataFrame:
-    """Cohort customers in flow A and in flow B (a customer may be in both)."""
-    cohort = (pop.real(customers).filter(w.contains("registration_date") & F.col("customer_id").isNotNull())
-              .select("customer_id", "device_id"))
+def with_flows(cohort: DataFrame, app_events: DataFrame, activity: DataFrame) -> DataFrame:
+    """The cohort (customer_id, device_id, ...) with ``in_a`` and ``in_b``; a customer may be in both flows.
+
+    B holds customers whose device's greatest flow is B or who switched to it;
+    A holds those whose device has another flow or none.
+    """
     device_flow = (app_events.filter(F.col("device_id").isNotNull() & F.col("flow").isNotNull())
                    .groupBy("device_id").agg(F.max("flow").alias("device_flow")))
     switched = (activity.filter((F.col("category_id") == FLOW_SWITCH_CATEGORY)
@@ -52,12 +56,50 @@ def flow_split(customers: DataFrame, app_events: DataFrame, activity: DataFrame,
                                 & (F.col("parameters") == FLOW_SWITCH_VALUE)
                                 & F.col("customer_id").isNotNull())
                 .select("customer_id").distinct().withColumn("switched", F.lit(True)))
-    joined = (cohort.join(device_flow, "device_id", "left")
-              .join(switched, "customer_id", "left"))
-    in_b = (F.col("device_flow") == "B") | F.coalesce(F.col("switched"), F.lit(False))
-    in_a = F.coalesce(F.col("device_flow") != "B", F.lit(True))
-    counts = joined.agg(F.count_distinct(F.when(in_a, F.col("customer_id"))).alias("A"),
-                        F.count_distinct(F.when(in_b, F.col("customer_id"))).alias("B"))
+    joined = left_join_nonnull(cohort, device_flow, "device_id").join(switched, "customer_id", "left")
+    return (joined.withColumn("in_b", F.coalesce(F.col("device_flow") == "B", F.lit(False)) | F.coalesce(F.col("switched"), F.lit(False)))
+            .withColumn("in_a", F.coalesce(F.col("device_flow") != "B", F.lit(True))))
+
+
+def version_flow_split(customers: DataFrame, uninstalls: DataFrame, app_events: DataFrame, activity: DataFrame) -> DataFrame:
+    """Active customers on each app version, and those of them in flow A and in flow B."""
+    cohort = pop.active(customers, uninstalls).filter(F.col("app_version").isNotNull()).select("customer_id", "device_id", "app_version")
+    return with_flows(cohort, app_events, activity).groupBy("app_version").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"), F.count_if("in_a").cast("bigint").alias("flow_a"),
+        F.count_if("in_b").cast("bigint").alias("flow_b"))
+
+
+def app_sessions(app_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per device and session: events no more than ``gap_minutes`` apart, copies counted once.
+
+    Sessions are cut within each day first and then joined across midnight, so
+    that a device with a tenth of all events is ordered one day at a time.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+
+    def numbered(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        order = W.partitionBy(*keys).orderBy(start)
+        before = F.max(end).over(order.rowsBetween(W.unboundedPreceding, -1))
+        opens = F.when(before.isNull() | (F.col(start) > before + gap), 1).otherwise(0)
+        return rows.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(order.rowsBetween(W.unboundedPreceding, 0)))
+
+    rows = (app_events.filter(F.col("device_id").isNotNull()).groupBy(*app_events.columns).agg(F.lit(1))
+            .select("device_id", "event_time", "event_name", F.to_date("event_time").alias("_day")))
+    parts = (numbered(rows, ["device_id", "_day"], "event_time", "event_time").groupBy("device_id", "_day", "_session")
+             .agg(F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), F.count(F.lit(1)).alias("events"),
+                  F.collect_set("event_name").alias("names")).drop("_day", "_session"))
+    return (numbered(parts, ["device_id"], "started_at", "ended_at").groupBy("device_id", "_session")
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("events").cast("bigint").alias("events"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("names")))).cast("bigint").alias("event_names")).drop("_session"))
+
+
+def flow_split(customers: DataFrame, app_events: DataFrame, activity: DataFrame, w: Window) -> DataFrame:
+    """Cohort customers in flow A and in flow B (a customer may be in both)."""
+    cohort = (pop.real(customers).filter(w.contains("registration_date") & F.col("customer_id").isNotNull())
+              .select("customer_id", "device_id"))
+    joined = with_flows(cohort, app_events, activity)
+    counts = joined.agg(F.count_distinct(F.when(F.col("in_a"), F.col("customer_id"))).alias("A"),
+                        F.count_distinct(F.when(F.col("in_b"), F.col("customer_id"))).alias("B"))
     return counts.select(F.explode(F.array(
         F.struct(F.lit("A").alias("flow"), F.col("A").cast("bigint").alias("customers")),
         F.struct(F.lit("B").alias("flow"), F.col("B").cast("bigint").alias("customers")))).alias("r")) \
@@ -141,42 +183,19 @@ def device_daily_event_counts(app_events: DataFrame) -> DataFrame:
                  F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")))
 
 
-def customer_device_clusters(customers: DataFrame, app_events: DataFrame,
-                             max_rounds: int = 200) -> DataFrame:
-    """Connected components of the customer-device graph, labelled by smallest customer id.
-
-    Label propagation over the bipartite edge list: each round a device takes
-    the smallest label of its customers and each customer the smallest label
-    offered by its devices.  A round is two grouped aggregates, combined on
-    the map side, so a device shared by many customers is not a hot spot.
-    Labels are checkpointed to the shared checkpoint folder every round, so
-    lineage stays short and a lost executor costs one round at most.
-    """
-    spark = customers.sparkSession
-    shared_dir(spark)
+def customer_device_clusters(customers: DataFrame, app_events: DataFrame) -> DataFrame:
+    """Connected components of the customer-device graph, labelled by smallest customer id."""
     edges = (customers.select("customer_id", "device_id")
              .unionByName(app_events.select("customer_id", "device_id"))
-             .filter(F.col("customer_id").isNotNull() & F.col("device_id").isNotNull())
-             .distinct().checkpoint())
-    nodes = (customers.select("customer_id").unionByName(edges.select("customer_id"))
-             .filter(F.col("customer_id").isNotNull()).distinct())
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        device_label = (edges.join(labels, "customer_id")
-                        .groupBy("device_id").agg(F.min("label").alias("label")))
-        offered = (edges.join(device_label, "device_id")
-                   .select("customer_id", "label").unionByName(labels)
-                   .groupBy("customer_id").agg(F.min("label").alias("label"))
-                   .checkpoint())
-        changed = (offered.join(labels.withColumnRenamed("label", "_old"), "customer_id")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = offered
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"device clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
+             .filter(F.col("customer_id").isNotNull() & F.col("device_id").isNotNull()).distinct())
+    # The prefixes keep both kinds of id apart and sort every customer before every device.
+    found = connected_components(edges.select(F.concat(F.lit("c"), "customer_id").alias("a"), F.concat(F.lit("d"), "device_id").alias("b")))
+    tied = (found.filter(F.startswith("node", F.lit("c")))
+            .select(F.substr("node", F.lit(2)).alias("customer_id"), F.substr("component", F.lit(2)).alias("label")))
     listed = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    labels = (listed.unionByName(tied.select("customer_id")).distinct().join(tied, "customer_id", "left")
+              .select("customer_id", F.coalesce("label", "customer_id").alias("label")))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return (listed.join(labels, "customer_id").join(sizes, "label")
             .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))
 
@@ -311,6 +330,15 @@ def version_adoption_by_cohort_job(spark, tables_dir):
     return version_adoption_by_cohort(t.installs, t.customers, t.app_events)
 
 
+def version_flow_split_job(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return version_flow_split(t.customers, t.uninstalls, t.app_events, t.activity)
+
+
+def app_sessions_job(spark, tables_dir, gap_minutes=30):
+    return app_sessions(_t(spark, tables_dir).app_events, gap_minutes)
+
+
 def customer_device_clusters_job(spark, tables_dir):
     t = _t(spark, tables_dir)
     return customer_device_clusters(t.customers, t.app_events)
@@ -455,3 +483,24 @@ SELECT p.cohort_week, CAST(p.horizon_days AS INTEGER) AS horizon_days, p.app_ver
 FROM placed p JOIN sizes s ON s.cohort_week = p.cohort_week
 GROUP BY p.cohort_week, p.horizon_days, p.app_version
 """
+
+VERSION_FLOW_SPLIT_SQL = """
+WITH gone AS (SELECT DISTINCT device_id FROM uninstalls WHERE device_id IS NOT NULL),
+flows AS (SELECT device_id, max(flow) AS flow FROM app_events WHERE device_id IS NOT NULL GROUP BY 1),
+moved AS (SELECT DISTINCT customer_id FROM activity WHERE category_id = 134 AND is_active AND parameters = '3')
+SELECT app_version, count(*) AS customers, count(*) FILTER (flow IS NULL OR flow <> 'B') AS flow_a,
+       count(*) FILTER (flow = 'B' OR m.customer_id IS NOT NULL) AS flow_b
+FROM customers c LEFT JOIN flows f ON c.device_id = f.device_id LEFT JOIN moved m ON c.customer_id = m.customer_id
+WHERE test_tag IS NULL AND status = 'Live' AND app_version IS NOT NULL AND c.device_id NOT IN (SELECT device_id FROM gone)
+GROUP BY 1
+"""
+
+APP_SESSIONS_SQL = """
+WITH events AS (SELECT DISTINCT * FROM app_events WHERE device_id IS NOT NULL),
+cut AS (SELECT *, CASE WHEN event_time <= lag(event_time) OVER o + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+        FROM events WINDOW o AS (PARTITION BY device_id ORDER BY event_time)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY device_id ORDER BY event_time) AS session FROM cut)
+SELECT device_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS events,
+       count(DISTINCT event_name) AS event_names
+FROM numbered GROUP BY device_id, session
+"""

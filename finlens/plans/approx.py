@@ -1,9 +1,8 @@
 """Approximate statistics over app events: distinct devices, delay quantiles, heavy hitters.
 
-Sketches (HyperLogLog++ and the Greenwald-Khanna quantile summary behind
+Sketches (HyperLogLog and the Greenwald-Khanna quantile summary behind
 ``percentile_approx``) are merged across partitions, so no group's rows are
-ever gathered in one place.  Distinct counts of small groups are exact (see
-``operators.aggregates.distinct_estimate``).
+ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -16,16 +15,13 @@ from ..operators.aggregates import distinct_estimate
 from ..session import ensure_utc
 from ..sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch: keeps daily
-# estimates well inside 2% of the exact count.
-DISTINCT_RSD = 0.005
 # Quantile sketch accuracy: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10000
 
 
-def daily_active_devices(app_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def daily_active_devices(app_events: DataFrame) -> DataFrame:
     days = app_events.select(utc_date("event_time").alias("day"), "device_id")
-    return (distinct_estimate(days, ["day"], "device_id", rsd)
+    return (distinct_estimate(days, ["day"], "device_id")
             .withColumnRenamed("estimate", "devices_estimate"))
 
 

@@ -19,7 +19,8 @@ from ..functions.periods import DateLike, to_date, utc_date
 from ..functions.text import digits_key
 from ..operators.aggregates import distinct_estimate
 from ..operators.cleaning import exclude_patterns
-from ..operators.joins import anti_join_keep_nulls
+from ..operators.joins import anti_join_keep_nulls, left_join_nonnull
+from ..operators.populations import live
 from ..session import ensure_utc
 from ..sources.tables import Tables
 
@@ -76,7 +77,7 @@ def default_forms(activity: DataFrame) -> DataFrame:
 
 
 def default_label(form: Column) -> Column:
-    return F.when(form.startswith(FORM_PREFIX), F.substring(form, len(FORM_PREFIX) + 1, 1 << 20)) \
+    return F.when(form.startswith(FORM_PREFIX), F.substr(form, F.lit(len(FORM_PREFIX) + 1))) \
         .otherwise(form)
 
 
@@ -134,17 +135,32 @@ def leads_to_customers(activity: DataFrame, customers: DataFrame) -> DataFrame:
         .alias("converted"))
 
 
-def approx_distinct_mobiles(activity: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct callback mobiles per month and form (HyperLogLog++).
-
-    Small groups are counted exactly; large ones keep the sketch, whose
-    ``rsd=0.005`` keeps almost every group within 2% of the exact count.
-    """
+def approx_distinct_mobiles(activity: DataFrame) -> DataFrame:
+    """Approximate distinct callback mobiles per month and form; leads without a form are a group of their own."""
     leads = parsed_leads(activity).select(F.trunc("day", "month").alias("month"), "request", "mobile")
-    return (distinct_estimate(leads, ["month", "request"], "mobile", rsd)
+    return (distinct_estimate(leads, ["month", "request"], "mobile")
             .withColumnRenamed("estimate", "mobiles_estimate"))
 
 
+def assessment_matches(assessments: DataFrame, customers: DataFrame, lo: DateLike | None = None, hi: DateLike | None = None) -> DataFrame:
+    """Per day, assessments generated and those taken with a live customer's mobile number.
+
+    Numbers match on their last ten digits.  ``lo`` and ``hi`` (exclusive)
+    bound the day; without them all days count.  An assessment that was never
+    generated has no day and is left out.
+    """
+    rows = assessments.filter(F.col("generated_at").isNotNull()).select("assessment_id", utc_date("generated_at").alias("day"), digits_key(F.col("mobile")).alias("key"))
+    if lo is not None:
+        rows = rows.filter(F.col("day") >= F.lit(to_date(lo)))
+    if hi is not None:
+        rows = rows.filter(F.col("day") < F.lit(to_date(hi)))
+    known = (live(customers).select(digits_key(F.col("mobile")).alias("key")).filter(F.col("key").isNotNull()).distinct()
+             .withColumn("known", F.lit(True)))
+    return left_join_nonnull(rows.distinct(), known, "key").groupBy("day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("assessments"), F.count_if("known").cast("bigint").alias("matched"),
+        F.count_distinct(F.when(F.col("known"), F.col("key"))).cast("bigint").alias("matched_mobiles"))
+
+
 def lead_response_time(activity: DataFrame, customers: DataFrame, bookings: DataFrame,
                        meetings=("Discovery Call",), junk=DEFAULT_JUNK) -> DataFrame:
     """Per month and form: leads, leads followed by a discovery booking, and hours to it.
@@ -294,3 +310,9 @@ SELECT month, request, CAST(count(*) AS BIGINT) AS leads, CAST(count(first_booki
        CAST(quantile_disc((epoch_us(first_booking) - epoch_us(lead_at)) / 3600000000.0, 0.5) AS DOUBLE) AS median_hours
 FROM a GROUP BY month, request
 """
+
+
+def assessment_matches_job(spark, tables_dir, lo=None, hi=None):
+    ensure_utc(spark)
+    t = Tables(spark, tables_dir)
+    return assessment_matches(t.assessments, t.customers, lo, hi)

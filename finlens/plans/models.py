@@ -142,25 +142,25 @@ def daily_real_installs_by_source(installs: DataFrame, customers: DataFrame) ->
     return devices.groupBy("install_date", "media_source").agg(F.count(F.lit(1)).alias("installs"))
 
 
-def seasonal_forecast(daily: DataFrame, horizon: int = 14, weeks: int = 4) -> DataFrame:
-    """Per source, each future day's forecast is the mean of the same weekday over the last weeks.
+def seasonal_forecast(daily: DataFrame, horizon: int = 14, half_life: float = 28.0) -> DataFrame:
+    """Per source, each future day's forecast is a mean over all earlier same weekdays.
 
-    Days without installs count as zero.  The history used is the last
-    ``weeks`` weeks before the data's last day; only the (source, weekday)
+    Days without installs count as zero.  A day's weight halves every
+    ``half_life`` days before the data's last day; only the (source, weekday)
     means are joined to the forecast calendar.  A NULL source is a source of
     its own, so sources are matched NULL-safely.
     """
     end = daily.agg(F.max("install_date")).scalar()
-    start = F.date_sub(end, weeks * 7 - 1)
-    recent = (daily.filter(F.col("install_date") >= start)
-              .select(F.col("media_source").alias("_src"), F.col("install_date").alias("_day"), "installs"))
+    start = daily.agg(F.min("install_date")).scalar()
+    recent = (daily.select(F.col("media_source").alias("_src"), F.col("install_date").alias("_day"), "installs"))
     sources = daily.select("media_source").distinct()
     history_days = sources.select("media_source", F.explode(F.sequence(start, end)).alias("install_date"))
     filled = (history_days.join(recent, F.col("media_source").eqNullSafe(F.col("_src"))
                                 & (F.col("install_date") == F.col("_day")), "left")
               .select("media_source", "install_date", F.coalesce("installs", F.lit(0)).alias("installs")))
+    weight = F.pow(F.lit(0.5), F.date_diff(end, "install_date") / half_life)
     means = (filled.groupBy("media_source", F.dayofweek("install_date").alias("dow"))
-             .agg(F.avg("installs").alias("forecast"))
+             .agg(F.round(F.sum(F.col("installs") * weight) / F.sum(weight), 6).alias("forecast"))
              .select(F.col("media_source").alias("_src"), F.col("dow").alias("_dow"), "forecast"))
     future = sources.select("media_source", F.explode(F.sequence(
         F.date_add(end, 1), F.date_add(end, horizon))).alias("day"))
@@ -194,15 +194,16 @@ WITH real AS (
   SELECT DISTINCT install_date, media_source, device_id FROM installs
   WHERE device_id NOT IN (SELECT device_id FROM customers WHERE test_tag IS NOT NULL AND device_id IS NOT NULL)),
 daily AS (SELECT install_date, media_source, count(*) AS n FROM real GROUP BY ALL),
-bounds AS (SELECT max(install_date) AS last_day FROM daily),
+bounds AS (SELECT min(install_date) AS first_day, max(install_date) AS last_day FROM daily),
 sources AS (SELECT DISTINCT media_source FROM daily),
 history AS (
   SELECT s.media_source, CAST(d AS DATE) AS day FROM sources s, bounds b,
-         generate_series(b.last_day - 27, b.last_day, INTERVAL 1 DAY) g(d)),
+         generate_series(b.first_day, b.last_day, INTERVAL 1 DAY) g(d)),
 filled AS (
   SELECT h.media_source, h.day, coalesce(d.n, 0) AS n FROM history h
   LEFT JOIN daily d ON d.install_date = h.day AND d.media_source IS NOT DISTINCT FROM h.media_source),
-means AS (SELECT media_source, dayofweek(day) AS dow, avg(n) AS m FROM filled GROUP BY ALL),
+means AS (SELECT media_source, dayofweek(day) AS dow, round(sum(n * w) / sum(w), 6) AS m
+          FROM (SELECT *, power(0.5, (last_day - day) / 28.0) AS w FROM filled, bounds) GROUP BY ALL),
 future AS (
   SELECT s.media_source, CAST(d AS DATE) AS day FROM sources s, bounds b,
          generate_series(b.last_day + 1, b.last_day + 14, INTERVAL 1 DAY) g(d))

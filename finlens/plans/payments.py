@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import DateLike, Window, local_date, to_date
+from ..operators.joins import left_join_nonnull
 from ..operators.populations import not_in
 from ..session import ensure_utc
 from ..sources.tables import Tables
@@ -145,6 +146,32 @@ def monthly_tier_trend(payments: DataFrame, threshold: float = THRESHOLD) -> Dat
                  F.sum("payment").cast("double").alias("amount")))
 
 
+def refund_reconciliation(transactions: DataFrame, gateway_refunds: DataFrame) -> DataFrame:
+    """Every refund of the keyed gateway beside the credit it belongs to.
+
+    A refund names its credit's merchant transaction id (``MT`` and digits) in
+    its description.  ``credit_id`` is the earliest credit with that id, and
+    ``credited`` and ``refunded`` add up all credits and refunds that share
+    it.  A refund without an id, or whose credit isn't in the ledger, stays in
+    the result without a credit.
+    """
+    ledger = transactions.filter((F.col("source") == KEYED_GATEWAY) & F.col("is_active") & F.col("is_success")
+                                 & (F.col("payment_status") == "completed") & F.col("transaction_id").isNotNull() & (F.col("amount") > 0))
+    credits = (ledger.filter((F.col("transaction_type") == "credit") & F.col("merchant_transaction_id").isNotNull())
+               .groupBy(F.col("merchant_transaction_id").alias("pay_key"))
+               .agg(F.min(F.struct("created_at", "id"))["id"].alias("credit_id"), F.sum("amount").alias("credited")))
+    issued = gateway_refunds.filter((F.col("payment_status") == "completed") & (F.col("amount") > 0))
+    columns = ["description", "amount"]
+    refunds = (ledger.filter(F.col("transaction_type") == "debit").select(F.lit("ledger").alias("origin"), F.col("id").alias("refund_id"), *columns)
+               .unionByName(issued.select(F.lit("gateway").alias("origin"), "refund_id", *columns))
+               .withColumn("pay_key", F.nullif(F.regexp_extract("description", r"MT[0-9]+", 0), F.lit(""))))
+    totals = refunds.filter(F.col("pay_key").isNotNull()).groupBy("pay_key").agg(F.sum("amount").alias("refunded"))
+    money = "decimal(28,2)"
+    return (refunds.transform(lambda d: left_join_nonnull(d, credits, "pay_key")).transform(lambda d: left_join_nonnull(d, totals, "pay_key"))
+            .select("origin", "refund_id", "pay_key", "amount", "credit_id", F.coalesce("credited", F.lit(0)).cast(money).alias("credited"),
+                    F.coalesce("refunded", "amount").cast(money).alias("refunded")))
+
+
 def _t(spark, tables_dir) -> Tables:
     ensure_utc(spark)
     return Tables(spark, tables_dir)
@@ -239,3 +266,25 @@ SELECT CAST(in_window AS BIGINT) AS in_window, CAST(mtd AS BIGINT) AS month_to_d
        (SELECT total FROM t WHERE tier = 'above') AS above, (SELECT label FROM t WHERE tier = 'above') AS above_label
 FROM c
 """
+
+
+def refund_reconciliation_job(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return refund_reconciliation(t.transactions, t.gateway_refunds)
+
+
+REFUND_RECONCILIATION_SQL = """
+WITH ledger AS (SELECT * FROM transactions WHERE source = 'pg_alpha' AND is_active AND is_success
+                AND payment_status = 'completed' AND transaction_id IS NOT NULL AND amount > 0),
+refunds AS (
+  SELECT 'ledger' AS origin, id AS refund_id, nullif(regexp_extract(description, 'MT[0-9]+'), '') AS pay_key, amount
+  FROM ledger WHERE transaction_type = 'debit'
+  UNION ALL
+  SELECT 'gateway', refund_id, nullif(regexp_extract(description, 'MT[0-9]+'), ''), amount
+  FROM gateway_refunds WHERE payment_status = 'completed' AND amount > 0)
+SELECT r.*,
+  (SELECT arg_min(id, (created_at, id)) FROM ledger c WHERE transaction_type = 'credit' AND merchant_transaction_id = r.pay_key) AS credit_id,
+  CAST(coalesce((SELECT sum(amount) FROM ledger c WHERE transaction_type = 'credit' AND merchant_transaction_id = r.pay_key), 0) AS DECIMAL(28,2)) AS credited,
+  CAST(coalesce((SELECT sum(amount) FROM refunds o WHERE o.pay_key = r.pay_key), r.amount) AS DECIMAL(28,2)) AS refunded
+FROM refunds r
+"""

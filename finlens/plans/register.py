@@ -130,9 +130,11 @@ def member_register(customers: DataFrame, email_log: DataFrame, addresses: DataF
     spark = customers.sparkSession
     members = customers.filter(F.col("member_id").isNotNull() & (F.col("member_id") != "")) \
         .select("customer_id", "member_id", "name", "mobile", "email")
-    mail = (welcome_mail_status(email_log, aliases=aliases)
+    # Members match an address in any spelling, so the latest response counts over all spellings.
+    mail = (welcome_mail_status(email_log.withColumn("email", F.lower("email")),
+                                aliases={k.lower(): v.lower() for k, v in aliases.items()} if aliases else None)
             .filter(F.col("email").isNotNull())
-            .select(F.lower("email").alias("_email"), "mail_status"))
+            .select(F.col("email").alias("_email"), "mail_status"))
     addr = (verified_address(customers, addresses, with_type=True)
             .filter(F.col("address_id").isNotNull())
             .select("customer_id", "resident_status", "address_type", "city", "proof_type", "proof_date"))

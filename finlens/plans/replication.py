@@ -48,7 +48,7 @@ def _copy_one(source: Tables, target_base: str, name: str, narrow: bool):
         df = df.toDF(*clean_names(df.columns, "strip"))
         return (name, True, counted_write(df, f"{target_base}/{name}"), None)
     except Exception as exc:  # a failed table is reported, the others still load
-        return (name, False, 0, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
+        return (name, False, 0, f"{type(exc).__name__}: {exc}")
 
 
 def snapshot_tables(source: Tables, target_base: str, names=SNAPSHOT_TABLES,
@@ -89,11 +89,15 @@ def day_slice(df: DataFrame, day: DateLike, columns=("created_at", "last_updated
 
 
 def append_day(df: DataFrame, target: str, day: DateLike) -> DataFrame:
-    """Write ``day``'s slice as partition ``load_date=day``; returns that stored partition."""
+    """Write ``day``'s slice as partition ``load_date=day``; returns that stored partition.
+
+    The partition's folder is replaced as a whole, so a day without rows
+    leaves an empty partition.
+    """
     d = to_date(day)
-    part = day_slice(df, d).withColumn("load_date", F.lit(d))
-    replace_partitions(part, target, "load_date")
-    return df.sparkSession.read.parquet(target).filter(F.col("load_date") == F.lit(d))
+    path = f"{target}/load_date={d}"
+    day_slice(df, d).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).withColumn("load_date", F.lit(d))
 
 
 def loaded_days(spark: SparkSession, target: str) -> set[dt.date]:
@@ -258,9 +262,9 @@ def daily_slice_append_job(spark, tables_dir, as_of=DEFAULT_AS_OF, target=None):
 
 
 def customer_copy_without_pii_job(spark, tables_dir, jdbc_url=None, table="customers",
-                                  properties=None):
-    """The PII-free customer copy; loaded into the database at ``jdbc_url`` when one is given."""
-    copy = copy_without_pii(_t(spark, tables_dir).customers)
+                                  properties=None, target=None):
+    """Store the PII-free customer copy and return the stored table; also load it into ``jdbc_url`` if given."""
+    copy = overwrite(copy_without_pii(_t(spark, tables_dir).customers), target or new_work_path(spark, "customer_copy"))
     if jdbc_url:
         publish_jdbc(copy, jdbc_url, table, properties)
     return copy

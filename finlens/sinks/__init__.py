@@ -45,17 +45,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    """Version numbers under ``base`` whose write completed."""
+def committed_versions(spark: SparkSession, base: str, name: str = "v") -> list[int]:
+    """Numbers of the folders ``<name>=<number>`` under ``base`` whose write completed."""
     fs, p, jvm = _fs(spark, base)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+        kind, _, number = st.getPath().getName().partition("=")
+        if st.isDirectory() and kind == name and number.isdigit():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append(int(number))
     return sorted(out)
 
 

@@ -73,10 +73,10 @@ def write_changes(base: str):
 
 def keyed_state(spark: SparkSession, base: str, key: str, order: list[str], schema) -> DataFrame:
     """The current table: latest row per key over all committed change folders."""
-    from ..plans.replication import path_exists
-    if not path_exists(spark, base):
+    committed = committed_versions(spark, base, "batch")
+    if not committed:
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(base).drop("batch")
+    changes = spark.read.schema(schema).parquet(*(f"{base}/batch={n:012d}" for n in committed))
     return latest_rows(changes, key, order, [f.name for f in schema.fields])
 
 
