@@ -27,6 +27,8 @@ WORDS = 5
 PERCENT = 80
 #: Sets below this size also index subsets without one member.
 SMALL = 128
+#: The columns that hold the marks of a set.
+MARKS = ["m0", "m1", "m2", "m3"]
 
 
 def shingle_sets(column: pa.Array):
@@ -66,9 +68,9 @@ def subset_keys(shingles: np.ndarray, band: int, largest: int) -> tuple[np.ndarr
 
     ``differ`` bounds the shingles that only one of two similar sets holds.
     At most ``lost`` keys can then be missing from the other set, so among any
-    lost + 1 keys chosen by an order common to all sets, one is shared.  Larger
-    sets take their largest subsets first and index ``extra`` more than that,
-    the same number throughout a band: then extra + 1 keys are shared, and one
+    lost + 1 keys chosen by an order common to all sets, one is shared.  Sets
+    take their largest subsets first and index ``extra`` more than that, the
+    same number throughout a band: then extra + 1 keys are shared, and one
     remains after each set has ignored its ``extra`` most frequent keys.
     """
     size = len(shingles)
@@ -81,15 +83,15 @@ def subset_keys(shingles: np.ndarray, band: int, largest: int) -> tuple[np.ndarr
     members = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
     sums = np.add.reduceat(members, first)
     keys, lost = sums ^ place, differ
+    count = np.diff(np.append(first, size))
+    held, extra = count, int(largest ** 0.5 / 2)
     if largest < SMALL:
-        count = np.diff(np.append(first, size))
         without = (np.repeat(sums, count) - members) ^ np.repeat(place, count)
-        keys = np.concatenate([keys, without[np.repeat(count, count) >= 2]])
+        several = np.repeat(count, count) >= 2
+        keys, held = np.concatenate([keys, without[several]]), np.concatenate([count, np.repeat(count - 1, count)[several]])
         changes = np.sort(np.concatenate([count, np.ones(int((count >= 2).sum()), dtype=count.dtype)]))[::-1]
-        lost = int(changes[:differ].sum())
-    else:
-        count, extra = np.diff(np.append(first, size)), int(largest ** 0.5 / 2)
-        keys = keys[np.lexsort((keys, -count))[:lost + 1 + extra]]
+        lost, extra = int(changes[:differ].sum()), 2 * extra
+    keys = keys[np.lexsort((keys, -held))[:lost + 1 + extra]]
     return mix(keys), max(0, len(keys) - lost - 1)
 
 
@@ -148,17 +150,26 @@ def candidate_groups(keys: DataFrame) -> DataFrame:
             .filter(F.col("at") > F.col("part").bitwiseAND((1 << 16) - 1)).select("key", "set_id", F.shiftright("part", 24).alias("size")))
 
 
+def marks(shingles: np.ndarray) -> np.ndarray:
+    """256 bits, each the parity of the shingles that fall on it; two sets differ in at least as many shingles as bits."""
+    odd = np.bincount((mix(shingles) >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id and shingles of the documents that ``wanted`` names (doc_id, one for each set)."""
+    """set_id, marks and shingles of the documents that ``wanted`` names (doc_id, one for each set)."""
     def run(batches):
         for batch in batches:
             found = list(shingle_sets(batch.column("text")))
             flat = np.concatenate(found) if found else np.zeros(0, np.uint64)
             ends = np.cumsum([0, *map(len, found)])
-            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in found], pa.int64()),
-                                              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(flat)))], names=["set_id", "shingles"])
+            bits = np.array([marks(s) for s in found], dtype=np.int64).reshape(-1, len(MARKS))
+            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in found], pa.int64()), *(pa.array(c) for c in bits.T),
+                                              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(flat)))],
+                                             names=["set_id", *MARKS, "shingles"])
 
-    return docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, "set_id long, shingles array<long>")
+    columns = ", ".join(f"{m} long" for m in MARKS)
+    return docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, f"set_id long, {columns}, shingles array<long>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -170,44 +181,58 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written to the shared folder and read again."""
+    path = new_work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def unsettled(members: DataFrame) -> DataFrame:
+    """The members of groups with several labels, numbered within their group."""
+    group = Window.partitionBy("key")
+    return (members.withColumn("low", F.min("label").over(group)).withColumn("high", F.max("label").over(group)).filter("low <> high")
+            .withColumn("at", F.row_number().over(group.orderBy("label", "set_id"))).drop("low", "high"))
+
+
 def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """node and component of every set that is similar to another.
 
     Comparing all members of a group would take the square of its size.  Each
-    round compares a few members, four times as many as in the round before,
+    round compares a few members, 16 times as many as in the round before,
     with those that no chain of links ties to them yet, and then drops them
     from the group.  Copies of one text collapse in the first round; the
-    rounds end when no group has members in different components.
+    rounds end when no group has members in different components.  Sizes and
+    marks rule out most pairs of sets that differ too much before their
+    shingles are read.
     """
-    members = groups.select("key", "set_id", "size", F.col("set_id").alias("label")).checkpoint()
+    ranked = stored(unsettled(groups.join(sets.select("set_id", *MARKS), "set_id").withColumn("label", F.col("set_id"))), "groups")
     links = tested = None
     pivots = 1
-    while True:
-        spread = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("key")
-        ranked = (members.join(spread, "key", "left_semi")
-                  .withColumn("at", F.row_number().over(Window.partitionBy("key").orderBy("label", "set_id"))))
-        ranked = ranked.checkpoint()
-        chosen = ranked.filter(F.col("at") <= pivots).select("key", F.col("set_id").alias("p"), F.col("label").alias("own"), F.col("size").alias("other"))
-        near = 100 * F.least("size", "other") >= PERCENT * F.greatest("size", "other")
+    while not ranked.isEmpty():
+        chosen = ranked.filter(F.col("at") <= pivots).select(
+            "key", F.col("set_id").alias("p"), F.col("label").alias("own"), F.col("size").alias("other"), *(F.col(m).alias(f"p_{m}") for m in MARKS))
+        bits = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"p_{m}"))) for m in MARKS)
+        near = ((100 * F.least("size", "other") >= PERCENT * F.greatest("size", "other"))
+                & ((100 + PERCENT) * bits <= (100 - PERCENT) * (F.col("size") + F.col("other"))))
         pairs = (ranked.join(chosen, "key").filter((F.col("label") != F.col("own")) & near)
                  .select(F.least("p", "set_id").alias("a"), F.greatest("p", "set_id").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        path = new_work_path(groups.sparkSession, "pairs")  # stored, few pairs go to the sets instead of the sets to them
-        pairs.write.parquet(path)
-        pairs = groups.sparkSession.read.parquet(path)
-        if pairs.isEmpty() and ranked.isEmpty():
-            break
+        pairs = stored(pairs, "pairs")  # stored, few pairs go to the sets instead of the sets to them
         tested = pairs if tested is None else tested.unionByName(pairs)
-        found = similar_pairs(pairs, sets).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links).withColumnRenamed("node", "set_id")
-        members = (ranked.filter(F.col("at") > pivots).select("key", "set_id", "size").join(labels, "set_id", "left")
-                   .select("key", "set_id", "size", F.coalesce("component", "set_id").alias("label")).checkpoint())
-        pivots *= 4
+        rest = ranked.filter(F.col("at") > pivots).drop("at")
+        found = stored(similar_pairs(pairs, sets), "links")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = stored(connected_components(links), "labels").withColumnRenamed("node", "set_id")
+            rest = (rest.drop("label").join(labels, "set_id", "left")
+                    .withColumn("label", F.coalesce("component", "set_id")).drop("component"))
+        ranked = stored(unsettled(rest), "groups")
+        pivots *= 16
     if links is None:
         return groups.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
-    return connected_components(links)
+    return labels.select(F.col("set_id").alias("node"), "component")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
