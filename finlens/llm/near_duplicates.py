@@ -175,7 +175,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b"), "b", "left_semi")
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(left, "a").join(right, "b")
             .filter(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b"))
@@ -251,9 +251,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Stored, the list has a known size: texts are moved between tasks only if it is too long to send around.
     listed = new_work_path(spark, "compared")
     wanted.write.parquet(listed)
-    path = new_work_path(spark, "shingle_sets")
-    sets_of(docs, spark.read.parquet(listed)).dropDuplicates(["set_id"]).write.parquet(path)
-    classes = similarity_classes(groups, spark.read.parquet(path)).withColumnRenamed("node", "set_id")
+    sets = stored(sets_of(docs, spark.read.parquet(listed)), "shingle_sets")
+    if not sets.groupBy("set_id").count().filter("count > 1").isEmpty():  # rows that repeat a doc_id
+        sets = stored(sets.dropDuplicates(["set_id"]), "shingle_sets")
+    classes = similarity_classes(groups, sets).withColumnRenamed("node", "set_id")
     tied = (known.join(classes, "set_id", "left")
             .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))))
     lowest = tied.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("lowest"))
