@@ -17,6 +17,7 @@ from ..operators import populations as pop
 from ..operators.components import connected_components
 from ..operators.joins import left_join_nonnull
 from ..session import ensure_utc, new_work_path, shared_dir
+from ..sinks import overwrite
 from ..sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2024, 6, 30)
@@ -237,9 +238,9 @@ def app_events_quality(app_events: DataFrame, whole: DataFrame | None = None
         F.sum(F.when(F.col("event_time") > F.col("received_at"), copies).otherwise(0)).alias("future"))
     summary = summary.select("day", *[F.col(c).cast("bigint").alias(c)
                                       for c in ("rows", "repeats", "no_device", "no_version", "late", "future")])
-    reason = (F.when(F.col("device_id").isNull(), F.lit("no_device"))
-              .when(F.col("event_time") > F.col("received_at"), F.lit("future_event")))
-    quarantine = app_events.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    # A bad row that was delivered several times is listed as often.
+    quarantine = (whole.filter(F.col("reason").isNotNull())
+                  .select(*cols, "reason", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("_copy")).drop("_copy"))
     clean = whole.filter(F.col("reason").isNull()).select(*cols, "event_date")
     return summary, quarantine, clean
 
@@ -257,13 +258,14 @@ def version_adoption_by_cohort(installs: DataFrame, customers: DataFrame, app_ev
     A device's version at ``h`` days is the version of its latest event in
     ``[install, install + h days]`` (its first install; real devices only);
     devices without such an event count as ``'no events'``.  Events join one
-    row per device (adaptive execution splits a heavy device's partition)
-    and reduce to one row per (device, horizon) before grouping.
+    row per device, stored first so that adaptive execution can split a heavy
+    device's partition, and reduce to one row per (device, horizon) before grouping.
     """
     first = (installs.groupBy("device_id").agg(F.min(F.struct("install_time", "install_date")).alias("f"))
              .select("device_id", F.col("f.install_time").alias("install_time"),
                      F.col("f.install_date").alias("install_date"))
              .join(pop.tagged_devices(customers), "device_id", "left_anti"))
+    first = overwrite(first, new_work_path(installs.sparkSession, "first_installs"))
     ev = (app_events.filter(F.col("device_id").isNotNull() & F.col("app_version").isNotNull())
           .select("device_id", "event_time", "app_version"))
     timed = (ev.join(first.select("device_id", "install_time"), "device_id")
@@ -347,18 +349,14 @@ def customer_device_clusters_job(spark, tables_dir):
 def app_events_quality_check_job(spark, tables_dir, target=None):
     """Write the quarantine, clean and summary tables; return the stored summary.
 
-    The grouped rows feed two writes, so they are persisted (memory, then
-    local disk) for the duration of the job and released after.
+    The grouped rows are stored once, and all three tables are built from them.
     """
     target = target or new_work_path(spark, "app_events_checked")
     events = _t(spark, tables_dir).app_events
-    whole = grouped_events(events).persist()
-    try:
-        summary, quarantine, clean = app_events_quality(events, whole)
-        write_quality_outputs(quarantine, clean, target)
-        summary.write.mode("overwrite").parquet(f"{target}/summary")
-    finally:
-        whole.unpersist()
+    whole = overwrite(grouped_events(events), new_work_path(spark, "grouped_events"))
+    summary, quarantine, clean = app_events_quality(events, whole)
+    write_quality_outputs(quarantine, clean, target)
+    summary.write.mode("overwrite").parquet(f"{target}/summary")
     return spark.read.parquet(f"{target}/summary")
 
 

@@ -2,9 +2,9 @@
 
 Models are Spark ML pipelines (indexing, one-hot encoding, logistic
 regression) trained on executors; features are grouped aggregates of each
-device's first install and its early app events.  Event features join
-events to one row per device; adaptive execution splits the partition of a
-device with very many events across several tasks.
+device's first install and its early app events.  Events are joined to one
+row per device, which is stored first: only over a stored side can adaptive
+execution split the partition of a device with very many events.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import Window
 from ..operators import populations as pop
-from ..session import ensure_utc
+from ..session import ensure_utc, new_work_path
+from ..sinks import overwrite
 from ..sources.tables import Tables
 
 TRAIN_BEFORE = dt.date(2024, 5, 1)
@@ -46,9 +47,10 @@ def early_event_features(first: DataFrame, app_events: DataFrame, horizon_hours:
     ``ev_identified`` counts events already carrying a customer id, which
     the app sets once the device's customer has registered.
     """
+    first = overwrite(first.select("device_id", "install_time"), new_work_path(first.sparkSession, "first_installs"))
     ev = (app_events.filter(F.col("device_id").isNotNull())
           .select("device_id", "event_time", "event_name", "customer_id"))
-    joined = ev.join(first.select("device_id", "install_time"), "device_id")
+    joined = ev.join(first, "device_id")
     within = joined.filter((F.col("event_time") >= F.col("install_time"))
                            & (F.col("event_time") <= F.col("install_time")
                               + F.make_interval(hours=F.lit(horizon_hours))))
@@ -112,14 +114,26 @@ def registration_labels(first: DataFrame, customers: DataFrame, days: int = 7) -
     return first.join(hits, "device_id", "left").fillna(0, subset=["label"])
 
 
+def usable_rows(first: DataFrame, app_events: DataFrame, horizon_hours: int,
+                score_window: Window = SCORE_WINDOW) -> tuple[DataFrame, DataFrame]:
+    """The installs that training or scoring uses, and the events that can lie within their horizon.
+
+    Install dates are local days, so a day's margin covers any time zone.
+    """
+    last = dt.datetime.combine(score_window.hi, dt.time()) + dt.timedelta(days=1, hours=horizon_hours)
+    return first.filter(F.col("install_date") < F.lit(score_window.hi)), app_events.filter(F.col("event_time") < F.lit(last))
+
+
 def uninstall_risk(installs: DataFrame, app_events: DataFrame, uninstalls: DataFrame) -> DataFrame:
     first = first_installs(installs)
+    first, app_events = usable_rows(first, app_events, 7 * 24)
     labelled = uninstall_labels(first, uninstalls)
     return train_and_score(feature_table(labelled, app_events, horizon_hours=7 * 24))
 
 
 def registration_propensity(installs: DataFrame, app_events: DataFrame, customers: DataFrame) -> DataFrame:
     first = first_installs(installs)
+    first, app_events = usable_rows(first, app_events, 24)
     labelled = registration_labels(first, customers)
     return train_and_score(feature_table(labelled, app_events, horizon_hours=24))
 

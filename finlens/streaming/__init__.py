@@ -72,14 +72,30 @@ def write_changes(base: str):
 
 
 def keyed_state(spark: SparkSession, base: str, key: str, order: list[str], schema) -> DataFrame:
-    """The current table: latest row per key over all committed change folders."""
-    committed = committed_versions(spark, base, "batch")
-    if not committed:
+    """The current table: latest row per key over the merged table and the change folders committed since."""
+    merged = committed_versions(spark, base)[-1:]
+    folders = [f"{base}/v={n:012d}" for n in merged]
+    folders += [f"{base}/batch={n:012d}" for n in committed_versions(spark, base, "batch") if not merged or n >= merged[0]]
+    if not folders:
         return spark.createDataFrame([], schema)
-    changes = spark.read.schema(schema).parquet(*(f"{base}/batch={n:012d}" for n in committed))
+    changes = spark.read.schema(schema).parquet(*folders)
     return latest_rows(changes, key, order, [f.name for f in schema.fields])
 
 
+def merge_changes(spark: SparkSession, base: str, key: str, order: list[str], schema, folders: int = 50) -> bool:
+    """Store the current table as a new base once ``folders`` change folders have gathered; tell whether it did.
+
+    Version n holds every batch before n.  Readers use it from the moment its
+    write has committed, and then only newer change folders.
+    """
+    since = committed_versions(spark, base)[-1:] or [0]
+    batches = [n for n in committed_versions(spark, base, "batch") if n >= since[0]]
+    if len(batches) < folders:
+        return False
+    write_new_version(keyed_state(spark, base, key, order, schema), base, version=batches[-1] + 1)
+    return True
+
+
 def current_state(spark: SparkSession, base: str) -> DataFrame:
     versions = committed_versions(spark, base)
     if not versions:
@@ -151,6 +167,7 @@ def stream_device_current_version_job(spark, tables_dir, work=None):
     current = latest_rows(events, "device_id", order)
     run_to_end(current.writeStream.outputMode("update").foreachBatch(write_changes(f"{work}/changes")),
                f"{work}/checkpoint")
+    merge_changes(spark, f"{work}/changes", "device_id", order, events.schema)
     state = keyed_state(spark, f"{work}/changes", "device_id", order, events.schema)
     return state.groupBy("app_version").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
 
@@ -163,6 +180,7 @@ def stream_activity_upsert_job(spark, tables_dir, work=None):
     current = latest_rows(changes, "id", ["last_updated_at"])
     run_to_end(current.writeStream.outputMode("update").foreachBatch(write_changes(f"{work}/changes")),
                f"{work}/checkpoint")
+    merge_changes(spark, f"{work}/changes", "id", ["last_updated_at"], changes.schema)
     return keyed_state(spark, f"{work}/changes", "id", ["last_updated_at"], changes.schema)
 
 

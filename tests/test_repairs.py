@@ -8,7 +8,7 @@ from finlens.operators.aggregates import distinct_estimate
 from finlens.operators.components import connected_components
 from finlens.plans import analytics, models, payments, register, replication
 from finlens.sources.landing import validate_json
-from finlens.streaming import keyed_state
+from finlens.streaming import keyed_state, merge_changes
 from tests.oracle import assert_same, duck
 
 
@@ -88,3 +88,51 @@ def test_new_jobs_match_their_sql(spark, data_dir):
         for job, sql in ((analytics.version_flow_split_job, analytics.VERSION_FLOW_SPLIT_SQL), (analytics.app_sessions_job, analytics.APP_SESSIONS_SQL),
                          (payments.refund_reconciliation_job, payments.REFUND_RECONCILIATION_SQL)):
             assert_same(job(spark, path), duck(path), sql)
+
+
+def test_merged_changes_give_the_same_table(spark, scratch):
+    base, schema = f"{scratch}/changes", "id long, t long"
+    for batch, rows in enumerate([[(1, 1), (2, 1)], [(1, 2)], [(3, 5)]]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/batch={batch:012d}")
+    fields = spark.createDataFrame([], schema).schema
+
+    def table():
+        return sorted(tuple(r) for r in keyed_state(spark, base, "id", ["t"], fields).collect())
+
+    before = table()
+    assert before == [(1, 2), (2, 1), (3, 5)]
+    assert not merge_changes(spark, base, "id", ["t"], fields, folders=4)
+    assert merge_changes(spark, base, "id", ["t"], fields, folders=3) and table() == before
+    spark.createDataFrame([(2, 7)], schema).write.parquet(f"{base}/batch={3:012d}")
+    assert table() == [(1, 2), (2, 7), (3, 5)]
+
+
+def test_quality_tables_of_repeated_bad_events(spark):
+    rows = [("d", 5, 9), ("d", 5, 9), (None, 5, 9), (None, 5, 9), ("e", 10, 9)]
+    events = (spark.createDataFrame(rows, "device_id string, e long, r long")
+              .selectExpr("device_id", "timestamp_seconds(e) AS event_time", "timestamp_seconds(r) AS received_at", "'1.0' AS app_version"))
+    summary, quarantine, clean = analytics.app_events_quality(events)
+    assert sorted(r.reason for r in quarantine.collect()) == ["future_event", "no_device", "no_device"]
+    assert [r.device_id for r in clean.collect()] == ["d"]
+    assert [(r.rows, r.repeats) for r in summary.collect()] == [(5, 2)]
+
+
+def test_a_heavy_device_is_split_in_the_event_join(spark):
+    """With low limits, adaptive execution must split the partition of a device that has most events."""
+    installs = spark.range(200).selectExpr("CAST(id AS STRING) AS device_id", "TIMESTAMP '2024-05-01 00:00:00' AS install_time")
+    events = (spark.range(60_000).selectExpr("CAST(IF(id % 10 > 0, 0, id % 200) AS STRING) AS device_id", "id",
+                                             "TIMESTAMP '2024-05-01 01:00:00' + make_interval(0, 0, 0, 0, 0, 0, id % 900) AS event_time")
+              .selectExpr("device_id", "event_time", "sha2(CAST(id AS STRING), 256) AS event_name", "CAST(NULL AS STRING) AS customer_id").repartition(8))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        found = models.early_event_features(installs, events, 24)
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
