@@ -9,8 +9,8 @@ tree selects, and each text keeps adjusting the weights to itself as it is
 read.  The result is a proper probability of the text, and so its bits per
 byte.
 
-Word counts and context tables cover all training texts; only the starting
-weights are fitted on a bounded sample.
+Word counts, context tables and the starting weights are learnt from all
+training texts.
 """
 
 from __future__ import annotations
@@ -172,21 +172,36 @@ def class_scores(kind: np.ndarray, text: np.ndarray, tree: np.ndarray, weights:
     return out
 
 
-def fit_weights(docs: DataFrame, tree: np.ndarray, total: int, sample: int = 2000, rate: float = 0.02) -> np.ndarray:
-    """Starting weights for each node and context, learnt online from about ``sample`` texts chosen by a hash."""
-    weights = np.full((CLASSES, len(SLOTS)), 0.3, dtype=np.float32)
-    rows = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1))) < sample).select("text").toArrow()
-    for batch in rows.to_batches():
-        for _, _, data, offsets in text_runs(batch.column("text"), 1 << 14):
-            _, kind, text = word_tokens(data, offsets)
-            node, bit, guess = decisions(kind, context_cells(kind, text), tree)
-            odds = (guess * weights[node]).sum(axis=2)
-            step = (bit - 1 / (1 + np.exp(-odds)))[:, :, None] * guess
-            flat = node.ravel()
-            seen = np.maximum(np.bincount(flat, minlength=CLASSES), 20)
-            for c in range(len(SLOTS)):
-                weights[:, c] += rate * np.bincount(flat, weights=step[:, :, c].ravel(), minlength=CLASSES) / seen
-    return weights
+def fit_weights(docs: DataFrame, tree, rate: float = 0.02) -> np.ndarray:
+    """Starting weights for each node and context, learnt online from all texts; ``tree`` is a broadcast table of guesses.
+
+    Every task learns from its own texts, and the weights of all tasks are
+    averaged in proportion to their tokens.
+    """
+    shape = CLASSES, len(SLOTS)
+
+    def run(batches):
+        weights, tokens = np.full(shape, 0.3), 0
+        for batch in batches:
+            for _, _, data, offsets in text_runs(batch.column("text"), 1 << 14):
+                _, kind, text = word_tokens(data, offsets)
+                node, bit, guess = decisions(kind, context_cells(kind, text), tree.value)
+                odds = (guess * weights[node]).sum(axis=2)
+                step = (bit - 1 / (1 + np.exp(-odds)))[:, :, None] * guess
+                flat = node.ravel()
+                seen = np.maximum(np.bincount(flat, minlength=CLASSES), 20)
+                for c in range(len(SLOTS)):
+                    weights[:, c] += rate * np.bincount(flat, weights=step[:, :, c].ravel(), minlength=CLASSES) / seen
+                tokens += len(kind)
+        if tokens:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(weights.size)), pa.array(weights.ravel() * tokens), pa.array(np.full(weights.size, tokens))],
+                                             names=["place", "weight", "tokens"])
+
+    out = np.full(shape, 0.3, dtype=np.float32)
+    rows = docs.select("text").mapInArrow(run, "place long, weight double, tokens long").groupBy("place")
+    for row in rows.agg((F.sum("weight") / F.sum("tokens")).alias("weight")).collect():
+        out.flat[row["place"]] = row["weight"]
+    return out
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -208,17 +223,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     for r in kinds:
         share[r["kind"]] = np.log10(r["c"] + r["v"] + 1) - floor
     share[share == 0] = -floor
-    tree = guesses(context_counts(training))
-    ends = counts.filter(F.col("word") == END).agg(F.max("c")).first()[0] or 0
-    model = spark.sparkContext.broadcast((tree, fit_weights(training, tree, ends), share))
+    tree = spark.sparkContext.broadcast(guesses(context_counts(training)))
+    model = spark.sparkContext.broadcast((fit_weights(training, tree), share))
 
     def run(batches):
-        tree, weights, share = model.value
+        weights, share = model.value
         for batch in batches:
             gains, sizes = [], []
             for _, _, data, offsets in text_runs(batch.column("text")):
                 _, kind, text = word_tokens(data, offsets)
-                gains.append(class_scores(kind, text, tree, weights) - np.bincount(text, weights=share[kind]))
+                gains.append(class_scores(kind, text, tree.value, weights) - np.bincount(text, weights=share[kind]))
                 sizes.append(np.diff(offsets))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.concatenate([np.zeros(0), *gains])), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))],
