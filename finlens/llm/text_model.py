@@ -2,15 +2,17 @@
 
 A word is coded in two steps.  Eight binary decisions name its class, which
 comes from its first and last letters; then the word is drawn from its class
-by smoothed counts.  Several predictors, each a table of counts behind a
-hashed context of earlier classes, guess every decision.  Their guesses are
-added up in the logistic domain with weights that the place in the decision
-tree selects, and each text keeps adjusting the weights to itself as it is
-read.  The result is a proper probability of the text, and so its bits per
-byte.
-
-Word counts, context tables and the starting weights are learnt from all
-training texts.
+by how often it followed the word before it, smoothed by its own count.
+Several predictors, each a table of counts behind a hashed context of earlier
+classes, guess every decision.  Their guesses are added up in the logistic
+domain with weights that the place in the decision tree selects, and each text
+keeps adjusting the weights to itself as it is read.  The result is a proper
+probability of the text, and so its bits per byte.
+
+Word counts, word contexts, class contexts and the starting weights are all
+learnt from every training text.  The tables of words and of word contexts
+grow with the texts and are joined to the texts to score; those of the classes
+have a fixed size.
 """
 
 from __future__ import annotations
@@ -32,8 +34,12 @@ SLOTS = (1, 256, 256, 256, 4096)
 CELLS = sum(SLOTS) * CLASSES
 #: Cells that travel together while the tables of all tasks are added up.
 BLOCK = 1 << 14
-#: Words of a text between two adjustments of its weights.
+#: Words of a text between two adjustments of its weights, once it has had as many; before, they follow its 1st, 2nd, 4th, 8th ... word.
 STRIDE = 128
+#: Adjustments after fewer words than this are made smaller in proportion.
+STEADY = 16
+#: How many sightings of a context the single-word counts are worth.
+PRIOR = 2.0
 #: The key of the end of a text, which is also its class.
 END = 0
 
@@ -67,20 +73,30 @@ def context_cells(kind: np.ndarray, text: np.ndarray) -> np.ndarray:
     return (np.stack([np.zeros(len(kind), dtype=np.int64), one, two, three, both]) + starts[:, None]) * CLASSES
 
 
+def word_contexts(keys: np.ndarray, kind: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, a hash of the word before it with the token's class, and one of the word before it with the token."""
+    before = np.full(len(keys), END + 1, dtype=np.uint64)  # what stands before a text's first word
+    before[1:] = np.where(text[1:] == text[:-1], keys[:-1], before[1:])
+    group = mix(mix(before + np.uint64(11)) + kind.astype(np.uint64))
+    return group, mix(group ^ mix(keys + np.uint64(13)))
+
+
 def token_rows(docs: DataFrame) -> DataFrame:
-    """doc_id, word and n: how often each word (and the end) occurs in each text."""
+    """doc_id, word, context and n: how often each word (and the end), and each of its two contexts, occurs in each text."""
     def run(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for row, _, data, offsets in text_runs(batch.column("text")):
-                keys, _, text = word_tokens(data, offsets)
-                order = np.lexsort((keys, text))
-                keys, text = keys[order], text[order]
-                new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row + text[new]]), pa.array(signed(keys[new])), pa.array(np.diff(np.append(new, len(keys))))], names=["doc_id", "word", "n"])
+                words, kind, number = word_tokens(data, offsets)
+                for context, keys in enumerate((words, *word_contexts(words, kind, number))):
+                    order = np.lexsort((keys, number))
+                    keys, text = keys[order], number[order]
+                    new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[row + text[new]]), pa.array(signed(keys[new])), pa.array(np.full(len(new), context > 0)),
+                         pa.array(np.diff(np.append(new, len(keys))))], names=["doc_id", "word", "context", "n"])
 
-    return docs.mapInArrow(run, "doc_id long, word long, n long")
+    return docs.mapInArrow(run, "doc_id long, word long, context boolean, n long")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -94,6 +110,38 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """pair, group, word and c: how often each word follows each other word, in all texts together.
+
+    ``group`` stands for the word before and the class of the word.
+    """
+    def run(batches):
+        for batch in batches:
+            for _, _, data, offsets in text_runs(batch.column("text"), 1 << 22):
+                keys, kind, text = word_tokens(data, offsets)
+                group, pair = word_contexts(keys, kind, text)
+                pair, at, n = np.unique(pair, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([*(pa.array(signed(x)) for x in (pair, group[at], keys[at])), pa.array(n)],
+                                                 names=["pair", "group", "word", "n"])
+
+    return (docs.select("text").mapInArrow(run, "pair long, group long, word long, n long")
+            .groupBy("pair").agg(F.first("group").alias("group"), F.first("word").alias("word"), F.sum("n").alias("c")))
+
+
+def context_gains(pairs: DataFrame, counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """word (a context's hash) and gain: what each context adds to the log10 probability of drawing a word from its class.
+
+    With q the probability by single-word counts, a word seen c times after
+    the one before it, whose class was seen g times there, has the probability
+    (c + PRIOR q) / (g + PRIOR).  That is q times a factor of the pair and a
+    factor of the group, and a context that was never seen has the factor 1.
+    """
+    words = counts.withColumn("kind", F.col("word").bitwiseAND(CLASSES - 1)).join(F.broadcast(sizes), "kind")
+    words = words.select("word", ((F.col("c") + 1) / (F.col("size") + 1)).alias("q"))
+    return (pairs.join(words, "word").select(F.col("pair").alias("word"), F.log10(1 + F.col("c") / (PRIOR * F.col("q"))).alias("gain"))
+            .unionAll(pairs.groupBy("group").agg((-F.log10(1 + F.sum("c") / PRIOR)).alias("gain"))))
+
+
 def context_counts(docs: DataFrame) -> np.ndarray:
     """The context tables over all texts: every task counts its own, and their blocks are added by number."""
     def run(batches):
@@ -148,13 +196,13 @@ def class_scores(kind: np.ndarray, text: np.ndarray, tree: np.ndarray, weights:
     """Log10 probability of each text's classes.
 
     A text's own factors multiply the weights.  They start at 1 and follow the
-    errors of the words read so far, every ``STRIDE`` words.
+    errors of the words read so far, from the first word on.
     """
     n = int(text[-1]) + 1 if len(text) else 0
     out, own = np.zeros(n), np.ones((n, len(SLOTS)), dtype=np.float32)
     first = np.searchsorted(text, np.arange(n))
     cells, place = context_cells(kind, text), np.arange(len(text)) - first[text]
-    turn = place // STRIDE
+    turn = np.where(place < STRIDE, np.frexp(place)[1], place // STRIDE + STRIDE.bit_length() - 1)
     order = np.argsort(turn, kind="stable")
     cuts = np.searchsorted(turn[order], np.arange(turn.max(initial=0) + 2))
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -168,7 +216,7 @@ def class_scores(kind: np.ndarray, text: np.ndarray, tree: np.ndarray, weights:
             step = np.einsum("tb,tbc->tc", error, part)
             near, begin = np.unique(text[at], return_index=True)
             count = np.diff(np.append(begin, len(at)))
-            own[near] += rate * np.add.reduceat(step, begin, axis=0) / (count[:, None] * BITS)
+            own[near] += rate * np.add.reduceat(step, begin, axis=0) / (np.maximum(count, STEADY)[:, None] * BITS)
     return out
 
 
@@ -223,6 +271,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     for r in kinds:
         share[r["kind"]] = np.log10(r["c"] + r["v"] + 1) - floor
     share[share == 0] = -floor
+    sizes = spark.createDataFrame([(r["kind"], r["c"] + r["v"]) for r in kinds], "kind long, size long")
+    known = (counts.select("word", "c", F.lit(0.0).alias("gain"))
+             .unionByName(context_gains(pair_counts(training).checkpoint(), counts, sizes), allowMissingColumns=True))
     tree = spark.sparkContext.broadcast(guesses(context_counts(training)))
     model = spark.sparkContext.broadcast((fit_weights(training, tree), share))
 
@@ -238,11 +289,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(np.concatenate([np.zeros(0), *gains])), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))],
                 names=["doc_id", "gain", "n_bytes"])
 
-    base = (token_rows(docs).join(counts, "word", "left").groupBy("doc_id")
-            .agg(F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-                 F.sum(F.col("n") * (F.log10(F.coalesce("c", F.lit(0)) + 1) - F.lit(float(floor)))).alias("base_score")))
+    word = F.when(~F.col("context"), F.col("n"))
+    base = (token_rows(docs).join(known, "word", "left").groupBy("doc_id")
+            .agg(F.sum(word).alias("n_tokens"), F.sum(F.when(F.col("c").isNotNull(), word).otherwise(0)).alias("n_known"),
+                 F.sum(word * (F.log10(F.coalesce("c", F.lit(0)) + 1) - F.lit(float(floor)))).alias("base_score"),
+                 F.sum(F.col("n") * F.coalesce("gain", F.lit(0.0))).alias("context_gain")))
     mixed = docs.mapInArrow(run, "doc_id long, gain double, n_bytes long")
-    score = F.col("base_score") + F.col("gain")
+    score = F.col("base_score") + F.col("context_gain") + F.col("gain")
     return base.join(mixed, "doc_id").select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", score.alias("score"),
         (-score / float(np.log10(2)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
