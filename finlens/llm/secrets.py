@@ -36,9 +36,12 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Parts of names that hold credentials, with how strongly they say so.
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 3, "apikey": 3, "api_key": 3,
              "private_key": 3, "access_key": 3, "client_secret": 3, "credential": 2, "auth": 1, "signature": 1, "key": 1}
-#: An assignment: a name, one of the signs = : := =>, and a quoted literal or a bare word.
-PAIR = re.compile(r"""([A-Za-z_][\w.-]{0,80})["']?[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|([\w./+=-]{1,4096}))""")
-NAME = re.compile(r"[A-Za-z_][\w.]*\Z")
+#: A private key between its two marks, which may span lines.
+PEM = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]*+-----"
+PEM_START = re.compile(r"\s*-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
+#: An assignment: a name, one of the signs = : := =>, and a private key, a quoted literal or a bare word.
+PAIR = re.compile(r"""([A-Za-z_][\w.-]{0,80})["']?[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}"""
+                  rf"""(?:[|>]?[+-]?\s*+["'`]*+\\?\s*+({PEM})|"([^"\n]{{1,4096}})"|'([^'\n]{{1,4096}})'|([\w./+=-]{{1,4096}}))""")
 
 
 def name_score(name: str) -> int:
@@ -48,7 +51,9 @@ def name_score(name: str) -> int:
 
 
 def literal_score(value: str) -> float:
-    """How much a literal looks like a credential, 0 to 3: mixed classes and varied characters, no spaces."""
+    """How much a literal looks like a credential, 0 to 3: a private key, or mixed classes and varied characters without spaces."""
+    if PEM_START.match(value):
+        return 3.0
     if len(value) < 8 or re.search(r"\s", value) or value.startswith(("${", "{{", "<", "%")):
         return 0.0
     counts = Counter(value)
@@ -58,19 +63,22 @@ def literal_score(value: str) -> float:
 
 
 def literal_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Ranges of literals that a sensitive name holds, directly or through other names."""
+    """Ranges of literals that a sensitive name holds, directly or through other names.
+
+    A bare word stands for the literal of the name that it equals, or else for
+    itself, as in configuration files.  The less a name says, the more its
+    literal has to look like a credential.
+    """
     if "=" not in text and ":" not in text:
         return
     held: dict[str, tuple[str, int, int]] = {}
     for match in PAIR.finditer(text):
-        name, group = match[1], next(g for g in (2, 3, 4) if match[g] is not None)
+        name, group = match[1], next(g for g in (2, 3, 4, 5) if match[g] is not None)
         value, start, end = match[group], match.start(group), match.end(group)
-        if group == 4 and NAME.match(value):
-            if value not in held:
-                continue
+        if group == 5 and value in held:
             value, start, end = held[value]  # a constant passed on under another name
         held[name] = value, start, end
-        if (weight := name_score(name)) and weight + literal_score(value) >= 5:
+        if (weight := name_score(name)) and literal_score(value) >= min(3, 5 - weight):
             yield start, end
 
 
