@@ -40,13 +40,15 @@ SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3,
 PEM = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]*+-----"
 PEM_START = re.compile(r"\s*-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
 #: An assignment: a name, one of the signs = : := =>, and a private key, a quoted literal or a bare word.
-PAIR = re.compile(r"""([A-Za-z_][\w.-]{0,80})["']?[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}"""
-                  rf"""(?:[|>]?[+-]?\s*+["'`]*+\\?\s*+({PEM})|"([^"\n]{{1,4096}})"|'([^'\n]{{1,4096}})'|([\w./+=-]{{1,4096}}))""")
+#: No part has a greatest length.  A match begins only where a run of name characters does and never gives
+#: characters back, so the search takes time in proportion to the text.
+PAIR = re.compile(r"""(?<![\w.-])([\w.-]++)["']?[ \t]*+(?::=|=>|=|:)[ \t]*+"""
+                  rf"""(?:[|>]?[+-]?\s*+["'`]*+\\?\s*+({PEM})|"([^"\n]++)"|'([^'\n]++)'|([\w./+=-]++))""")
 
 
 def name_score(name: str) -> int:
     """How strongly a name says that it holds a credential, 0 to 3."""
-    low = re.sub(r"([a-z])([A-Z])", r"\1_\2", name).lower().replace("-", "_").replace(".", "_")
+    low = re.sub(r"[^a-z0-9]|^[0-9]+", "_", re.sub(r"([a-z])([A-Z])", r"\1_\2", name).lower())
     return max((weight for part, weight in SENSITIVE.items() if re.search(rf"(?:^|_){part}s?(?:_|\Z)", low)), default=0)
 
 
@@ -73,7 +75,7 @@ def literal_spans(text: str) -> Iterator[tuple[int, int]]:
         return
     held: dict[str, tuple[str, int, int]] = {}
     for match in PAIR.finditer(text):
-        name, group = match[1], next(g for g in (2, 3, 4, 5) if match[g] is not None)
+        name, group = match[1].lstrip("-.0123456789"), next(g for g in (2, 3, 4, 5) if match[g] is not None)
         value, start, end = match[group], match.start(group), match.end(group)
         if group == 5 and value in held:
             value, start, end = held[value]  # a constant passed on under another name
