@@ -7,7 +7,7 @@ stored and read again as the next stage's documents:
 2. keep one document of each group of near duplicates;
 3. replace secrets in the texts;
 4. put the documents in an order that interleaves their sources by weight;
-5. encode the texts as token ids.
+5. encode the texts as token ids, each with its place in that order.
 """
 
 from __future__ import annotations
@@ -40,8 +40,13 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, n_tokens and ids, by the ranks in the folder ``TOKENIZER_DIR``."""
-    return token_ids.encode_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """doc_id, n_tokens and ids, by the ranks in the folder ``TOKENIZER_DIR``, and mix_place.
+
+    Stored files have no order among them, so each row carries its place in
+    the mix.  The same documents always get the same places.
+    """
+    placed = mixing.mix_sources(docs)
+    return token_ids.encode_ids(placed, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), keep=("mix_place",))
 
 
 STAGES = [

@@ -181,8 +181,8 @@ def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
 
 
-def encode_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """doc_id, n_tokens and ids of every text, without offsets; a NULL or empty text has no ids."""
+def encode_ids(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, n_tokens and ids of every text, without offsets, and the columns named in ``keep``; a NULL or empty text has no ids."""
     table = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches):
@@ -194,9 +194,11 @@ def encode_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
                 found = encoder.encode([t or "" for t in rows.column("text").to_pylist()])
                 count = np.array([len(ids) // 4 for ids in found])
                 ids = pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, count)), pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(count, pa.int64()), ids], names=["doc_id", "n_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(count, pa.int64()), ids, *(rows.column(c) for c in keep)],
+                                                 names=["doc_id", "n_tokens", "ids", *keep])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>")
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(run, "doc_id long, n_tokens long, ids array<int>" + kept)
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
