@@ -76,21 +76,21 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit_ftrl(x: np.ndarray, y: np.ndarray, classes: int, alpha: float = 1.0, beta: float = 1.0,
+def fit_ftrl(rows: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, classes: int, alpha: float = 1.0, beta: float = 1.0,
              l1: float = 0.02, l2: float = 0.01, epochs: int = 4) -> np.ndarray:
     """Weights (n-grams by classes) after passing over the rows in order, ``epochs`` times.
 
-    Only the n-grams that a row holds are touched in its step.
+    A row is the n-grams that it holds and their values; only these are
+    touched in its step.
     """
-    z, n = np.zeros((x.shape[1], classes)), np.zeros((x.shape[1], classes))
+    z, n = np.zeros((BUCKETS, classes)), np.zeros((BUCKETS, classes))
 
     def weights(z, n):
         return np.where(np.abs(z) <= l1, 0.0, -(z - np.sign(z) * l1) / ((beta + np.sqrt(n)) / alpha + l2))
 
     for _ in range(epochs):
-        for row, label in zip(x, y):
-            at = np.flatnonzero(row)
-            v = row[at, None]
+        for (at, values), label in zip(rows, y):
+            v = values[:, None]
             w = weights(z[at], n[at])
             p = softmax((v * w).sum(axis=0))
             p[label] -= 1
@@ -110,12 +110,14 @@ def fit_temperature(margins: np.ndarray, y: np.ndarray) -> float:
     return float(tries[int(np.argmin(loss))])
 
 
-def fit_languages(docs: DataFrame, sample: int = 3000) -> dict | None:
+def fit_languages(docs: DataFrame, sample: int = 750) -> dict | None:
     """Learn from ``text`` and ``lang``.
 
     Document frequencies cover all rows with both.  The weights are fitted on
-    about ``sample`` rows, chosen by a hash of doc_id; a fifth of them sets
-    the temperature.  Returns None without any usable row.
+    about ``sample`` rows of each language, chosen by a hash of doc_id, or on
+    all rows of a language that has no more, so every language is learnt
+    however rare it is.  Every fifth row of a language sets the temperature
+    instead.  Returns None without any usable row.
     """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     seen, total = document_frequencies(known)
@@ -131,21 +133,20 @@ def fit_languages(docs: DataFrame, sample: int = 3000) -> dict | None:
                 [batch.column("lang"), pa.array([a.astype("<u2").tobytes() for a in at], pa.binary()),
                  pa.array([g[a].astype("<f4").tobytes() for g, a in zip(grams, at)], pa.binary())], names=["lang", "grams", "counts"])
 
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < sample)
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    chosen = known.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("doc_id"), "size") < sample)
     rows = chosen.select("lang", "text").mapInArrow(run, "lang string, grams binary, counts binary").collect()
     names = sorted({row["lang"] for row in rows})
-    if not rows:
-        return None
-    x = np.zeros((len(rows), BUCKETS))
-    for i, row in enumerate(rows):
-        x[i, np.frombuffer(row["grams"], dtype="<u2")] = np.frombuffer(row["counts"], dtype="<f4")
-    x = tf_idf(x, idf)
-    y = np.array([names.index(row["lang"]) for row in rows])
-    kept = np.arange(len(y)) % 5 != 0
-    if len(y) < 10:
-        kept[:] = True
-    w = fit_ftrl(x[kept], y[kept], len(names))
-    return {"names": names, "idf": idf, "weights": w, "temperature": fit_temperature(x[~kept] @ w, y[~kept])}
+    x, y, kept, given = [], np.array([names.index(row["lang"]) for row in rows]), [], [0] * len(names)
+    for row, label in zip(rows, y):
+        at = np.frombuffer(row["grams"], dtype="<u2")
+        x.append((at, tf_idf(np.frombuffer(row["counts"], dtype="<f4"), idf[at]).astype(np.float32)))
+        given[label] += 1
+        kept.append(given[label] % 5 != 0)
+    kept = np.array(kept)
+    w = fit_ftrl([r for r, k in zip(x, kept) if k], y[kept], len(names))
+    margins = np.array([values @ w[at] for (at, values), k in zip(x, kept) if not k])
+    return {"names": names, "idf": idf, "weights": w, "temperature": fit_temperature(margins, y[~kept])}
 
 
 def predict_languages(docs: DataFrame, model: dict | None) -> DataFrame:
