@@ -1,9 +1,9 @@
-"""Table replication: snapshots, stringified copies, day slices, upserts, JDBC publishing.
+"""Table replication: snapshots, stringified copies, day slices, JDBC publishing.
 
 Each table is copied by one distributed write; no rows pass through the
 driver.  Writes are idempotent: a rerun replaces what the previous run
-wrote, an empty source leaves an empty target, and readers of an upserted
-table see either the old or the new version.
+wrote, and an empty source leaves an empty target.  Upserted copies are
+``sinks.keyed`` tables.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from ..functions.periods import DateLike, to_date
 from ..functions.text import clean_names
 from ..operators.cleaning import empty_to_null
 from ..session import ensure_utc, new_work_path
-from ..sinks import counted_write, overwrite, read_latest, replace_partitions, write_new_version
+from ..sinks import counted_write, overwrite
 from ..sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
@@ -128,21 +128,6 @@ def append_days(df: DataFrame, target: str, first: DateLike, last: DateLike) ->
     return loaded
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Target rows whose key did not change, plus every change row (deletes never propagate)."""
-    changed = changes.select(*keys).distinct()
-    return target.join(changed, keys, "left_anti").unionByName(changes)
-
-
-def upsert_table(base: str, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Apply ``changes`` to the versioned table at ``base`` and switch readers to the result."""
-    spark = changes.sparkSession
-    current = read_latest(spark, base)
-    merged = changes if current is None else upsert(current, changes, keys)
-    path = write_new_version(merged, base)
-    return spark.read.parquet(path)
-
-
 def copy_without_pii(df: DataFrame, drop=PII_COLUMNS) -> DataFrame:
     """All columns but the personal ones, in source order; empty strings become NULL."""
     return empty_to_null(df.drop(*drop))

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from finlens.plans import replication
-from finlens.sinks import committed_versions, write_new_version
+from finlens.sinks.keyed import KeyedTable
 from finlens.sources.tables import Tables
 
 ACT = ("id long, customer_id string, category_id int, request string, response string, parameters string, "
@@ -18,21 +19,36 @@ def act_rows(spark, rows):
     return spark.createDataFrame(full, ACT)
 
 
+def files_of(table):
+    return {part: folder and sorted(p.name for p in Path(table.base, folder).glob("*.parquet")) for part, folder in table.part_folders().items()}
+
+
 def test_upsert_zero_one_and_rerun(spark, scratch):
     t0 = dt.datetime(2024, 6, 1)
-    target = act_rows(spark, [(1, "a", "x", t0, t0), (2, "b", "y", t0, t0), (2, "b", "y", t0, t0)])
-    one = act_rows(spark, [(2, "b", "z", t0, dt.datetime(2024, 6, 30))])
-    none = one.limit(0)
-    assert sorted(r.parameters for r in replication.upsert(target, none, ["id"]).collect()) == ["x", "y", "y"]
-    merged = replication.upsert(target, one, ["id"])
-    assert sorted(r.parameters for r in merged.collect()) == ["x", "z"]
-    base = os.path.join(scratch, "copy")
-    write_new_version(target, base)
-    first = replication.upsert_table(base, one, ["id"])
-    again = replication.upsert_table(base, one, ["id"])
-    assert sorted(first.collect()) == sorted(again.collect())
-    assert committed_versions(spark, base) == [1, 2, 3]
-    assert sorted(r.parameters for r in replication.upsert(none, one, ["id"]).collect()) == ["z"]
+    target = act_rows(spark, [(1, "a", "x", t0, t0), (2, "b", "y", t0, t0), (2, "b", "y", t0, t0), (None, "n", "w", t0, t0)])
+    changes = act_rows(spark, [(2, "b", "z", t0, dt.datetime(2024, 6, 30)), (None, "n", "v", t0, t0), (7, "c", "new", t0, t0)])
+    table = KeyedTable.create(target, os.path.join(scratch, "copy"), ["id"], parts=8)
+    assert sorted(r.parameters for r in table.upsert(changes.limit(0)).collect()) == ["w", "x", "y", "y"]
+    first = table.upsert(changes)
+    again = table.upsert(changes)
+    assert sorted(r.parameters for r in first.collect()) == sorted(r.parameters for r in again.collect()) == ["new", "v", "x", "z"]
+    empty = KeyedTable.create(target.limit(0), os.path.join(scratch, "empty"), ["id"])
+    assert empty.read().columns == target.columns and empty.read().count() == 0
+    assert sorted(r.parameters for r in empty.upsert(changes).collect()) == ["new", "v", "z"]
+
+
+def test_upsert_rewrites_only_changed_parts(spark, scratch):
+    t0 = dt.datetime(2024, 6, 1)
+    table = KeyedTable.create(act_rows(spark, [(i, "a", "old", t0, t0) for i in range(400)]), os.path.join(scratch, "copy"), ["id"], parts=16)
+    before, reader = files_of(table), table.read()
+    table.upsert(act_rows(spark, [(11, "a", "new", t0, t0), (11, "a", "new", t0, t0)]))
+    after = files_of(table)
+    assert sum(before[part] != after[part] for part in range(16)) == 1
+    assert table.read().groupBy("parameters").count().orderBy("parameters").collect() == [("new", 2), ("old", 399)]
+    # A reader that began before keeps its version; a write that never committed shows nowhere.
+    assert reader.filter("parameters = 'old'").count() == 400
+    table._write(act_rows(spark, [(12, "a", "lost", t0, t0)]), ["id"], 16)
+    assert table.read().filter("parameters = 'lost'").isEmpty()
 
 
 def test_append_day_replaces_only_its_partition(spark, scratch):
