@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.periods import utc_date
 from ..functions.rounding import pct_half_even
 from ..operators import populations as pop
+from ..operators.joins import left_join_nonnull
 from ..session import ensure_utc
 from ..sources.tables import Tables
 
@@ -20,40 +21,52 @@ DEFAULT_NAMES = ("doc_upload", "doc_share", "doc_view", "doc_download", "doc_del
                  "doc_search", "doc_rename", "doc_folder_create", "doc_locker_open")
 
 
-def _eligible(customers: DataFrame, uninstalls: DataFrame, min_v: str) -> DataFrame:
-    return (pop.active(customers, uninstalls)
-            .filter(F.col("app_version") >= min_v)
-            .select("customer_id", "device_id")
-            .filter(F.col("customer_id").isNotNull() & F.col("device_id").isNotNull()))
+def device_use(app_events: DataFrame, names=DEFAULT_NAMES) -> DataFrame:
+    """One row per device and day: device_id, day and bits, one bit for each kind of event.
+
+    Bit 0 is the opening of the locker and bit i the i-th of ``names``.  A busy
+    device combines on the map side to one row a day.
+    """
+    name = F.col("event_name")
+    bits = F.when(name == OPEN_EVENT, 1).otherwise(0).cast("long")
+    for i, listed in enumerate(names, 1):
+        bits = bits.bitwiseOR(F.when(name == listed, 1 << i).otherwise(0).cast("long"))
+    return (app_events.filter(F.col("device_id").isNotNull() & name.isin(OPEN_EVENT, *names))
+            .groupBy("device_id", utc_date("event_time").alias("day")).agg(F.bit_or(bits).alias("bits")))
+
+
+def locker_use(customers: DataFrame, uninstalls: DataFrame, app_events: DataFrame, versions=DEFAULT_VERSIONS,
+               min_v: str = DEFAULT_MIN_VERSION, names=DEFAULT_NAMES) -> DataFrame:
+    """base, activated and engaged in one row, from one pass over the events and one over the customers.
+
+    base: active customers, once for each listed version.  activated: days on
+    which an eligible customer's device opened the locker.  engaged: eligible
+    customers whose device opened it and fired a listed event, on any day.
+    """
+    opened = F.col("bits").bitwiseAND(F.lit(1)) > 0
+    devices = device_use(app_events, names).groupBy("device_id").agg(
+        F.collect_set(F.when(opened, F.col("day"))).alias("open_days"), (F.bit_or("bits") > 1).alias("used"))
+    known = left_join_nonnull(pop.active(customers, uninstalls).select("customer_id", "device_id", "app_version"), devices, "device_id")
+    eligible = F.col("app_version") >= min_v
+    per_customer = known.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.size(F.collect_set(F.when(F.col("app_version").isin(list(versions)), F.col("app_version")))).alias("versions"),
+        F.size(F.array_distinct(F.flatten(F.collect_list(F.when(eligible, F.col("open_days")))))).alias("days"),
+        F.max(F.coalesce(eligible & (F.size("open_days") > 0) & F.col("used"), F.lit(False))).alias("engaged"))
+    return per_customer.agg(F.coalesce(F.sum("versions"), F.lit(0)).alias("base"), F.coalesce(F.sum("days"), F.lit(0)).alias("activated"),
+                            F.count_if("engaged").alias("engaged"))
 
 
 def activation(customers: DataFrame, uninstalls: DataFrame, app_events: DataFrame,
                versions=DEFAULT_VERSIONS, min_v: str = DEFAULT_MIN_VERSION) -> DataFrame:
     """Base (active customers summed over versions), activated (customer, open-day) pairs, percent."""
-    act = pop.active(customers, uninstalls)
-    base = (act.filter(F.col("app_version").isin(list(versions)) & F.col("customer_id").isNotNull())
-            .select("app_version", "customer_id").distinct()
-            .agg(F.count(F.lit(1))).scalar())
-    opens = (app_events.filter((F.col("event_name") == OPEN_EVENT) & F.col("device_id").isNotNull())
-             .select("device_id", utc_date("event_time").alias("day")).distinct())
-    activated = (_eligible(customers, uninstalls, min_v).join(opens, "device_id")
-                 .select("customer_id", "day").distinct()
-                 .agg(F.count(F.lit(1))).scalar())
-    row = customers.sparkSession.range(1).select(
-        base.cast("bigint").alias("base"), activated.cast("bigint").alias("activated"))
-    return row.withColumn("activated_pct", pct_half_even("activated", "base"))
+    use = locker_use(customers, uninstalls, app_events, versions, min_v, names=())
+    return use.select("base", "activated", pct_half_even("activated", "base").alias("activated_pct"))
 
 
 def engagement(customers: DataFrame, uninstalls: DataFrame, app_events: DataFrame,
                min_v: str = DEFAULT_MIN_VERSION, names=DEFAULT_NAMES) -> DataFrame:
     """Eligible customers whose device opened the locker and fired a listed event."""
-    ev = app_events.filter(F.col("device_id").isNotNull())
-    opened = ev.filter(F.col("event_name") == OPEN_EVENT).select("device_id").distinct()
-    used = ev.filter(F.col("event_name").isin(list(names))).select("device_id").distinct()
-    engaged = (_eligible(customers, uninstalls, min_v)
-               .join(opened, "device_id", "left_semi")
-               .join(used, "device_id", "left_semi"))
-    return engaged.agg(F.count_distinct("customer_id").cast("bigint").alias("engaged"))
+    return locker_use(customers, uninstalls, app_events, (), min_v, names).select("engaged")
 
 
 def uploads_by_role(uploads: DataFrame) -> DataFrame:
@@ -70,14 +83,12 @@ def uploads_by_role(uploads: DataFrame) -> DataFrame:
 def doc_locker_report(customers: DataFrame, uninstalls: DataFrame, app_events: DataFrame,
                       uploads: DataFrame, versions=DEFAULT_VERSIONS,
                       min_v: str = DEFAULT_MIN_VERSION, names=DEFAULT_NAMES) -> DataFrame:
-    a = activation(customers, uninstalls, app_events, versions, min_v)
-    e = engagement(customers, uninstalls, app_events, min_v, names)
-    u = uploads_by_role(uploads)
-    cols = [a.select(c).scalar().alias(c) for c in ("base", "activated", "activated_pct")]
-    cols.append(e.scalar().alias("engaged"))
-    cols += [u.select(c).scalar().alias(c)
-             for c in ("with_role", "system_role", "fc_role", "user_role", "user_shared")]
-    return customers.sparkSession.range(1).select(*cols)
+    """All figures in one row; each table is read once."""
+    use = locker_use(customers, uninstalls, app_events, versions, min_v, names)
+    stacked = use.unionByName(uploads_by_role(uploads), allowMissingColumns=True)
+    row = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+    return row.select("base", "activated", pct_half_even("activated", "base").alias("activated_pct"), "engaged",
+                      "with_role", "system_role", "fc_role", "user_role", "user_shared")
 
 
 def _t(spark, tables_dir) -> Tables:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import Window
@@ -18,45 +18,57 @@ DEFAULT_WINDOW = Window.of(dt.date(2024, 6, 1), dt.date(2024, 7, 1))
 NO_SHOW = ("Not Attended", "Not attended", "No Show")
 
 
-def _distinct_when(cond) -> F.Column:
-    return F.count_distinct(F.when(cond, F.col("customer_id"))).cast("bigint")
+def meeting_flags(w: Window) -> dict[str, Column]:
+    """What makes a live customer count for each meeting figure."""
+    return {
+        "discovery_booked": w.contains("discovery_booking_date"),
+        "discovery_scheduled": w.contains("discovery_date"),
+        "discovery_completed": w.contains("discovery_date") & (F.col("discovery_status") == "Completed"),
+        "consultation_scheduled": w.contains("consultation_date"),
+        "consultation_completed": w.contains("consultation_date") & (F.col("consultation_status") == "Completed"),
+        "quarterly_scheduled": w.contains("quarterly_date"),
+        "quarterly_completed": w.contains("quarterly_date") & (F.col("quarterly_status") == "Completed"),
+    }
+
+
+def speed_flags(w: Window) -> dict[str, Column]:
+    """Registrations in the window, and those booked on the same day or later."""
+    registered = w.contains("registration_date")
+    return {"registrations": registered,
+            "same_day": registered & (F.col("discovery_booking_date") == F.col("registration_date")),
+            "spillover": registered & (F.col("discovery_booking_date") > F.col("registration_date"))}
+
+
+def outcome_flags(w: Window) -> dict[str, Column]:
+    """Discovery appointments in the window, and those missed or cancelled."""
+    due = w.contains("discovery_date")
+    return {"appointments": due, "no_show": due & F.col("discovery_status").isin(list(NO_SHOW)),
+            "cancelled": due & (F.col("meeting_remark") == "Cancelled")}
+
+
+def speed_percents() -> list[Column]:
+    return [pct_half_up("same_day", "registrations").alias("same_day_pct"),
+            pct_half_up("spillover", "registrations").alias("spillover_pct")]
+
+
+def outcome_percents() -> list[Column]:
+    return [pct_half_up("no_show", "appointments", 2).alias("no_show_pct"),
+            pct_half_up("cancelled", "appointments", 2).alias("cancelled_pct")]
 
 
 def meeting_counts(customers: DataFrame, w: Window = DEFAULT_WINDOW) -> DataFrame:
-    live = pop.live(customers)
-    return live.agg(
-        _distinct_when(w.contains("discovery_booking_date")).alias("discovery_booked"),
-        _distinct_when(w.contains("discovery_date")).alias("discovery_scheduled"),
-        _distinct_when(w.contains("discovery_date") & (F.col("discovery_status") == "Completed"))
-        .alias("discovery_completed"),
-        _distinct_when(w.contains("consultation_date")).alias("consultation_scheduled"),
-        _distinct_when(w.contains("consultation_date") & (F.col("consultation_status") == "Completed"))
-        .alias("consultation_completed"),
-        _distinct_when(w.contains("quarterly_date")).alias("quarterly_scheduled"),
-        _distinct_when(w.contains("quarterly_date") & (F.col("quarterly_status") == "Completed"))
-        .alias("quarterly_completed"))
+    return pop.live(customers).agg(*[F.count_distinct(F.when(flag, F.col("customer_id"))).cast("bigint").alias(name)
+                                     for name, flag in meeting_flags(w).items()])
 
 
 def booking_speed(customers: DataFrame, w: Window = DEFAULT_WINDOW) -> DataFrame:
-    regs = pop.live(customers).filter(w.contains("registration_date"))
-    counts = regs.agg(
-        F.count(F.lit(1)).alias("registrations"),
-        F.count_if(F.col("discovery_booking_date") == F.col("registration_date")).alias("same_day"),
-        F.count_if(F.col("discovery_booking_date") > F.col("registration_date")).alias("spillover"))
-    return counts.select(F.col("registrations").cast("bigint"),
-                         pct_half_up("same_day", "registrations").alias("same_day_pct"),
-                         pct_half_up("spillover", "registrations").alias("spillover_pct"))
+    counts = pop.live(customers).agg(*[F.count_if(flag).alias(name) for name, flag in speed_flags(w).items()])
+    return counts.select(F.col("registrations").cast("bigint"), *speed_percents())
 
 
 def meeting_outcomes(customers: DataFrame, w: Window = DEFAULT_WINDOW) -> DataFrame:
-    appts = pop.live(customers).filter(w.contains("discovery_date"))
-    counts = appts.agg(
-        F.count(F.lit(1)).alias("appointments"),
-        F.count_if(F.col("discovery_status").isin(list(NO_SHOW))).alias("no_show"),
-        F.count_if(F.col("meeting_remark") == "Cancelled").alias("cancelled"))
-    return counts.select(F.col("appointments").cast("bigint"),
-                         pct_half_up("no_show", "appointments", 2).alias("no_show_pct"),
-                         pct_half_up("cancelled", "appointments", 2).alias("cancelled_pct"))
+    counts = pop.live(customers).agg(*[F.count_if(flag).alias(name) for name, flag in outcome_flags(w).items()])
+    return counts.select(F.col("appointments").cast("bigint"), *outcome_percents())
 
 
 def quarterly_status_groups(customers: DataFrame, w: Window = DEFAULT_WINDOW) -> DataFrame:

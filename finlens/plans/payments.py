@@ -101,6 +101,19 @@ def payment_ledger(transactions: DataFrame, zone: str = LOCAL_ZONE,
                      refund.alias("is_refund"), pay_key.alias("pay_key"))
 
 
+def credits_by_customer(transactions: DataFrame, w: Window) -> DataFrame:
+    """customer_id and credits, the ledger's incoming payments in ``w``; a NULL customer is a row too."""
+    return (payment_ledger(transactions).filter(~F.col("is_refund") & w.contains("local_date"))
+            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("credits")))
+
+
+def masters_by_customer(payments: DataFrame) -> DataFrame:
+    """customer_id and masters, the completed master rows of real customers that are no refunds."""
+    return (payments.filter((F.col("payment_status") == "Completed") & F.col("test_tag").isNull()
+                            & (F.col("is_refund") == F.lit(False)))
+            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("masters")))
+
+
 def qualified_payments(transactions: DataFrame, customers: DataFrame, payments: DataFrame,
                        w: Window, excluded_members=(), test_phones=()) -> DataFrame:
     """Credits in ``w`` from real paying members outside the exclusion lists.
@@ -110,9 +123,6 @@ def qualified_payments(transactions: DataFrame, customers: DataFrame, payments:
     per customer first and the counts summed.  ``payers`` is distinct.
     """
     spark = transactions.sparkSession
-    credits = (payment_ledger(transactions)
-               .filter(~F.col("is_refund") & w.contains("local_date"))
-               .select("customer_id"))
     members = customers.filter(F.col("test_tag").isNull()).select("customer_id", "member_id", "mobile")
     if excluded_members:
         members = not_in(members, "member_id",
@@ -120,14 +130,11 @@ def qualified_payments(transactions: DataFrame, customers: DataFrame, payments:
     if test_phones:
         members = not_in(members, "mobile",
                          spark.createDataFrame([(p,) for p in test_phones], "mobile string"))
-    masters = (payments.filter((F.col("payment_status") == "Completed") & F.col("test_tag").isNull()
-                               & (F.col("is_refund") == F.lit(False)))
-               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_masters")))
-    per_customer = (credits.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_credits"))
+    per_customer = (credits_by_customer(transactions, w)
                     .join(members.select("customer_id"), "customer_id")
-                    .join(masters, "customer_id"))
+                    .join(masters_by_customer(payments), "customer_id"))
     return per_customer.agg(
-        F.coalesce(F.sum(F.col("_credits") * F.col("_masters")), F.lit(0)).cast("bigint").alias("payments"),
+        F.coalesce(F.sum(F.col("credits") * F.col("masters")), F.lit(0)).cast("bigint").alias("payments"),
         F.count_distinct("customer_id").cast("bigint").alias("payers"))
 
 

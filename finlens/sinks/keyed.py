@@ -14,6 +14,7 @@ nothing visible.  Files of older versions stay readable.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +55,13 @@ class KeyedTable:
         """Each part's current folder, None for a part without rows.  There are as many as parts, however large the table."""
         return {row.part: row.folder for row in self._list()}
 
-    def read(self, parts: set[int] | None = None) -> DataFrame:
-        """The current rows, of all parts or of some."""
-        folders = [f"{self.base}/{folder}" for part, folder in self.part_folders().items()
-                   if folder and (parts is None or part in parts)]
+    def read(self) -> DataFrame:
+        return self._rows(self.part_folders().values())
+
+    def _rows(self, folders: Iterable[str | None]) -> DataFrame:
         schema = self.spark.read.parquet(f"{self.base}/schema").schema
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        paths = [f"{self.base}/{folder}" for folder in folders if folder]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Replace all rows whose key is among the changes by the changes; return the new table.
@@ -70,16 +72,18 @@ class KeyedTable:
         """
         current = self._list()
         keys, parts = current[0].keys, current[0].parts
-        changes = changes.select(self.read(set()).columns)
         touched = {row.part for row in changes.select(part_of(keys, parts).alias("part")).distinct().collect()}
+        folders = {row.part: row.folder for row in current}
         if touched:
-            old, new = self.read(touched).alias("old"), changes.select(*keys).distinct().alias("new")
+            old = self._rows(folders[part] for part in touched).alias("old")
+            new, changes = changes.select(*keys).distinct().alias("new"), changes.select(old.columns)
             same = F.lit(True)
             for key in keys:
                 same = same & F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}"))
             written = self._write(old.join(new, same, "left_anti").unionByName(changes), keys, parts)
-            self._commit([(row.part, written[row.part] if row.part in touched else row.folder, keys, parts) for row in current])
-        return self.read()
+            folders |= {part: written[part] for part in touched}
+            self._commit([(part, folder, keys, parts) for part, folder in folders.items()])
+        return self._rows(folders.values())
 
     def _list(self) -> list:
         return read_latest(self.spark, self.base).collect()

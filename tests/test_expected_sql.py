@@ -6,7 +6,7 @@ The odd tables hold NULL keys, repeated rows and repeated keys.
 import pytest
 
 from finlens import streaming
-from finlens.plans import (adoption, analytics, campaigns, features, leads, marketing, meetings,
+from finlens.plans import (adoption, analytics, campaigns, engagement, features, leads, marketing, meetings,
                            models, payments, register, replication, targets)
 
 from .oracle import assert_same, duck
@@ -41,6 +41,7 @@ CASES = {
     "feature_engagement": (features.feature_engagement_job, features.FEATURE_ENGAGEMENT_SQL),
     "uploads_by_role": (features.uploads_by_role_job, features.UPLOADS_BY_ROLE_SQL),
     "doc_locker_report": (features.doc_locker_report_job, features.DOC_LOCKER_REPORT_SQL),
+    "customer_engagement": (engagement.customer_engagement_job, engagement.CUSTOMER_ENGAGEMENT_SQL),
     "plans_sent": (targets.plans_sent_job, targets.PLANS_SENT_SQL),
     "target_pacing": (targets.target_pacing_job, targets.TARGET_PACING_SQL),
     "payments_by_cycle": (payments.payments_by_cycle_job, payments.PAYMENTS_BY_CYCLE_SQL),
