@@ -26,7 +26,7 @@ from ..functions.rounding import pct_half_even
 from ..operators import populations as pop
 from ..operators.joins import left_join_nonnull
 from ..session import ensure_utc, shared_dir
-from ..sources.tables import Tables
+from ..sources.tables import Tables, path_exists
 
 DEFAULT_DAY = dt.date(2024, 6, 30)
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
@@ -312,14 +312,17 @@ def adoption_report(installs: DataFrame, customers: DataFrame, uninstalls: DataF
     facts = customer_facts(customers, uninstalls, versions)
     per_period, totals = version_stats(facts, upgraded_devices(customers, versions, owners), v,
                                        periods, unbounded)
-    parts = [
+    return assemble_report(periods.calendar(spark), [
         installs_by_period(installs, owners, periods),
         milestones_by(customers, periods, unbounded),
         uninstalls_by_period(uninstalls, owners, periods).drop("plain_customer_rows"),
         per_period,
-    ]
-    report = reduce(lambda acc, part: acc.join(F.broadcast(part), "report_date", "left"),
-                    parts, periods.calendar(spark))
+    ], totals)
+
+
+def assemble_report(calendar: DataFrame, parts: list[DataFrame], totals: dict[str, Column]) -> DataFrame:
+    """The report's rows from its counts: ``parts`` by report date, and ``totals`` that all dates share."""
+    report = reduce(lambda acc, part: acc.join(F.broadcast(part), "report_date", "left"), parts, calendar)
     report = report.select("*", *[col.alias(name) for name, col in totals.items()])
     counts = ["installs", "ios_installs", "android_installs", "registrations", "assessments",
               "agreements", "same_day", "uninstalls", "fresh_added", "upgrades_added",
@@ -594,17 +597,27 @@ def release_split_job(spark, tables_dir, v=DEFAULT_VERSION, release=dt.date(2024
 
 
 def store_reports(reports: DataFrame, target: str, first: DateLike, last: DateLike) -> DataFrame:
-    """Write report rows into a table partitioned by report date; return the stored ``[first, last]``.
+    """Write report rows into a table partitioned by month; return the stored ``[first, last]``.
 
-    Only the dates present in ``reports`` are replaced, so a rerun for a date
-    leaves exactly one row for it and every other date as it was.  The rows
-    returned are read back by partition pruning on the date range.
+    Only the months of ``reports`` are rewritten, with their other days as they
+    were, so a rerun for a date leaves exactly one row for it.  The rows are as
+    many as dates, however large the tables behind them.
     """
-    from ..sinks import replace_partitions
+    from ..session import new_work_path
+    from ..sinks import overwrite, replace_partitions
     spark = reports.sparkSession
-    replace_partitions(reports.withColumn("day", F.col("report_date")), target, "day")
+    month = F.date_format("report_date", "yyyy-MM")
+    fresh = overwrite(reports.withColumn("month", month).coalesce(1), new_work_path(spark, "reports"))
+    if path_exists(spark, target):
+        months = fresh.select("month").distinct()
+        kept = spark.read.schema(fresh.schema).parquet(target).join(F.broadcast(months), "month", "left_semi")
+        others = kept.join(F.broadcast(fresh.select("report_date")), "report_date", "left_anti").select(fresh.columns)
+        # Stored first, because the months that they are read from are about to be replaced.
+        fresh = overwrite(fresh.unionByName(others).coalesce(1), new_work_path(spark, "reports"))
+    replace_partitions(fresh.coalesce(1), target, "month")
     lo, hi = to_date(first), to_date(last)
-    return (spark.read.parquet(target).filter((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
+    return (spark.read.schema(fresh.schema).parquet(target)
+            .filter((F.col("month") >= f"{lo:%Y-%m}") & (F.col("month") <= f"{hi:%Y-%m}") & F.col("report_date").between(lo, hi))
             .select(*[F.col(c).cast("date" if c == "report_date" else "bigint") for c in REPORT_COLUMNS]))
 
 
@@ -848,7 +861,7 @@ ADOPTION_THREE_DAY_REPORT_SQL = _report_sql("2024-06-28", "2024-07-01", "2024-06
 
 def backfill_reports(tables: Tables, target: str, first: DateLike = dt.date(2023, 7, 1),
                      last: DateLike = DEFAULT_DAY, v: str = DEFAULT_VERSION) -> DataFrame:
-    """Write the daily reports of ``[first, last]`` into a table partitioned by report date.
+    """Write the daily reports of ``[first, last]`` into the report table.
 
     Only the days of the range are replaced, so backfilling a sub-range
     leaves every other day as it was.  Returns the stored rows of the range.

@@ -20,7 +20,7 @@ from ..functions.text import clean_names
 from ..operators.cleaning import empty_to_null
 from ..session import ensure_utc, new_work_path
 from ..sinks import counted_write, overwrite
-from ..sources.tables import Tables
+from ..sources.tables import Tables, path_exists
 
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
 # Tables copied by the daily snapshot job.
@@ -33,12 +33,6 @@ AUDIT_TABLES = ("customers", "installs", "uninstalls", "app_events", "activity",
 PII_COLUMNS = ("mobile", "email", "tax_id", "tax_name")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _copy_one(source: Tables, target_base: str, name: str, narrow: bool):
     spark = source.spark
     if not path_exists(spark, source.path(name)):

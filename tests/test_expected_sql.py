@@ -6,7 +6,7 @@ The odd tables hold NULL keys, repeated rows and repeated keys.
 import pytest
 
 from finlens import streaming
-from finlens.plans import (adoption, analytics, campaigns, engagement, features, leads, marketing, meetings,
+from finlens.plans import (adoption, analytics, campaigns, device_days, engagement, features, leads, marketing, meetings,
                            models, payments, register, replication, targets)
 
 from .oracle import assert_same, duck
@@ -28,6 +28,7 @@ CASES = {
     "adoption_three_day_report": (adoption.adoption_three_day_report_job,
                                   adoption.ADOPTION_THREE_DAY_REPORT_SQL),
     "adoption_report_history": (adoption.adoption_report_history_job, adoption.ADOPTION_REPORT_HISTORY_SQL),
+    "adoption_by_device_days": (device_days.adoption_by_device_days_job, adoption.ADOPTION_REPORT_HISTORY_SQL),
     "monthly_install_comparison": (adoption.monthly_install_comparison_job,
                                    adoption.MONTHLY_INSTALL_COMPARISON_SQL),
     "campaign_funnel": (campaigns.campaign_funnel_job, campaigns.CAMPAIGN_FUNNEL_SQL),
