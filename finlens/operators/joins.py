@@ -51,9 +51,3 @@ def lookup(df: DataFrame, col: str, dim: DataFrame, code: str = "code", label: s
     d = dim.select(F.col(code).alias("_code"), F.col(label).alias("_label"))
     joined = df.join(F.broadcast(d), F.col(col) == F.col("_code"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_label"), F.col(col))).drop("_code", "_label")
-
-
-def in_list(col: str | Column, values) -> Column:
-    """Exact membership; NULL never matches."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isin(list(values)) & c.isNotNull()

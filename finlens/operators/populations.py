@@ -6,8 +6,8 @@
   a NULL device is active only when no uninstall carries a device).
 
 Two device exclusions exist and differ on purpose: ``tagged_devices`` drops
-a device linked to *any* test-tagged customer; ``tagged_only_devices`` drops a
-device only when *every* linked customer is tagged.
+a device linked to *any* test-tagged customer; the platform and uninstall counts
+(``plans.adoption``) drop a device only when *every* linked customer is tagged.
 """
 
 from __future__ import annotations
@@ -53,12 +53,3 @@ def tagged_devices(customers: DataFrame) -> DataFrame:
     """Distinct devices linked to at least one test-tagged customer."""
     return (customers.filter(F.col("test_tag").isNotNull() & F.col("device_id").isNotNull())
             .select("device_id").distinct())
-
-
-def tagged_only_devices(customers: DataFrame) -> DataFrame:
-    """Distinct devices all of whose linked customers are test-tagged."""
-    return (customers.filter(F.col("device_id").isNotNull())
-            .groupBy("device_id")
-            .agg(F.max(F.col("test_tag").isNull().cast("int")).alias("_untagged"))
-            .filter(F.col("_untagged") == 0)
-            .select("device_id"))

@@ -7,7 +7,8 @@ partition becomes visible only when its write job commits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
@@ -26,12 +27,10 @@ def replace_partitions(df: DataFrame, target: str, partition_cols: str | list[st
 
 
 def counted_write(df: DataFrame, target: str, fmt: str = "parquet") -> int:
-    """Overwrite ``target`` and return the number of rows the written table holds.
-
-    The count reads the new files' footers, not the source again.
-    """
-    df.write.mode("overwrite").format(fmt).save(target)
-    return df.sparkSession.read.format(fmt).load(target).count()
+    """Overwrite ``target`` and return the number of rows written, counted on their way to the files."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(target)
+    return seen.get["rows"]
 
 
 # --------------------------------------------------------------------------
@@ -87,22 +86,3 @@ def read_latest(spark: SparkSession, base: str, schema: str | None = None) -> Da
     if path is None:
         return None
     return spark.read.parquet(path)
-
-
-def append_after_watermark(new: DataFrame, target: str, ts_col: str) -> DataFrame:
-    """Append the distinct rows of ``new`` strictly later than the target's latest ``ts_col``.
-
-    The watermark is the target table's maximum, read at run time; an empty
-    or missing target takes every row.  Returns the whole target.
-    """
-    from pyspark.sql import functions as F
-    spark = new.sparkSession
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(target)
-    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    rows = new.distinct()
-    if exists:
-        mark = spark.read.parquet(target).agg(F.max(ts_col)).scalar()
-        rows = rows.filter(mark.isNull() | (F.col(ts_col) > mark))
-    rows.write.mode("append").parquet(target)
-    return spark.read.parquet(target)

@@ -11,10 +11,11 @@ current table is the latest row per key over the change folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import populations as pop
+from ..plans.marketing import follower_gains
 from ..session import ensure_utc, new_work_path
 from ..sinks import committed_versions, write_new_version
 
@@ -45,19 +46,12 @@ def run_to_end(query_builder, checkpoint: str) -> None:
 # Current-state tables merged per micro-batch
 # --------------------------------------------------------------------------
 
-def merge_latest(state: DataFrame | None, batch: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Per key, the row with the greatest ``order`` tuple among state and batch rows.
+def latest_rows(rows: DataFrame, key: str, order: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Greatest row per key by ``order``; works on batch and streaming DataFrames alike.
 
-    The winner is the maximum of a struct (ordering fields, then all
-    columns), a grouped aggregate that combines on the map side, so rows
-    tied on ``order`` resolve the same way on every run.
+    The winner is the maximum of a struct (ordering fields, then all columns), so
+    rows tied on ``order`` resolve the same way on every run.
     """
-    rows = batch if state is None else state.unionByName(batch)
-    return latest_rows(rows, key, order)
-
-
-def latest_rows(rows: DataFrame, key: str, order: list[str], columns: list[str] | None = None) -> DataFrame:
-    """Greatest row per key by ``order``; works on batch and streaming DataFrames alike."""
     cols = columns or rows.columns
     best = rows.groupBy(key).agg(F.max(F.struct(*[F.col(o).alias(f"_o_{o}") for o in order],
                                                 *[F.col(c) for c in cols])).alias("_b"))
@@ -103,6 +97,36 @@ def current_state(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/v={versions[-1]:012d}")
 
 
+# --------------------------------------------------------------------------
+# Tables that only take keys later than their latest
+# --------------------------------------------------------------------------
+
+def latest_key(spark: SparkSession, base: str, key: str, before: int) -> Column | None:
+    """The greatest key that the batches before number ``before`` stored.
+
+    Every batch holds only keys later than all earlier ones, so the newest batch
+    with rows has it.
+    """
+    for number in reversed([n for n in committed_versions(spark, base, "batch") if n < before]):
+        top = spark.read.parquet(f"{base}/batch={number:012d}").agg(F.max(key)).first()[0]
+        if top is not None:
+            return F.lit(top)
+    return None
+
+
+def append_later(build, base: str, key: str):
+    """A ``foreachBatch`` sink that adds what ``build(batch, latest key)`` keeps to the table at ``base``.
+
+    Rows and the mark they leave are one folder under the batch's number.  A
+    replayed batch looks only at the batches before it, so it writes the same folder
+    again and adds nothing.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        mark = latest_key(batch.sparkSession, base, key, batch_id)
+        build(batch, mark).write.mode("overwrite").parquet(f"{base}/batch={batch_id:012d}")
+    return apply
+
+
 # --------------------------------------------------------------------------
 # Jobs
 # --------------------------------------------------------------------------
@@ -184,6 +208,15 @@ def stream_activity_upsert_job(spark, tables_dir, work=None):
     return keyed_state(spark, f"{work}/changes", "id", ["last_updated_at"], changes.schema)
 
 
+def stream_follower_gains_job(spark, tables_dir, work=None):
+    """Daily follower gains from landed files, appended as the files arrive."""
+    ensure_utc(spark)
+    work = work or new_work_path(spark, "stream_follower_gains")
+    files = table_stream(spark, tables_dir, "landing_files", max_files_per_trigger=1)
+    run_to_end(files.writeStream.foreachBatch(append_later(follower_gains, f"{work}/table", "day")), f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table").drop("batch")
+
+
 STREAM_REAL_INSTALLS_SQL = """
 SELECT install_date, platform, CAST(count(DISTINCT device_id) AS BIGINT) AS installs FROM installs
 WHERE device_id NOT IN (SELECT device_id FROM customers WHERE test_tag IS NOT NULL AND device_id IS NOT NULL)

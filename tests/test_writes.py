@@ -117,15 +117,11 @@ def test_load_audit_counts_repeats(spark):
     assert F is not None
 
 
-def test_append_after_watermark_restart(spark, scratch):
-    from finlens.sinks import append_after_watermark
-    target = os.path.join(scratch, "wm")
-    first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "ts int, v string")
-    assert append_after_watermark(first, target, "ts").count() == 2
-    more = spark.createDataFrame([(2, "late"), (3, "c")], "ts int, v string")
-    out = append_after_watermark(more, target, "ts")
-    assert sorted((r.ts, r.v) for r in out.collect()) == [(1, "a"), (2, "b"), (3, "c")]
-    assert append_after_watermark(more, target, "ts").count() == 3
+def test_counted_write_counts_on_the_way(spark, scratch):
+    from finlens.sinks import counted_write
+    df = spark.range(1000).union(spark.range(10)).repartition(7)
+    assert counted_write(df, f"{scratch}/t") == spark.read.parquet(f"{scratch}/t").count() == 1010
+    assert counted_write(df.limit(0), f"{scratch}/t") == 0
 
 
 def test_cleaning_helpers(spark):
