@@ -151,15 +151,19 @@ def acquisition_funnel_by_source(installs: DataFrame, customers: DataFrame) -> D
 
 
 def version_adoption_timeline(app_events: DataFrame) -> DataFrame:
-    """Per UTC day and version: distinct devices, rows, and the day's device share."""
-    ev = (app_events.filter(F.col("device_id").isNotNull() & F.col("app_version").isNotNull())
-          .select(utc_date("event_time").alias("day"), "app_version", "device_id"))
-    per = ev.groupBy("day", "app_version").agg(F.count_distinct("device_id").alias("devices"),
-                                               F.count(F.lit(1)).alias("events"))
-    daily = ev.groupBy("day").agg(F.count_distinct("device_id").alias("_day_devices"))
-    return per.join(daily, "day").select(
-        "day", "app_version", F.col("devices").cast("bigint"), F.col("events").cast("bigint"),
-        (F.col("devices") / F.col("_day_devices")).cast("double").alias("share"))
+    """Per UTC day and version: distinct devices, rows, and the day's device share.
+
+    Events are read and reduced once, to a row per day, device and version.  A
+    device counts for its day with the first of its versions.
+    """
+    runs = (app_events.filter(F.col("device_id").isNotNull() & F.col("app_version").isNotNull())
+            .groupBy(utc_date("event_time").alias("day"), "device_id", "app_version").agg(F.count(F.lit(1)).alias("events")))
+    devices = runs.groupBy("day", "device_id").agg(F.collect_list(F.struct("app_version", "events")).alias("versions"))
+    per = (devices.select("day", F.posexplode("versions").alias("at", "v")).groupBy("day", "v.app_version")
+           .agg(F.count(F.lit(1)).alias("devices"), F.sum("v.events").alias("events"), F.count_if(F.col("at") == 0).alias("_first")))
+    total = F.sum("_first").over(W.partitionBy("day"))
+    return per.select("day", "app_version", F.col("devices").cast("bigint"), F.col("events").cast("bigint"),
+                      (F.col("devices") / total).cast("double").alias("share"))
 
 
 def version_upgrade_paths(app_events: DataFrame) -> DataFrame:

@@ -106,8 +106,23 @@ def feature_engagement_job(spark, tables_dir, min_v=DEFAULT_MIN_VERSION, names=D
     return engagement(t.customers, t.uninstalls, t.app_events, min_v, names)
 
 
+def register_uploads(tables: Tables) -> None:
+    """Define the SQL table function ``locker_uploads(since, until)`` over the table of uploads.
+
+    Both times are optional, the second is exclusive.  They reach the scan as
+    filters, and only the columns that a query names are read.
+    """
+    path = tables.path("uploads").replace("`", "``")
+    tables.spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION locker_uploads(since TIMESTAMP DEFAULT NULL, until TIMESTAMP DEFAULT NULL)
+        RETURNS TABLE (upload_id BIGINT, customer_id STRING, role STRING, is_shared BOOLEAN, uploaded_at TIMESTAMP)
+        RETURN SELECT upload_id, customer_id, role, is_shared, uploaded_at FROM {tables.fmt}.`{path}`
+               WHERE (since IS NULL OR uploaded_at >= since) AND (until IS NULL OR uploaded_at < until)""")
+
+
 def uploads_by_role_job(spark, tables_dir):
-    return uploads_by_role(_t(spark, tables_dir).uploads)
+    register_uploads(_t(spark, tables_dir))
+    return uploads_by_role(spark.sql("SELECT role, is_shared FROM locker_uploads()"))
 
 
 def doc_locker_report_job(spark, tables_dir, versions=DEFAULT_VERSIONS, min_v=DEFAULT_MIN_VERSION,

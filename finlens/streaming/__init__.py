@@ -46,7 +46,7 @@ def run_to_end(query_builder, checkpoint: str) -> None:
 # Current-state tables merged per micro-batch
 # --------------------------------------------------------------------------
 
-def latest_rows(rows: DataFrame, key: str, order: list[str], columns: list[str] | None = None) -> DataFrame:
+def latest_rows(rows: DataFrame, key: str | list[str], order: list[str], columns: list[str] | None = None) -> DataFrame:
     """Greatest row per key by ``order``; works on batch and streaming DataFrames alike.
 
     The winner is the maximum of a struct (ordering fields, then all columns), so
@@ -65,7 +65,7 @@ def write_changes(base: str):
     return apply
 
 
-def keyed_state(spark: SparkSession, base: str, key: str, order: list[str], schema) -> DataFrame:
+def keyed_state(spark: SparkSession, base: str, key: str | list[str], order: list[str], schema) -> DataFrame:
     """The current table: latest row per key over the merged table and the change folders committed since."""
     merged = committed_versions(spark, base)[-1:]
     folders = [f"{base}/v={n:012d}" for n in merged]
@@ -76,7 +76,7 @@ def keyed_state(spark: SparkSession, base: str, key: str, order: list[str], sche
     return latest_rows(changes, key, order, [f.name for f in schema.fields])
 
 
-def merge_changes(spark: SparkSession, base: str, key: str, order: list[str], schema, folders: int = 50) -> bool:
+def merge_changes(spark: SparkSession, base: str, key: str | list[str], order: list[str], schema, folders: int = 50) -> bool:
     """Store the current table as a new base once ``folders`` change folders have gathered; tell whether it did.
 
     Version n holds every batch before n.  Readers use it from the moment its
@@ -90,13 +90,6 @@ def merge_changes(spark: SparkSession, base: str, key: str, order: list[str], sc
     return True
 
 
-def current_state(spark: SparkSession, base: str) -> DataFrame:
-    versions = committed_versions(spark, base)
-    if not versions:
-        raise RuntimeError(f"no committed state under {base}")
-    return spark.read.parquet(f"{base}/v={versions[-1]:012d}")
-
-
 # --------------------------------------------------------------------------
 # Tables that only take keys later than their latest
 # --------------------------------------------------------------------------
@@ -157,12 +150,15 @@ def late_event_counts_stream(app_events: DataFrame, allowance_hours: int = 48) -
             .agg(F.count(F.lit(1)).cast("bigint").alias("events")))
 
 
-def _complete_to_table(agg: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Run a complete-mode aggregate; each batch overwrites a new version of its result."""
-    writer = agg.writeStream.outputMode("complete").foreachBatch(
-        lambda df, batch_id: write_new_version(df, target, version=batch_id + 1))
-    run_to_end(writer, checkpoint)
-    return current_state(agg.sparkSession, target)
+def _growing_counts(counts: DataFrame, keys: list[str], count: str, work: str) -> DataFrame:
+    """Run a streaming count; each batch stores only the keys whose count it changed.
+
+    Counts only grow, so the greatest of a key is the current one.
+    """
+    changes = f"{work}/changes"
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_changes(changes)), f"{work}/checkpoint")
+    merge_changes(counts.sparkSession, changes, keys, [count], counts.schema)
+    return keyed_state(counts.sparkSession, changes, keys, [count], counts.schema)
 
 
 def stream_real_installs_job(spark, tables_dir, work=None):
@@ -170,14 +166,14 @@ def stream_real_installs_job(spark, tables_dir, work=None):
     work = work or new_work_path(spark, "stream_real_installs")
     customers = spark.read.parquet(f"{tables_dir}/customers.parquet")
     agg = real_installs_stream(table_stream(spark, tables_dir, "installs"), customers)
-    return _complete_to_table(agg, f"{work}/table", f"{work}/checkpoint")
+    return _growing_counts(agg, ["install_date", "platform"], "installs", work)
 
 
 def stream_late_event_counts_job(spark, tables_dir, work=None):
     ensure_utc(spark)
     work = work or new_work_path(spark, "stream_late_event_counts")
     agg = late_event_counts_stream(table_stream(spark, tables_dir, "app_events"))
-    return _complete_to_table(agg, f"{work}/table", f"{work}/checkpoint")
+    return _growing_counts(agg, ["window_start", "event_name"], "events", work)
 
 
 def stream_device_current_version_job(spark, tables_dir, work=None):

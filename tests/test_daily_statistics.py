@@ -1,11 +1,12 @@
-"""Running maxima, code labels and assessments matched by phone, on small made-up rows."""
+"""Running maxima, code labels, assessments matched by phone and the uploads function, on small made-up rows."""
 
 import datetime as dt
 import json
 import random
 
 from finlens.operators.aggregates import greatest_before
-from finlens.plans import leads, marketing
+from finlens.plans import features, leads, marketing
+from finlens.sources.tables import Tables
 
 
 def test_greatest_before_equals_a_loop(spark):
@@ -42,3 +43,11 @@ def test_assessments_match_live_customers_by_phone(spark):
     days = {r.day.day: (r.assessments, r.matched, r.matched_mobiles) for r in leads.assessment_matches(assessments, customers).collect()}
     assert days == {1: (4, 3, 2), 2: (2, 0, 0)}
     assert [r.day.day for r in leads.assessment_matches(assessments, customers, "2024-06-02").collect()] == [2]
+
+
+def test_uploads_table_function(spark, data_dir):
+    tables = Tables(spark, f"{data_dir}/sf0.01")
+    features.register_uploads(tables)
+    assert spark.sql("SELECT * FROM locker_uploads()").count() == tables.uploads.count()
+    june = tables.uploads.filter("uploaded_at >= '2024-06-01' AND uploaded_at < '2024-06-16'").count()
+    assert june and spark.sql("SELECT role FROM locker_uploads(TIMESTAMP '2024-06-01', until => TIMESTAMP '2024-06-16')").count() == june
