@@ -143,11 +143,19 @@ def candidate_groups(keys: DataFrame) -> DataFrame:
     """key, set_id and size where two sets or more share a key that each of them has to look at.
 
     Rare keys come first in a set's order, so it ignores its most frequent ones.
+    Similar sets share many keys.  Keys with the same sets bring the same pairs
+    together, so only one of them is kept.
     """
     shared = (keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("n > 1").checkpoint())
     order = Window.partitionBy("set_id", "part").orderBy(F.desc("n"), "key")
-    return (shared.dropDuplicates(["key", "set_id"]).withColumn("at", F.row_number().over(order))
-            .filter(F.col("at") > F.col("part").bitwiseAND((1 << 16) - 1)).select("key", "set_id", F.shiftright("part", 24).alias("size")))
+    groups = stored(shared.dropDuplicates(["key", "set_id"]).withColumn("at", F.row_number().over(order))
+                    .filter(F.col("at") > F.col("part").bitwiseAND((1 << 16) - 1))
+                    .select("key", "set_id", F.shiftright("part", 24).alias("size")), "keyed_sets")
+    same = ["members", "x", "y"]  # their number and two hashes of 64 bits
+    kept = (groups.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("x"),
+                                      F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y"))
+            .filter("members > 1").groupBy(*same).agg(F.min("key").alias("key")))
+    return groups.join(kept.select("key"), "key", "left_semi")
 
 
 def marks(shingles: np.ndarray) -> np.ndarray:
@@ -173,12 +181,12 @@ def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
+    """The pairs (a, la, b, lb) whose sets a and b are similar."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b"), "b", "left_semi")
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b"))
+            .filter(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "la", "b", "lb"))
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -189,50 +197,64 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def unsettled(members: DataFrame) -> DataFrame:
-    """The members of groups with several labels, numbered within their group."""
-    group = Window.partitionBy("key")
-    return (members.withColumn("low", F.min("label").over(group)).withColumn("high", F.max("label").over(group)).filter("low <> high")
-            .withColumn("at", F.row_number().over(group.orderBy("label", "set_id"))).drop("low", "high"))
+    """The members of groups that hold several labels."""
+    mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
+    return members.join(mixed.select("key"), "key", "left_semi")
+
+
+def relabelled(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """``rows`` with each label replaced where ``moves`` (node, component) has it."""
+    return (rows.join(moves.withColumnRenamed("node", "label"), "label", "left")
+            .withColumn("label", F.coalesce("component", "label")).drop("component").select(rows.columns))
+
+
+def different_pairs(members: DataFrame, pivots: DataFrame, sets: DataFrame) -> DataFrame:
+    """a, b and their labels la and lb: each pivot with the members of its groups that no links tie to it.
+
+    Sizes and marks rule out most pairs of sets that differ too much before
+    their shingles are read.
+    """
+    chosen = pivots.select("key", F.col("set_id").alias("b"), F.col("label").alias("lb"), F.col("size").alias("other"))
+    close = 100 * F.least("size", "other") >= PERCENT * F.greatest("size", "other")
+    one, two = F.struct("set_id", "label"), F.struct(F.col("b").alias("set_id"), F.col("lb").alias("label"))
+    found = (members.join(chosen, "key").filter((F.col("label") != F.col("lb")) & close)
+             .select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y"), (F.col("size") + F.col("other")).alias("sizes")).distinct()
+             .select(F.col("x.set_id").alias("a"), F.col("x.label").alias("la"), F.col("y.set_id").alias("b"), F.col("y.label").alias("lb"), "sizes"))
+    for side in "ab":
+        found = found.join(sets.select(F.col("set_id").alias(side), *(F.col(m).alias(f"{side}_{m}") for m in MARKS)), side)
+    bits = sum(F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in MARKS)
+    return found.filter((100 + PERCENT) * bits <= (100 - PERCENT) * F.col("sizes")).select("a", "la", "b", "lb")
 
 
 def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """node and component of every set that is similar to another.
+    """set_id and label of every compared set; sets that links tie together share a label.
 
     Comparing all members of a group would take the square of its size.  Each
     round compares a few members, 16 times as many as in the round before,
     with those that no chain of links ties to them yet, and then drops them
-    from the group.  Copies of one text collapse in the first round; the
-    rounds end when no group has members in different components.  Sizes and
-    marks rule out most pairs of sets that differ too much before their
-    shingles are read.
+    from the group.  The rounds end when no group has members with different
+    labels.  Each round's links only join the labels found before it.
     """
-    ranked = stored(unsettled(groups.join(sets.select("set_id", *MARKS), "set_id").withColumn("label", F.col("set_id"))), "groups")
-    links = tested = None
-    pivots = 1
-    while not ranked.isEmpty():
-        chosen = ranked.filter(F.col("at") <= pivots).select(
-            "key", F.col("set_id").alias("p"), F.col("label").alias("own"), F.col("size").alias("other"), *(F.col(m).alias(f"p_{m}") for m in MARKS))
-        bits = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"p_{m}"))) for m in MARKS)
-        near = ((100 * F.least("size", "other") >= PERCENT * F.greatest("size", "other"))
-                & ((100 + PERCENT) * bits <= (100 - PERCENT) * (F.col("size") + F.col("other"))))
-        pairs = (ranked.join(chosen, "key").filter((F.col("label") != F.col("own")) & near)
-                 .select(F.least("p", "set_id").alias("a"), F.greatest("p", "set_id").alias("b")).distinct())
+    labels = stored(sets.select("set_id", F.col("set_id").alias("label")), "labels")
+    pivots, tested = 1, None
+    members = stored(unsettled(groups.withColumn("label", F.col("set_id"))), "groups")
+    while not members.isEmpty():
+        order = Window.partitionBy("key").orderBy("label", "set_id")
+        chosen = stored(members.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= pivots).drop("at"), "pivots")
+        pairs = different_pairs(members, chosen, sets)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")  # stored, few pairs go to the sets instead of the sets to them
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        rest = ranked.filter(F.col("at") > pivots).drop("at")
-        found = stored(similar_pairs(pairs, sets), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            labels = stored(connected_components(links), "labels").withColumnRenamed("node", "set_id")
-            rest = (rest.drop("label").join(labels, "set_id", "left")
-                    .withColumn("label", F.coalesce("component", "set_id")).drop("component"))
-        ranked = stored(unsettled(rest), "groups")
+        tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
+        links = stored(similar_pairs(pairs, sets), "links")
+        last = chosen.groupBy("key").agg(F.max(F.struct("label", "set_id")).alias("last"))
+        rest = members.join(last, "key").filter(F.struct("label", "set_id") > F.col("last")).drop("last")
+        if not links.isEmpty():
+            moves = stored(connected_components(links.select(F.col("la").alias("a"), F.col("lb").alias("b"))), "moves")
+            labels, rest = stored(relabelled(labels, moves), "labels"), relabelled(rest, moves)
+        members = stored(unsettled(rest), "groups")
         pivots *= 16
-    if links is None:
-        return groups.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
-    return labels.select(F.col("set_id").alias("node"), "component")
+    return labels
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -245,7 +267,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = document_sets(docs).checkpoint()
-    groups = candidate_groups(indexed_keys(docs)).checkpoint()
+    groups = stored(candidate_groups(indexed_keys(docs)), "groups")
     wanted = (known.join(groups.select("set_id").distinct(), "set_id", "left_semi")
               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     # Stored, the list has a known size: texts are moved between tasks only if it is too long to send around.
@@ -254,7 +276,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(sets_of(docs, spark.read.parquet(listed)), "shingle_sets")
     if not sets.groupBy("set_id").count().filter("count > 1").isEmpty():  # rows that repeat a doc_id
         sets = stored(sets.dropDuplicates(["set_id"]), "shingle_sets")
-    classes = similarity_classes(groups, sets).withColumnRenamed("node", "set_id")
+    classes = similarity_classes(groups, sets).withColumnRenamed("label", "component")
     tied = (known.join(classes, "set_id", "left")
             .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))))
     lowest = tied.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("lowest"))
