@@ -208,22 +208,21 @@ def relabelled(rows: DataFrame, moves: DataFrame) -> DataFrame:
             .withColumn("label", F.coalesce("component", "label")).drop("component").select(rows.columns))
 
 
-def different_pairs(members: DataFrame, pivots: DataFrame, sets: DataFrame) -> DataFrame:
+def different_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
     """a, b and their labels la and lb: each pivot with the members of its groups that no links tie to it.
 
     Sizes and marks rule out most pairs of sets that differ too much before
     their shingles are read.
     """
-    chosen = pivots.select("key", F.col("set_id").alias("b"), F.col("label").alias("lb"), F.col("size").alias("other"))
-    close = 100 * F.least("size", "other") >= PERCENT * F.greatest("size", "other")
+    chosen = pivots.select("key", F.col("set_id").alias("b"), F.col("label").alias("lb"), F.col("size").alias("other"),
+                           *(F.col(m).alias(f"p_{m}") for m in MARKS))
+    bits = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"p_{m}"))) for m in MARKS)
+    near = ((100 * F.least("size", "other") >= PERCENT * F.greatest("size", "other"))
+            & ((100 + PERCENT) * bits <= (100 - PERCENT) * (F.col("size") + F.col("other"))))
     one, two = F.struct("set_id", "label"), F.struct(F.col("b").alias("set_id"), F.col("lb").alias("label"))
-    found = (members.join(chosen, "key").filter((F.col("label") != F.col("lb")) & close)
-             .select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y"), (F.col("size") + F.col("other")).alias("sizes")).distinct()
-             .select(F.col("x.set_id").alias("a"), F.col("x.label").alias("la"), F.col("y.set_id").alias("b"), F.col("y.label").alias("lb"), "sizes"))
-    for side in "ab":
-        found = found.join(sets.select(F.col("set_id").alias(side), *(F.col(m).alias(f"{side}_{m}") for m in MARKS)), side)
-    bits = sum(F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in MARKS)
-    return found.filter((100 + PERCENT) * bits <= (100 - PERCENT) * F.col("sizes")).select("a", "la", "b", "lb")
+    return (members.join(chosen, "key").filter((F.col("label") != F.col("lb")) & near)
+            .select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y")).distinct()
+            .select(F.col("x.set_id").alias("a"), F.col("x.label").alias("la"), F.col("y.set_id").alias("b"), F.col("y.label").alias("lb")))
 
 
 def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -237,11 +236,11 @@ def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """
     labels = stored(sets.select("set_id", F.col("set_id").alias("label")), "labels")
     pivots, tested = 1, None
-    members = stored(unsettled(groups.withColumn("label", F.col("set_id"))), "groups")
+    members = stored(unsettled(groups.join(sets.select("set_id", *MARKS), "set_id").withColumn("label", F.col("set_id"))), "groups")
     while not members.isEmpty():
         order = Window.partitionBy("key").orderBy("label", "set_id")
         chosen = stored(members.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= pivots).drop("at"), "pivots")
-        pairs = different_pairs(members, chosen, sets)
+        pairs = different_pairs(members, chosen)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")  # stored, few pairs go to the sets instead of the sets to them
