@@ -7,8 +7,7 @@ partition becomes visible only when its write job commits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def overwrite(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
@@ -27,10 +26,14 @@ def replace_partitions(df: DataFrame, target: str, partition_cols: str | list[st
 
 
 def counted_write(df: DataFrame, target: str, fmt: str = "parquet") -> int:
-    """Overwrite ``target`` and return the number of rows written, counted on their way to the files."""
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(target)
-    return seen.get["rows"]
+    """Overwrite ``target`` and return the number of rows the written table holds.
+
+    The count reads the new files' footers, not the source again.  An
+    ``Observation`` would count on the way, but it leaves a manager in the session
+    that can't be serialized, and logistic regression models fitted later in the
+    same session then fail to score.
+    """
+    return overwrite(df, target, fmt).count()
 
 
 # --------------------------------------------------------------------------

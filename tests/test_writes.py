@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from pathlib import Path
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from finlens.plans import replication
@@ -117,11 +119,13 @@ def test_load_audit_counts_repeats(spark):
     assert F is not None
 
 
-def test_counted_write_counts_on_the_way(spark, scratch):
+def test_counted_write_leaves_the_session_fit_for_models(spark, scratch):
     from finlens.sinks import counted_write
     df = spark.range(1000).union(spark.range(10)).repartition(7)
     assert counted_write(df, f"{scratch}/t") == spark.read.parquet(f"{scratch}/t").count() == 1010
     assert counted_write(df.limit(0), f"{scratch}/t") == 0
+    rows = VectorAssembler(inputCols=["a"], outputCol="features").transform(spark.createDataFrame([(float(i), i % 2.0) for i in range(8)], "a double, label double"))
+    assert LogisticRegression(maxIter=1).fit(rows).transform(rows).select("prediction").count() == 8
 
 
 def test_cleaning_helpers(spark):
