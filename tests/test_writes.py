@@ -125,7 +125,7 @@ def test_counted_write_leaves_the_session_fit_for_models(spark, scratch):
     assert counted_write(df, f"{scratch}/t") == spark.read.parquet(f"{scratch}/t").count() == 1010
     assert counted_write(df.limit(0), f"{scratch}/t") == 0
     rows = VectorAssembler(inputCols=["a"], outputCol="features").transform(spark.createDataFrame([(float(i), i % 2.0) for i in range(8)], "a double, label double"))
-    assert LogisticRegression(maxIter=1).fit(rows).transform(rows).select("prediction").count() == 8
+    assert len(LogisticRegression(maxIter=1).fit(rows).transform(rows).select("prediction").collect()) == 8
 
 
 def test_cleaning_helpers(spark):
