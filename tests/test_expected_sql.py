@@ -6,8 +6,9 @@ The odd tables hold NULL keys, repeated rows and repeated keys.
 import pytest
 
 from finlens import streaming
-from finlens.plans import (adoption, analytics, campaigns, device_days, engagement, features, leads, marketing, meetings,
-                           models, payments, register, replication, targets)
+from finlens.plans import (adoption, alerts, analytics, campaigns, device_days, engagement, erasure, features, funnels, leads,
+                           marketing, meetings, models, payments, register, replication, revenue, targets, timeline)
+from finlens.streaming import silent_installs
 
 from .oracle import assert_same, duck
 
@@ -43,6 +44,12 @@ CASES = {
     "uploads_by_role": (features.uploads_by_role_job, features.UPLOADS_BY_ROLE_SQL),
     "doc_locker_report": (features.doc_locker_report_job, features.DOC_LOCKER_REPORT_SQL),
     "customer_engagement": (engagement.customer_engagement_job, engagement.CUSTOMER_ENGAGEMENT_SQL),
+    "customer_timeline": (timeline.customer_timeline_job, timeline.CUSTOMER_TIMELINE_SQL),
+    "deleted_customer_erasure": (erasure.deleted_customer_erasure_job, erasure.DELETED_CUSTOMER_ERASURE_SQL),
+    "daily_metric_alerts": (alerts.daily_metric_alerts_job, alerts.DAILY_METRIC_ALERTS_SQL),
+    "payment_funnel_by_version": (funnels.payment_funnel_by_version_job, funnels.PAYMENT_FUNNEL_BY_VERSION_SQL),
+    "revenue_by_signup_cohort": (revenue.revenue_by_signup_cohort_job, revenue.REVENUE_BY_SIGNUP_COHORT_SQL),
+    "stream_silent_installs": (silent_installs.stream_silent_installs_job, silent_installs.STREAM_SILENT_INSTALLS_SQL),
     "plans_sent": (targets.plans_sent_job, targets.PLANS_SENT_SQL),
     "target_pacing": (targets.target_pacing_job, targets.TARGET_PACING_SQL),
     "payments_by_cycle": (payments.payments_by_cycle_job, payments.PAYMENTS_BY_CYCLE_SQL),
