@@ -10,6 +10,9 @@ A fourth kind, ``literal``, comes from reading the text as source code or
 configuration: every assignment becomes a pair of a name and a literal, names
 assigned from other names take their literals, and a literal is reported if a
 sensitive name holds it and it looks like a credential.
+
+Every row gives a row: repeated rows and NULL ids are answered like any other,
+a NULL text counts as empty, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,24 +43,33 @@ SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3,
 #: A private key between its two marks, which may span lines.
 PEM = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]*+-----"
 PEM_START = re.compile(r"\s*-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
-#: An assignment: a name, one of the signs = : := =>, and a private key, a quoted literal or a bare word.
+#: The start of an assignment: a name, perhaps the end of its quotes, and one of the signs = == : := =>.
 #: No part has a greatest length.  A match begins only where a run of name characters does and never gives
 #: characters back, so the search takes time in proportion to the text.
-PAIR = re.compile(r"""(?<![\w.-])([\w.-]++)["']?[ \t]*+(?::=|=>|=|:)[ \t]*+"""
-                  rf"""(?:[|>]?[+-]?\s*+["'`]*+\\?\s*+({PEM})|"([^"\n]++)"|'([^'\n]++)'|([\w./+=-]++))""")
+HEAD = re.compile(r"""(?<![\w.-])([\w.-]++)["']?[ \t]*+(?::=|=>|={1,3}+|:)[ \t]*+""")
+#: What may stand after it: a private key, a quoted string with its escapes, or (last) a bare word.
+VALUE = re.compile(rf"""[|>]?[+-]?\s*+["'`]*+\\?\s*+({PEM})|\"""((?:[^"\\]|\\.|"(?!""))*+)\"""|"((?:[^"\\\n]|\\.)++)\""""
+                   r"""|'((?:[^'\\\n]|\\.)++)'|`((?:[^`\\]|\\.)++)`|([\w./+=-]++)""", re.DOTALL)
+WORD = VALUE.groups
+#: A plus sign between two strings.
+JOIN = re.compile(r"""\s*+\+\s*+(?=["'`])""")
+#: After a bare word: it is itself assigned to, as in ``a = b = "..."`` and ``name: type = "..."``.
+ASSIGNED = re.compile(r"[ \t]++(?::=|=(?![=>]))")
+#: Parts of names whose values may be phrases with spaces.
+PHRASES = re.compile(r"pass|pwd|secret", re.IGNORECASE)
 
 
 def name_score(name: str) -> int:
     """How strongly a name says that it holds a credential, 0 to 3."""
     low = re.sub(r"[^a-z0-9]|^[0-9]+", "_", re.sub(r"([a-z])([A-Z])", r"\1_\2", name).lower())
-    return max((weight for part, weight in SENSITIVE.items() if re.search(rf"(?:^|_){part}s?(?:_|\Z)", low)), default=0)
+    return max((weight for part, weight in SENSITIVE.items() if re.search(rf"(?:^|_){part}s?[0-9]*(?:_|\Z)", low)), default=0)
 
 
 def literal_score(value: str) -> float:
-    """How much a literal looks like a credential, 0 to 3: a private key, or mixed classes and varied characters without spaces."""
+    """How much a literal looks like a credential, 0 to 3: a private key, or mixed classes and varied characters."""
     if PEM_START.match(value):
         return 3.0
-    if len(value) < 8 or re.search(r"\s", value) or value.startswith(("${", "{{", "<", "%")):
+    if len(value) < 8 or value.startswith(("${", "{{", "<", "%")):
         return 0.0
     counts = Counter(value)
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
@@ -64,28 +77,80 @@ def literal_score(value: str) -> float:
     return min(3.0, (bits >= 2.5) + (bits >= 3.2) + (classes >= 2) * bool(re.search(r"\d", value)))
 
 
+class Held(NamedTuple):
+    """What a name is given: the text, where its pieces lie, and whether it is a bare word that may be another name."""
+
+    text: str
+    pieces: tuple[tuple[int, int], ...]
+    word: bool
+
+
+def read_value(text: str, at: int) -> tuple[Held, int] | None:
+    """The value that begins at ``at`` and where it ends; strings joined by ``+`` are one value in several pieces."""
+    match = VALUE.match(text, at)
+    if not match:
+        return None
+    if match.lastindex == WORD:
+        return Held(match[WORD], (match.span(WORD),), True), match.end()
+    found = [match]
+    while (join := JOIN.match(text, found[-1].end())) and (more := VALUE.match(text, join.end())):
+        found.append(more)
+    return Held("".join(m[m.lastindex] for m in found), tuple(m.span(m.lastindex) for m in found), False), found[-1].end()
+
+
+def assignments(text: str) -> list[tuple[str, Held]]:
+    """Every name with what it holds, in the order of the text.
+
+    A bare word that is a name stands for what that name held last, or, if it
+    gets its value only later, for what it holds next.  Any other bare word stands
+    for itself, as in configuration files.
+    """
+    heads, held, nested = [], [], []
+    head = HEAD.search(text)
+    while head:
+        end = head.end()
+        if value := read_value(text, end):
+            again = value[0].word and ASSIGNED.match(text, value[1])
+            heads.append(head)
+            held.append(value[0])
+            nested.append(bool(again))
+            end = end if again else value[1]  # the word is the next name
+        head = HEAD.search(text, end)
+    names = [head[1].lstrip("-.0123456789") for head in heads]
+    later: dict[str, Held] = {}
+    ahead: list[Held | None] = [None] * len(held)
+    for i in range(len(held) - 1, -1, -1):
+        if nested[i] and i + 1 < len(held) and heads[i + 1].start() < held[i].pieces[0][1]:
+            held[i], ahead[i] = held[i + 1], ahead[i + 1]
+        elif held[i].word:
+            ahead[i] = later.get(held[i].text)
+        later[names[i]] = ahead[i] or held[i]
+    now: dict[str, Held] = {}
+    found = []
+    for name, value, next_one in zip(names, held, ahead):
+        now[name] = (now.get(value.text) if value.word else None) or next_one or value
+        found.append((name, now[name]))
+    return found
+
+
 def literal_spans(text: str) -> Iterator[tuple[int, int]]:
     """Ranges of literals that a sensitive name holds, directly or through other names.
 
-    A bare word stands for the literal of the name that it equals, or else for
-    itself, as in configuration files.  The less a name says, the more its
-    literal has to look like a credential.
+    The less a name says, the more its literal has to look like a credential.
+    Only passwords and secrets may hold spaces.
     """
     if "=" not in text and ":" not in text:
         return
-    held: dict[str, tuple[str, int, int]] = {}
-    for match in PAIR.finditer(text):
-        name, group = match[1].lstrip("-.0123456789"), next(g for g in (2, 3, 4, 5) if match[g] is not None)
-        value, start, end = match[group], match.start(group), match.end(group)
-        if group == 5 and value in held:
-            value, start, end = held[value]  # a constant passed on under another name
-        held[name] = value, start, end
-        if (weight := name_score(name)) and literal_score(value) >= min(3, 5 - weight):
-            yield start, end
+    for name, value in assignments(text):
+        weight = name_score(name)
+        if not weight or literal_score(value.text) < min(3, 5 - weight):
+            continue
+        if PEM_START.match(value.text) or not re.search(r"\s", value.text) or (weight == 3 and PHRASES.search(name)):
+            yield from value.pieces
 
 
 def find_spans(text: str) -> list[tuple[int, str, int]]:
-    """All spans of a text as (start, kind, end), by start and then by kind."""
+    """All spans of a text as (start, kind, end), by start and then by kind; a literal inside a fixed span is left out."""
     low = text.lower()
     found = []
     if any(word in low for word in ASSIGN_WORDS):
@@ -93,9 +158,15 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    inside = [(a, b) for a, kind, b in found]
-    found += [(a, 3, b) for a, b in sorted(set(literal_spans(text))) if not any(s <= a and b <= e for s, e in inside)]
-    return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
+    spans, covered = [], 0
+    # Fixed spans come first among those with one start, so whatever encloses a literal has been seen.
+    for start, kind, end in sorted(found + [(a, 3, b) for a, b in set(literal_spans(text))]):
+        if kind < 3:
+            covered = max(covered, end)
+        elif end <= covered:
+            continue
+        spans.append((start, KINDS[kind], end))
+    return spans
 
 
 def join_spans(spans: list[tuple[int, str, int]]) -> str:
