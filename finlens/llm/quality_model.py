@@ -113,9 +113,15 @@ def quality_scores(x: np.ndarray, model: dict) -> np.ndarray:
 
 
 def fit_quality(features: DataFrame, labels: DataFrame, sample: int = 20_000) -> dict:
-    """Learn from the labelled documents, ``sample`` of them at most, chosen by a hash of doc_id."""
-    rows = (features.join(labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality").distinct(), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect())
+    """Learn from about ``sample`` labelled documents, or from all if there are no more.
+
+    A hash of doc_id chooses the labels before they meet the features, so only
+    the sample's features travel.  Labels without an id or a quality are left out.
+    """
+    known = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "quality").distinct()
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < sample)
+    rows = features.join(chosen, "doc_id").select("doc_id", "features", "quality").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"]))
     x = np.array([r["features"] for r in rows], dtype=np.float64).reshape(len(rows), len(FEATURES))
     return fit_preferences(x, np.array([r["quality"] for r in rows], dtype=np.int64))
 
