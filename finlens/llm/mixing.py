@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 
 from finlens.sources.tables import Tables
 
-#: Whole weights sum to about this many blocks, the length of a period.
+#: Whole weights sum to about this many blocks, the length of a period, or to more if a small weight needs it.
 PERIOD = 1000
+#: The longest period; shares below one block in it are raised to one block.
+LONGEST = 20_000
 #: Characters in a block.
 BLOCK_CHARS = 1_000_000
+ADDED = ("mix_block", "mix_place", "mix_release", "mix_deadline")
 
 
 def source_weights(docs: DataFrame, targets: dict[str, float] | None = None, period: int = PERIOD) -> DataFrame:
     """One row for each source: source, chars, and its whole weight ``parts``.
 
     Without ``targets`` a source's weight follows the square root of its
-    volume, which lifts small sources.  A source that ``targets`` doesn't name
-    gets the smallest weight, one part.
+    volume, which lifts small sources.  The period grows until the smallest
+    weight has a whole part, up to ``LONGEST``.  A source that ``targets`` doesn't
+    name gets one part.
     """
     sizes = docs.groupBy("source").agg(F.sum(F.char_length(F.coalesce("text", F.lit("")))).alias("chars"))
     if targets:
@@ -35,9 +39,11 @@ def source_weights(docs: DataFrame, targets: dict[str, float] | None = None, per
     else:
         weight = F.sqrt(F.col("chars").cast("double"))
     weighed = sizes.withColumn("weight", weight)
-    total = weighed.agg(F.sum("weight")).scalar()
-    share = F.coalesce(F.try_divide(F.col("weight"), total), F.lit(0.0))
-    return weighed.select("source", "chars", F.greatest(F.round(period * share), F.lit(1)).cast("int").alias("parts"))
+    over = weighed.agg(F.struct(F.sum("weight").alias("total"), F.min(F.when(F.col("weight") > 0, F.col("weight"))).alias("least"))).scalar()
+    share = F.coalesce(F.try_divide(F.col("weight"), over["total"]), F.lit(0.0))
+    needed = F.coalesce(F.ceil(over["total"] / over["least"]), F.lit(0))
+    length = F.greatest(F.lit(period), F.least(needed, F.lit(LONGEST)))
+    return weighed.select("source", "chars", F.greatest(F.round(length * share), F.lit(1)).cast("int").alias("parts"))
 
 
 def _placed(parts: Column) -> Column:
@@ -79,12 +85,14 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None,
     share it) and ``mix_release`` and ``mix_deadline``, the window in which the
     place lies.  No row is dropped or repeated.  A NULL source is a source of
     its own; a NULL text has length zero.  A hash deals the rows of a source
-    into its blocks, so no source is gathered in one task.
+    into its blocks, so no source is gathered in one task; repeated rows share a
+    block, and so do all rows of a source with a NULL id.  Input columns with the
+    names of the added ones are replaced.
     """
     weights = source_weights(docs, targets, period)
     plan = period_schedule(weights).join(weights.select(F.col("source").alias("_s"), "chars"), F.col("source").eqNullSafe(F.col("_s")))
     plan = plan.select(F.struct("source", "parts", "period", "places", F.greatest(F.ceil(F.col("chars") / block_chars), F.lit(1)).alias("blocks")).alias("_p"))
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_d"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ADDED)).alias("_d"))
     # One row for each source, and all of them fit into one row above: small enough for every task.
     rows = rows.join(F.broadcast(plan), F.col("_d.source").eqNullSafe(F.col("_p.source")))
     block = F.pmod(F.xxhash64("_d.doc_id"), F.col("_p.blocks"))
@@ -98,8 +106,7 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None,
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
     """The rows sorted by place, and by a hash within a block, without the added columns."""
-    return (mixed.orderBy("mix_place", F.xxhash64("doc_id"), "doc_id")
-            .drop("mix_block", "mix_place", "mix_release", "mix_deadline"))
+    return mixed.orderBy("mix_place", F.xxhash64("doc_id"), "doc_id").drop(*ADDED)
 
 
 def source_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
