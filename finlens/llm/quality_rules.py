@@ -17,9 +17,10 @@ from finlens.sources.tables import Tables
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: The measured ratios, each with a level that is never too high.
-RATIOS = {"word_length": 12.0, "symbol_share": 0.02, "upper_share": 0.15, "exclaim_share": 0.03,
-          "repeat_share": 0.35, "line_share": 0.3}
+#: The measured ratios, each with the least width that the middle half of a group counts for.  Without it, a
+#: group whose texts are all alike would reject any difference.
+RATIOS = {"word_length": 0.5, "symbol_share": 0.002, "upper_share": 0.01, "exclaim_share": 0.002,
+          "repeat_share": 0.06, "line_share": 0.05}
 #: How many times the width of the middle half a ratio may lie above it.
 SPREAD = 6.0
 
@@ -85,7 +86,7 @@ def group_limits(measured: DataFrame) -> DataFrame:
     """
     sketches = [F.percentile_approx(ratio, [0.25, 0.75], 1000).alias(name) for name, ratio in _ratios("measures").items()]
     found = measured.filter(~base_failed("measures")).groupBy("lang", "source").agg(*sketches)
-    limits = [F.greatest(F.lit(level), F.col(name)[1] + SPREAD * (F.col(name)[1] - F.col(name)[0])).alias(name) for name, level in RATIOS.items()]
+    limits = [(F.col(name)[1] + SPREAD * F.greatest(F.col(name)[1] - F.col(name)[0], F.lit(width))).alias(name) for name, width in RATIOS.items()]
     return found.select("lang", "source", F.struct(*limits).alias("limits"))
 
 
