@@ -284,10 +284,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without all but the smallest doc_id of each group of near duplicates."""
-    path = new_work_path(docs.sparkSession, "duplicates")
-    near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    """The rows of ``docs`` without all but the smallest doc_id of each group of near duplicates.
+
+    Of rows that repeat an id, one stays.  A row with a NULL id can't be named as a
+    duplicate and stays.
+    """
+    found = stored(near_duplicates(docs).filter("doc_id IS NOT NULL").groupBy("doc_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("component_id"))
+                   .filter("n > 1 OR doc_id <> component_id"), "duplicates")
+    columns = [f"`{c}`" for c in docs.columns]
+    kept = docs.join(found.filter("doc_id <> component_id"), "doc_id", "left_anti").select(*columns)
+    again = found.filter("doc_id = component_id")
+    if again.isEmpty():
+        return kept
+    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(again, "doc_id", "left_anti").unionByName(once).select(*columns)
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:

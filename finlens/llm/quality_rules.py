@@ -122,14 +122,18 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns; doc_id must be unique.
+    """The rows of ``docs`` that the rules keep, with their columns.
 
-    The rejected ids are stored first.  Their size is then known, and whole
-    texts are moved between tasks only if the ids are too many to send around.
+    Rows are told apart by id and content, so rejected texts go even if their id
+    is NULL or belongs to a good text too.  The rejected ones are stored first.
+    Their size is then known, and whole texts are moved between tasks only if they
+    are too many to send around.
     """
     path = new_work_path(docs.sparkSession, "rejected")
-    quality_verdicts(docs).filter("NOT kept").select("doc_id").write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("lang", "source", "text").alias("content"))
+    (quality_verdicts(docs.select(row.alias("doc_id"), "lang", "source", "text")).filter("NOT kept")
+     .select(F.col("doc_id").alias("_row")).distinct().write.parquet(path))
+    return docs.join(docs.sparkSession.read.parquet(path), row == F.col("_row"), "left_anti")
 
 
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:

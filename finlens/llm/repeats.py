@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finlens.llm.texts import BASE, PIECE, _powers, mix, signed, text_runs
+from finlens.llm.texts import BASE, PIECE, _powers, identified, mix, signed, text_runs
 from finlens.session import new_work_path, shared_dir
 from finlens.sources.tables import Tables
 
@@ -170,7 +170,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, span: int = SPAN) -> D
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of every text; a NULL text is empty."""
+    """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of every text; a NULL text is empty.
+
+    Rows without an id are left out, and repeated rows are one document.
+    """
+    docs = identified(docs)
     cut = remove_repeats(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("cut_sha256"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     whole = docs.select(F.col("doc_id").cast("long"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256"))

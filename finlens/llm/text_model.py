@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlens.llm.languages import fold
-from finlens.llm.texts import LOWER, mix, signed, text_runs, words
+from finlens.llm.texts import LOWER, identified, mix, signed, text_runs, words
 from finlens.session import shared_dir
 from finlens.sources.tables import Tables
 
@@ -258,11 +258,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Returns doc_id, n_tokens (words and one end), n_known (tokens that occur in
     training), train_tokens, base_score (log10 probability by smoothed counts
     alone), score (by the whole model) and bits_per_byte.  A NULL text is
-    empty: it has an end only.  doc_id must be unique.
+    empty: it has an end only.  Rows without an id are left out, and repeated
+    rows are one text, among those to learn from too.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs, training = identified(docs), identified(training)
     counts = word_counts(training).checkpoint()
     kinds = counts.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("kind")).agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("v")).collect()
     tokens, vocabulary = sum(r["c"] for r in kinds), sum(r["v"] for r in kinds)

@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -113,3 +115,16 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
 def signed(x: np.ndarray) -> np.ndarray:
     """Hashes as the signed longs that Spark stores."""
     return x.view(np.int64)
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """doc_id and text of every document, each id once.
+
+    Rows without an id are left out, repeated rows count once, and of several
+    texts under one id the greatest counts.  Texts are only moved between tasks
+    if an id does occur again, which the ids alone tell.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull())
+    if rows.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return rows
+    return rows.groupBy("doc_id").agg(F.max("text").alias("text"))
