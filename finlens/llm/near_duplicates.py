@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlens.llm.texts import mix, signed, text_runs, windows, words
@@ -29,6 +29,10 @@ PERCENT = 80
 SMALL = 128
 #: The columns that hold the marks of a set.
 MARKS = ["m0", "m1", "m2", "m3"]
+#: How many of a set's keys before each key are known while pairs are formed.
+EARLIER = 12
+#: The first keys of each set, which find most links between near copies.
+FIRST = 3
 
 
 def shingle_sets(column: pa.Array):
@@ -140,11 +144,12 @@ def indexed_keys(docs: DataFrame) -> DataFrame:
 
 
 def candidate_groups(keys: DataFrame) -> DataFrame:
-    """key, set_id and size where two sets or more share a key that each of them has to look at.
+    """key, set_id, size and earlier where two sets or more share a key that each of them has to look at.
 
     Rare keys come first in a set's order, so it ignores its most frequent ones.
     Similar sets share many keys.  Keys with the same sets bring the same pairs
-    together, so only one of them is kept.
+    together, so only one of them is kept.  ``earlier`` lists the keys that come
+    just before this one among the set's own, in the order of the keys.
     """
     shared = (keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("n > 1").checkpoint())
     order = Window.partitionBy("set_id", "part").orderBy(F.desc("n"), "key")
@@ -155,7 +160,8 @@ def candidate_groups(keys: DataFrame) -> DataFrame:
     kept = (groups.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("x"),
                                       F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y"))
             .filter("members > 1").groupBy(*same).agg(F.min("key").alias("key")))
-    return groups.join(kept.select("key"), "key", "left_semi")
+    before = Window.partitionBy("set_id").orderBy("key").rowsBetween(-EARLIER, -1)
+    return groups.join(kept.select("key"), "key", "left_semi").withColumn("earlier", F.collect_list("key").over(before))
 
 
 def marks(shingles: np.ndarray) -> np.ndarray:
@@ -164,29 +170,67 @@ def marks(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """Like ``marks``, with two to four bits for each shingle, so that it also tells large sets apart.
+
+    Its length is a power of two.  The halves of an outline, combined by XOR,
+    are the outline of half the length.
+    """
+    bits = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((mix(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id, marks and shingles of the documents that ``wanted`` names (doc_id, one for each set)."""
+    """set_id, marks, size, outline and shingles of the documents that ``wanted`` names (doc_id, one for each set)."""
     def run(batches):
         for batch in batches:
             found = list(shingle_sets(batch.column("text")))
-            flat = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            ends = np.cumsum([0, *map(len, found)])
+            outlines = [outline(s) for s in found]
             bits = np.array([marks(s) for s in found], dtype=np.int64).reshape(-1, len(MARKS))
             yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in found], pa.int64()), *(pa.array(c) for c in bits.T),
-                                              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(flat)))],
-                                             names=["set_id", *MARKS, "shingles"])
+                                              pa.array([len(s) for s in found], pa.int64()), lists(outlines), lists([signed(s) for s in found])],
+                                             names=["set_id", *MARKS, "size", "outline", "shingles"])
+
+    def lists(arrays):
+        flat = np.concatenate(arrays) if arrays else np.zeros(0, np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(flat))
 
     columns = ", ".join(f"{m} long" for m in MARKS)
-    return docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, f"set_id long, {columns}, shingles array<long>")
+    return docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, f"set_id long, {columns}, size long, outline array<long>, shingles array<long>")
+
+
+def with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with the named columns of set a as the struct x, and those of set b as y."""
+    left = sets.select(F.col("set_id").alias("a"), F.struct(*columns).alias("x"))
+    right = sets.select(F.col("set_id").alias("b"), F.struct(*columns).alias("y")).join(pairs.select("b"), "b", "left_semi")
+    return pairs.join(left, "a").join(right, "b")
+
+
+def differing_bits() -> Column:
+    """In how many bits the outlines of x and y differ; the longer one is halved first."""
+    def xor(a, b):
+        return a.bitwiseXOR(b)
+
+    def cut(own, other):
+        half = F.size(other)
+        return F.when(F.size(own) > half, F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half), xor)).otherwise(own)
+
+    x, y = F.col("x.outline"), F.col("y.outline")
+    return F.aggregate(F.zip_with(cut(x, y), cut(y, x), lambda a, b: F.bit_count(xor(a, b))), F.lit(0), lambda total, n: total + n)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, la, b, lb) whose sets a and b are similar."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b"), "b", "left_semi")
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "la", "b", "lb"))
+    """The pairs (a, la, b, lb) whose sets a and b are similar.
+
+    Outlines are a small part of the size of the shingles and rule out nearly
+    all other pairs, so shingles are only moved for the rest.
+    """
+    close = (100 + PERCENT) * differing_bits() <= (100 - PERCENT) * (F.col("x.size") + F.col("y.size"))
+    likely = stored(with_both(pairs, sets, "size", "outline").filter(close).select(pairs.columns), "likely")
+    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    return (with_both(likely, sets, "size", "shingles")
+            .filter(100 * common >= PERCENT * (F.col("x.size") + F.col("y.size") - common)).select("a", "la", "b", "lb"))
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -212,19 +256,27 @@ def different_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
     """a, b and their labels la and lb: each pivot with the members of its groups that no links tie to it.
 
     Sizes and marks rule out most pairs of sets that differ too much before
-    their shingles are read.
+    their shingles are read.  Two sets can share hundreds of keys.  Where both
+    know of a shared key before this one, they are left to that group; the
+    first key that they share always brings them together.
     """
     chosen = pivots.select("key", F.col("set_id").alias("b"), F.col("label").alias("lb"), F.col("size").alias("other"),
-                           *(F.col(m).alias(f"p_{m}") for m in MARKS))
+                           F.col("earlier").alias("p_earlier"), *(F.col(m).alias(f"p_{m}") for m in MARKS))
     bits = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"p_{m}"))) for m in MARKS)
     near = ((100 * F.least("size", "other") >= PERCENT * F.greatest("size", "other"))
             & ((100 + PERCENT) * bits <= (100 - PERCENT) * (F.col("size") + F.col("other"))))
     one, two = F.struct("set_id", "label"), F.struct(F.col("b").alias("set_id"), F.col("lb").alias("label"))
-    return (members.join(chosen, "key").filter((F.col("label") != F.col("lb")) & near)
+    return (members.join(chosen, "key").filter((F.col("label") != F.col("lb")) & near & ~F.arrays_overlap("earlier", "p_earlier"))
             .select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y")).distinct()
             .select(F.col("x.set_id").alias("a"), F.col("x.label").alias("la"), F.col("y.set_id").alias("b"), F.col("y.label").alias("lb")))
 
 
+def first_of_each(members: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` members of every group."""
+    order = Window.partitionBy("key").orderBy("label", "set_id")
+    return stored(members.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= count).drop("at"), "pivots")
+
+
 def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """set_id and label of every compared set; sets that links tie together share a label.
 
@@ -233,27 +285,32 @@ def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
     with those that no chain of links ties to them yet, and then drops them
     from the group.  The rounds end when no group has members with different
     labels.  Each round's links only join the labels found before it.
+
+    Before that, the groups of each set's first keys alone tie most near copies
+    together, and the many other groups that only hold such copies are settled.
     """
     labels = stored(sets.select("set_id", F.col("set_id").alias("label")), "labels")
-    pivots, tested = 1, None
-    members = stored(unsettled(groups.join(sets.select("set_id", *MARKS), "set_id").withColumn("label", F.col("set_id"))), "groups")
-    while not members.isEmpty():
-        order = Window.partitionBy("key").orderBy("label", "set_id")
-        chosen = stored(members.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= pivots).drop("at"), "pivots")
+    rest = stored(groups.join(sets.select("set_id", *MARKS), "set_id").withColumn("label", F.col("set_id")), "groups")
+    members, pivots, tested = rest.filter(F.size("earlier") < FIRST), 1, None
+    chosen = first_of_each(members, pivots)
+    while True:
         pairs = different_pairs(members, chosen)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")  # stored, few pairs go to the sets instead of the sets to them
-        tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
         links = stored(similar_pairs(pairs, sets), "links")
-        last = chosen.groupBy("key").agg(F.max(F.struct("label", "set_id")).alias("last"))
-        rest = members.join(last, "key").filter(F.struct("label", "set_id") > F.col("last")).drop("last")
+        if tested is not None:
+            last = chosen.groupBy("key").agg(F.max(F.struct("label", "set_id")).alias("last"))
+            rest = members.join(last, "key").filter(F.struct("label", "set_id") > F.col("last")).drop("last")
+            pivots *= 16
+        tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
         if not links.isEmpty():
             moves = stored(connected_components(links.select(F.col("la").alias("a"), F.col("lb").alias("b"))), "moves")
             labels, rest = stored(relabelled(labels, moves), "labels"), relabelled(rest, moves)
         members = stored(unsettled(rest), "groups")
-        pivots *= 16
-    return labels
+        if members.isEmpty():
+            return labels
+        chosen = first_of_each(members, pivots)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
