@@ -10,16 +10,21 @@ keeps adjusting the weights to itself as it is read.  The result is a proper
 probability of the text, and so its bits per byte.
 
 Word counts, word contexts, class contexts and the starting weights are all
-learnt from every training text.  The tables of words and of word contexts
-grow with the texts and are joined to the texts to score; those of the classes
-have a fixed size.
+learnt from every training text.  The tables of the classes have a fixed size.
+Words and word contexts grow with the texts, and a corpus has nearly as many
+contexts as words.  So texts are dealt into packs, and a pack sends each of its
+words and contexts once, as sorted hashes, to the task that adds up that range
+of hashes.  The totals come back in the same order, without the hashes.
+``token_rows``, ``pair_counts`` and ``context_gains`` give the same numbers as
+plain tables, to look into a model.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlens.llm.languages import fold
@@ -29,6 +34,10 @@ from finlens.sources.tables import Tables
 
 BITS = 8
 CLASSES = 1 << BITS
+#: The nodes of the decision tree on the way to each class.  Node 1 is the root, and node 2m + bit follows node m.
+NODES = (np.arange(CLASSES)[:, None] + CLASSES) >> (BITS - np.arange(BITS))
+#: For each class and decision, -1 if the bit is a one and 1 if not.
+SIGNS = (1 - 2 * ((np.arange(CLASSES)[:, None] >> (BITS - 1 - np.arange(BITS))) & 1)).astype(np.float32)
 #: Slots of each context table; every slot holds a count for each class.
 SLOTS = (1, 256, 256, 256, 4096)
 CELLS = sum(SLOTS) * CLASSES
@@ -42,6 +51,10 @@ STEADY = 16
 PRIOR = 2.0
 #: The key of the end of a text, which is also its class.
 END = 0
+#: Bytes of text in a pack.
+PACK = 8 << 20
+#: The low bits of a context's hash tell the word; the others are those of its group.
+WORD_BITS = np.uint64(24)
 
 
 def word_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,11 +87,14 @@ def context_cells(kind: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def word_contexts(keys: np.ndarray, kind: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, a hash of the word before it with the token's class, and one of the word before it with the token."""
+    """For each token, a hash of the word before it with the token's class (its group), and one of the word before it with the token.
+
+    Both begin with the same 40 bits, so about one new group in a thousand meets another's count once a billion groups are known.
+    """
     before = np.full(len(keys), END + 1, dtype=np.uint64)  # what stands before a text's first word
     before[1:] = np.where(text[1:] == text[:-1], keys[:-1], before[1:])
-    group = mix(mix(before + np.uint64(11)) + kind.astype(np.uint64))
-    return group, mix(group ^ mix(keys + np.uint64(13)))
+    group = mix(mix(before + np.uint64(11)) + kind.astype(np.uint64)) >> WORD_BITS << WORD_BITS
+    return group, group | (mix(keys + np.uint64(13)) >> (np.uint64(64) - WORD_BITS))
 
 
 def token_rows(docs: DataFrame) -> DataFrame:
@@ -142,6 +158,11 @@ def context_gains(pairs: DataFrame, counts: DataFrame, sizes: DataFrame) -> Data
             .unionAll(pairs.groupBy("group").agg((-F.log10(1 + F.sum("c") / PRIOR)).alias("gain"))))
 
 
+def context_gain(pair: np.ndarray, group: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """The gains of ``context_gains`` for tokens whose pair and group were seen so often."""
+    return np.log10(1 + pair / (PRIOR * q)) - np.log10(1 + group / PRIOR)
+
+
 def context_counts(docs: DataFrame) -> np.ndarray:
     """The context tables over all texts: every task counts its own, and their blocks are added by number."""
     def run(batches):
@@ -170,26 +191,26 @@ def context_counts(docs: DataFrame) -> np.ndarray:
 
 
 def guesses(counts: np.ndarray) -> np.ndarray:
-    """Log-odds of a one at every node of every slot's decision tree, smoothed towards even odds.
-
-    Node 1 is the root and node 2m + bit follows node m, so a slot's tree has
-    as many nodes as there are classes.
-    """
+    """For every cell, the log-odds of a one at each decision that leads to its class, smoothed towards even odds."""
     level = counts.reshape(-1, CLASSES).astype(np.float64)
     tree = np.zeros_like(level, dtype=np.float32)
     for depth in range(BITS - 1, -1, -1):
         pair = level.reshape(len(level), -1, 2)
         tree[:, 1 << depth:2 << depth] = np.log((pair[:, :, 1] + 0.4) / (pair[:, :, 0] + 0.4))
         level = pair.sum(axis=2)
-    return tree.ravel()
+    return tree[:, NODES].reshape(-1, BITS)
+
+
+def decisions(kind: np.ndarray, cells: np.ndarray, tree: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every context's guess at each decision that names a token's class, and its weight there: (tokens, contexts, bits)."""
+    return np.take(tree, (cells + kind).T, axis=0), np.take(weights[NODES].transpose(0, 2, 1), kind, axis=0)
 
 
-def decisions(kind: np.ndarray, cells: np.ndarray, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Node and bit of the decisions that name each class, and every context's guess: (tokens, bits[, contexts])."""
-    depth = np.arange(BITS)
-    node = (kind[:, None] + CLASSES) >> (BITS - depth)
-    bit = (kind[:, None] >> (BITS - 1 - depth)) & 1
-    return node, bit, tree[cells.T[:, None, :] + node[:, :, None]]
+def errors(kind: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By how much each bit exceeds its probability under the log-odds, and the odds against the bit."""
+    signs = np.take(SIGNS, kind, axis=0)
+    against = np.exp(signs * odds, dtype=np.float64)
+    return -signs * (1 - 1 / (1 + against)).astype(np.float32), against
 
 
 def class_scores(kind: np.ndarray, text: np.ndarray, tree: np.ndarray, weights: np.ndarray, rate: float = 0.5) -> np.ndarray:
@@ -206,17 +227,17 @@ def class_scores(kind: np.ndarray, text: np.ndarray, tree: np.ndarray, weights:
     order = np.argsort(turn, kind="stable")
     cuts = np.searchsorted(turn[order], np.arange(turn.max(initial=0) + 2))
     for a, b in zip(cuts[:-1], cuts[1:]):
-        for at in np.array_split(order[a:b], max(1, (b - a) >> 16)):
-            node, bit, guess = decisions(kind[at], cells[:, at], tree)
-            part = guess * weights[node]
-            odds = np.einsum("tbc,tc->tb", part, own[text[at]])
-            signs = 1 - 2 * bit
-            out += np.bincount(text[at], weights=-np.logaddexp(0, signs * odds).sum(axis=1), minlength=n) / np.log(10)
-            error = (bit - 1 / (1 + np.exp(-odds))).astype(np.float32)
-            step = np.einsum("tb,tbc->tc", error, part)
-            near, begin = np.unique(text[at], return_index=True)
-            count = np.diff(np.append(begin, len(at)))
-            own[near] += rate * np.add.reduceat(step, begin, axis=0) / (np.maximum(count, STEADY)[:, None] * BITS)
+        near, steps = [], []
+        for at in np.array_split(order[a:b], max(1, (b - a) >> 12)):
+            part, weight = decisions(kind[at], cells[:, at], tree, weights)
+            part *= weight
+            error, against = errors(kind[at], np.einsum("tcb,tc->tb", part, own[text[at]]))
+            out -= np.bincount(text[at], weights=np.log10(1 + against).sum(axis=1), minlength=n)
+            steps.append(np.einsum("tcb,tb->tc", part, error))
+        step, at = np.concatenate(steps), order[a:b]
+        near, begin = np.unique(text[at], return_index=True)
+        count = np.diff(np.append(begin, len(at)))
+        own[near] += rate * np.add.reduceat(step, begin, axis=0) / (np.maximum(count, STEADY)[:, None] * BITS)
     return out
 
 
@@ -233,13 +254,17 @@ def fit_weights(docs: DataFrame, tree, rate: float = 0.02) -> np.ndarray:
         for batch in batches:
             for _, _, data, offsets in text_runs(batch.column("text"), 1 << 14):
                 _, kind, text = word_tokens(data, offsets)
-                node, bit, guess = decisions(kind, context_cells(kind, text), tree.value)
-                odds = (guess * weights[node]).sum(axis=2)
-                step = (bit - 1 / (1 + np.exp(-odds)))[:, :, None] * guess
-                flat = node.ravel()
-                seen = np.maximum(np.bincount(flat, minlength=CLASSES), 20)
+                cells, order = context_cells(kind, text), np.argsort(kind.astype(np.uint8), kind="stable")
+                kind = kind[order]
+                guess, weight = decisions(kind, cells[:, order], tree.value, weights.astype(np.float32))
+                error, _ = errors(kind, np.einsum("tcb,tcb->tb", guess, weight))
+                # The steps of a class are added up first, then those of the classes that pass a node.
+                begin = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
+                step = np.add.reduceat(guess * error[:, None, :], begin, axis=0)
+                flat, count = NODES[kind[begin]].ravel(), np.diff(np.append(begin, len(kind)))
+                seen = np.maximum(np.bincount(flat, weights=np.repeat(count, BITS), minlength=CLASSES), 20)
                 for c in range(len(SLOTS)):
-                    weights[:, c] += rate * np.bincount(flat, weights=step[:, :, c].ravel(), minlength=CLASSES) / seen
+                    weights[:, c] += rate * np.bincount(flat, weights=step[:, c].ravel(), minlength=CLASSES) / seen
                 tokens += len(kind)
         if tokens:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(weights.size)), pa.array(weights.ravel() * tokens), pa.array(np.full(weights.size, tokens))],
@@ -252,9 +277,80 @@ def fit_weights(docs: DataFrame, tree, rate: float = 0.02) -> np.ndarray:
     return out
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 as compressed bytes: first the lowest byte of each, then the next, so that small ones take little room."""
+    data = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel()
+
+
+def pack_tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Key, context hash, class and text number of every token of a pack."""
+    found = []
+    for row, _, data, offsets in text_runs(texts.column("text").combine_chunks()):
+        keys, kind, text = word_tokens(data, offsets)
+        found.append((keys, word_contexts(keys, kind, text)[1], kind, text + row))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def hash_counts(texts: DataFrame, bits: int) -> DataFrame:
+    """pack, context, range, hashes and n: how often each word and each context occurs in the texts of a pack to learn from.
+
+    Words and contexts that only other texts hold are listed with 0.  A range
+    holds the hashes with the same first ``bits`` bits; of sorted hashes, the
+    differences are packed.
+    """
+    def run(texts: pa.Table) -> pa.Table:
+        *both, _, text = pack_tokens(texts)
+        learn, rows = texts.column("learn").to_numpy()[text], []
+        for context, hashes in enumerate(both):
+            found, at = np.unique(hashes, return_inverse=True)
+            n = np.bincount(at, weights=learn, minlength=len(found))
+            cuts = np.searchsorted(found >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+            rows += [(context > 0, k, packed(np.diff(found[cuts[k]:cuts[k + 1]], prepend=np.uint64(0))), packed(n[cuts[k]:cuts[k + 1]]))
+                     for k in np.flatnonzero(np.diff(cuts)).tolist()]
+        context, place, hashes, n = zip(*rows)
+        return pa.table({"pack": pa.array([texts.column("pack")[0].as_py()] * len(rows), pa.int64()), "context": context, "range": place,
+                         "hashes": pa.array(hashes, pa.binary()), "n": pa.array(n, pa.binary())})
+
+    return texts.groupBy("pack").applyInArrow(run, "pack long, context boolean, range long, hashes binary, n binary")
+
+
+def hash_totals(counts: DataFrame) -> DataFrame:
+    """pack, context, range, c and g: the counts of all packs together, in the order of each pack's hashes.
+
+    ``c`` counts the word or context, and ``g`` a context's whole group.
+    """
+    def run(parts: pa.Table) -> pa.Table:
+        lists = [np.cumsum(unpacked(x), dtype=np.uint64) for x in parts.column("hashes").to_pylist()]
+        hashes, n = np.concatenate(lists), np.concatenate([unpacked(x) for x in parts.column("n").to_pylist()])
+        order = np.argsort(hashes, kind="stable")
+        hashes, n = hashes[order], n[order]
+
+        def total(keys: np.ndarray) -> list[bytes]:
+            new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            out = np.empty_like(n)
+            out[order] = np.repeat(np.add.reduceat(n, new), np.diff(np.append(new, len(keys))))
+            return [packed(x) for x in np.split(out, np.cumsum([len(x) for x in lists])[:-1])]
+
+        c = total(hashes)
+        g = total(hashes >> WORD_BITS) if parts.column("context")[0].as_py() else [None] * len(c)
+        return parts.select(["pack", "context", "range"]).append_column("c", pa.array(c, pa.binary())).append_column("g", pa.array(g, pa.binary()))
+
+    return counts.groupBy("context", "range").applyInArrow(run, "pack long, context boolean, range long, c binary, g binary")
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts of ``training``.
 
+    ``training`` is a table, or a condition on doc_id that picks the texts to
+    learn from among ``docs``; then each text is counted and scored together.
+
     Returns doc_id, n_tokens (words and one end), n_known (tokens that occur in
     training), train_tokens, base_score (log10 probability by smoothed counts
     alone), score (by the whole model) and bits_per_byte.  A NULL text is
@@ -263,48 +359,52 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    docs, training = identified(docs), identified(training)
-    counts = word_counts(training).checkpoint()
-    kinds = counts.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("kind")).agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("v")).collect()
+    docs = identified(docs)
+    if isinstance(training, Column):
+        texts = docs.withColumn("learn", training.cast("double")).withColumn("scored", F.lit(True))
+        training = docs.filter(training)
+    else:
+        training = identified(training)
+        texts = (docs.withColumn("learn", F.lit(0.0)).withColumn("scored", F.lit(True))
+                 .unionByName(training.withColumn("learn", F.lit(1.0)).withColumn("scored", F.lit(False))))
+    kinds = (word_counts(training).groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("kind"))
+             .agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("v")).collect())
     tokens, vocabulary = sum(r["c"] for r in kinds), sum(r["v"] for r in kinds)
     floor = np.log10(tokens + vocabulary + 1)
-    share = np.zeros(CLASSES)
+    sizes = np.zeros(CLASSES)
     for r in kinds:
-        share[r["kind"]] = np.log10(r["c"] + r["v"] + 1) - floor
-    share[share == 0] = -floor
-    sizes = spark.createDataFrame([(r["kind"], r["c"] + r["v"]) for r in kinds], "kind long, size long")
-    known = (counts.select("word", "c", F.lit(0.0).alias("gain"))
-             .unionByName(context_gains(pair_counts(training).checkpoint(), counts, sizes), allowMissingColumns=True))
+        sizes[r["kind"]] = r["c"] + r["v"]
+    share = np.log10(sizes + 1) - floor
     tree = spark.sparkContext.broadcast(guesses(context_counts(training)))
-    model = spark.sparkContext.broadcast((fit_weights(training, tree), share))
+    weights = spark.sparkContext.broadcast(fit_weights(training, tree))
 
-    def run(batches):
-        weights, share = model.value
-        for batch in batches:
-            gains, sizes = [], []
-            for _, _, data, offsets in text_runs(batch.column("text")):
-                _, kind, text = word_tokens(data, offsets)
-                gains.append(class_scores(kind, text, tree.value, weights) - np.bincount(text, weights=share[kind]))
-                sizes.append(np.diff(offsets))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate([np.zeros(0), *gains])), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))],
-                names=["doc_id", "gain", "n_bytes"])
-
-    word = F.when(~F.col("context"), F.col("n"))
-    base = (token_rows(docs).join(known, "word", "left").groupBy("doc_id")
-            .agg(F.sum(word).alias("n_tokens"), F.sum(F.when(F.col("c").isNotNull(), word).otherwise(0)).alias("n_known"),
-                 F.sum(word * (F.log10(F.coalesce("c", F.lit(0)) + 1) - F.lit(float(floor)))).alias("base_score"),
-                 F.sum(F.col("n") * F.coalesce("gain", F.lit(0.0))).alias("context_gain")))
-    mixed = docs.mapInArrow(run, "doc_id long, gain double, n_bytes long")
-    score = F.col("base_score") + F.col("context_gain") + F.col("gain")
-    return base.join(mixed, "doc_id").select(
-        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", score.alias("score"),
-        (-score / float(np.log10(2)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
+    def run(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        words, contexts, kind, text = pack_tokens(texts)
+        totals = totals.sort_by("range")
+
+        def counts(hashes: np.ndarray, context: bool, *names: str) -> list[np.ndarray]:
+            own, at = totals.filter(pc.equal(totals.column("context"), context)), np.unique(hashes, return_inverse=True)[1]
+            return [np.concatenate([unpacked(x) for x in own.column(name).to_pylist()])[at].astype(np.float64) for name in names]
+
+        (c,), (pair, group) = counts(words, False, "c"), counts(contexts, True, "c", "g")
+        base = np.bincount(text, weights=np.log10(c + 1) - floor)
+        gain = np.bincount(text, weights=context_gain(pair, group, (c + 1) / (sizes[kind] + 1)) - share[kind])
+        score = base + gain + class_scores(kind, text, tree.value, weights.value)
+        n_bytes = pc.fill_null(pc.binary_length(texts.column("text")), 0).to_numpy()
+        out = pa.table({"doc_id": texts.column("doc_id"), "n_tokens": np.bincount(text), "n_known": np.bincount(text, weights=c > 0).astype(np.int64),
+                        "base_score": base, "score": score, "bits_per_byte": -score / np.log10(2) / np.maximum(n_bytes, 1)})
+        return out.filter(texts.column("scored"))
+
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).first()["size"]
+    texts = texts.withColumn("pack", F.pmod(F.xxhash64("doc_id"), F.lit(size // PACK + 1)))
+    totals = hash_totals(hash_counts(texts, max(1, (size // PACK).bit_length())))
+    return (texts.groupBy("pack").cogroup(totals.groupBy("pack"))
+            .applyInArrow(run, "doc_id long, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
+            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte"))
 
 
 def text_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of all documents, learnt from the six of seven folds that are not held out."""
-    docs = Tables(spark, sf_dir).documents
     held_out = fold("doc_id", 7) == 2
-    return (score_texts(docs, docs.filter(~held_out))
+    return (score_texts(Tables(spark, sf_dir).documents, ~held_out)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"))
