@@ -124,16 +124,18 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns.
 
-    Rows are told apart by id and content, so rejected texts go even if their id
-    is NULL or belongs to a good text too.  The rejected ones are stored first.
-    Their size is then known, and whole texts are moved between tasks only if they
-    are too many to send around.
+    Rows are stored with their measures and judged where they lie, each by its
+    own text, so NULL or repeated ids don't matter.  The limits are stored as
+    well.  Their size is then known, and they go to the texts instead of the
+    texts being moved between tasks.
     """
-    path = new_work_path(docs.sparkSession, "rejected")
-    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("lang", "source", "text").alias("content"))
-    (quality_verdicts(docs.select(row.alias("doc_id"), "lang", "source", "text")).filter("NOT kept")
-     .select(F.col("doc_id").alias("_row")).distinct().write.parquet(path))
-    return docs.join(docs.sparkSession.read.parquet(path), row == F.col("_row"), "left_anti")
+    spark = docs.sparkSession
+    rows, limits = new_work_path(spark, "measured"), new_work_path(spark, "limits")
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
+    with_measures(docs.select(whole, "lang", "source", "text")).drop("text").write.parquet(rows)
+    measured = spark.read.parquet(rows)
+    group_limits(measured).write.parquet(limits)
+    return judge(measured, spark.read.parquet(limits)).filter("kept").select("_row.*")
 
 
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
