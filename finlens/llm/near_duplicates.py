@@ -28,7 +28,7 @@ PERCENT = 80
 #: Sets below this size also index subsets without one member.
 SMALL = 128
 #: The columns that hold the marks of a set.
-MARKS = ["m0", "m1", "m2", "m3"]
+MARKS = [f"m{i}" for i in range(8)]
 #: How many of a set's keys before each key are known while pairs are formed.
 EARLIER = 12
 #: The first keys of each set, which find most links between near copies.
@@ -148,13 +148,19 @@ def candidate_groups(keys: DataFrame) -> DataFrame:
 
     Rare keys come first in a set's order, so it ignores its most frequent ones.
     Similar sets share many keys.  Keys with the same sets bring the same pairs
-    together, so only one of them is kept.  ``earlier`` lists the keys that come
-    just before this one among the set's own, in the order of the keys.
+    together, so only the last of them is kept; it is the same one for each of
+    the sets.  ``earlier`` lists the keys that come just before this one among the
+    set's own, in the order of the keys.
     """
-    shared = (keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("n > 1").checkpoint())
+    holders = Window.partitionBy("key")
+    # Copies of one text list its set several times, which makes no pair.
+    shared = (keys.withColumn("low", F.min("set_id").over(holders)).withColumn("high", F.max("set_id").over(holders))
+              .filter("low <> high").select("key", "set_id", "part").distinct()
+              .withColumn("n", F.count(F.lit(1)).over(holders)).withColumn("who", F.bit_xor(F.xxhash64("set_id")).over(holders)))
     order = Window.partitionBy("set_id", "part").orderBy(F.desc("n"), "key")
-    groups = stored(shared.dropDuplicates(["key", "set_id"]).withColumn("at", F.row_number().over(order))
+    groups = stored(shared.withColumn("at", F.row_number().over(order))
                     .filter(F.col("at") > F.col("part").bitwiseAND((1 << 16) - 1))
+                    .groupBy("set_id", "part", "n", "who").agg(F.max("key").alias("key"))
                     .select("key", "set_id", F.shiftright("part", 24).alias("size")), "keyed_sets")
     same = ["members", "x", "y"]  # their number and two hashes of 64 bits
     kept = (groups.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("x"),
@@ -165,8 +171,8 @@ def candidate_groups(keys: DataFrame) -> DataFrame:
 
 
 def marks(shingles: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the shingles that fall on it; two sets differ in at least as many shingles as bits."""
-    odd = np.bincount((mix(shingles) >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    """512 bits, each the parity of the shingles that fall on it; two sets differ in at least as many shingles as bits."""
+    odd = np.bincount((mix(shingles) >> np.uint64(55)).astype(np.int64), minlength=64 * len(MARKS)) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -202,7 +208,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """``pairs`` with the named columns of set a as the struct x, and those of set b as y."""
-    left = sets.select(F.col("set_id").alias("a"), F.struct(*columns).alias("x"))
+    left = sets.select(F.col("set_id").alias("a"), F.struct(*columns).alias("x")).join(pairs.select("a"), "a", "left_semi")
     right = sets.select(F.col("set_id").alias("b"), F.struct(*columns).alias("y")).join(pairs.select("b"), "b", "left_semi")
     return pairs.join(left, "a").join(right, "b")
 
@@ -241,9 +247,15 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def unsettled(members: DataFrame) -> DataFrame:
-    """The members of groups that hold several labels."""
-    mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
-    return members.join(mixed.select("key"), "key", "left_semi")
+    """The members of groups that hold several labels, with their places ``at`` in the group.
+
+    The rarest labels of a group come first.  Once those few are compared with
+    all others, a group of near copies and some strangers is settled.
+    """
+    group = Window.partitionBy("key")
+    return (members.withColumn("all", F.count(F.lit(1)).over(group))
+            .withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy("key", "label"))).filter(F.col("alike") < F.col("all"))
+            .withColumn("at", F.row_number().over(group.orderBy("alike", "label", "set_id"))).drop("all", "alike"))
 
 
 def relabelled(rows: DataFrame, moves: DataFrame) -> DataFrame:
@@ -258,25 +270,20 @@ def different_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
     Sizes and marks rule out most pairs of sets that differ too much before
     their shingles are read.  Two sets can share hundreds of keys.  Where both
     know of a shared key before this one, they are left to that group; the
-    first key that they share always brings them together.
+    first key that they share always brings them together.  Of two pivots, the
+    earlier one is compared with the later.
     """
-    chosen = pivots.select("key", F.col("set_id").alias("b"), F.col("label").alias("lb"), F.col("size").alias("other"),
+    chosen = pivots.select("key", F.col("set_id").alias("b"), F.col("label").alias("lb"), F.col("size").alias("other"), F.col("at").alias("p_at"),
                            F.col("earlier").alias("p_earlier"), *(F.col(m).alias(f"p_{m}") for m in MARKS))
     bits = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"p_{m}"))) for m in MARKS)
     near = ((100 * F.least("size", "other") >= PERCENT * F.greatest("size", "other"))
             & ((100 + PERCENT) * bits <= (100 - PERCENT) * (F.col("size") + F.col("other"))))
     one, two = F.struct("set_id", "label"), F.struct(F.col("b").alias("set_id"), F.col("lb").alias("label"))
-    return (members.join(chosen, "key").filter((F.col("label") != F.col("lb")) & near & ~F.arrays_overlap("earlier", "p_earlier"))
+    return (members.join(chosen, "key").filter((F.col("at") > F.col("p_at")) & (F.col("label") != F.col("lb")) & near & ~F.arrays_overlap("earlier", "p_earlier"))
             .select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y")).distinct()
             .select(F.col("x.set_id").alias("a"), F.col("x.label").alias("la"), F.col("y.set_id").alias("b"), F.col("y.label").alias("lb")))
 
 
-def first_of_each(members: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` members of every group."""
-    order = Window.partitionBy("key").orderBy("label", "set_id")
-    return stored(members.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= count).drop("at"), "pivots")
-
-
 def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """set_id and label of every compared set; sets that links tie together share a label.
 
@@ -291,26 +298,22 @@ def similarity_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """
     labels = stored(sets.select("set_id", F.col("set_id").alias("label")), "labels")
     rest = stored(groups.join(sets.select("set_id", *MARKS), "set_id").withColumn("label", F.col("set_id")), "groups")
-    members, pivots, tested = rest.filter(F.size("earlier") < FIRST), 1, None
-    chosen = first_of_each(members, pivots)
-    while True:
-        pairs = different_pairs(members, chosen)
+    members, pivots, tested = stored(unsettled(rest.filter(F.size("earlier") < FIRST)), "groups"), 1, None
+    while not members.isEmpty():
+        pairs = different_pairs(members, members.filter(F.col("at") <= pivots))
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")  # stored, few pairs go to the sets instead of the sets to them
         links = stored(similar_pairs(pairs, sets), "links")
         if tested is not None:
-            last = chosen.groupBy("key").agg(F.max(F.struct("label", "set_id")).alias("last"))
-            rest = members.join(last, "key").filter(F.struct("label", "set_id") > F.col("last")).drop("last")
-            pivots *= 16
+            rest = members.filter(F.col("at") > pivots).drop("at")
+        pivots *= 16
         tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
         if not links.isEmpty():
             moves = stored(connected_components(links.select(F.col("la").alias("a"), F.col("lb").alias("b"))), "moves")
             labels, rest = stored(relabelled(labels, moves), "labels"), relabelled(rest, moves)
         members = stored(unsettled(rest), "groups")
-        if members.isEmpty():
-            return labels
-        chosen = first_of_each(members, pivots)
+    return labels
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
