@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finlens.llm.texts import mix, signed, text_runs, windows, words
+from finlens.llm.texts import few_rows, mix, signed, text_runs, windows, words
 from finlens.operators.components import connected_components
 from finlens.session import new_work_path, shared_dir
 from finlens.sources.tables import Tables
 
 WORDS = 5
+#: Bytes of text hashed at once.
+PIECE = 1 << 18
 #: Two sets are similar if 100 * common >= PERCENT * union.
 PERCENT = 80
 #: Sets below this size also index subsets without one member.
@@ -41,7 +43,7 @@ def shingle_sets(column: pa.Array):
     A text with fewer than ``WORDS`` words has one shingle, all its words; one
     without words has none.
     """
-    for _, _, data, offsets in text_runs(column):
+    for _, _, data, offsets in text_runs(column, PIECE):
         hashes, _, _, first = words(data, offsets)
         runs = windows(hashes, WORDS)
         for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
@@ -102,7 +104,7 @@ def subset_keys(shingles: np.ndarray, band: int, largest: int) -> tuple[np.ndarr
 def document_sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and set_id of every row."""
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [(len(s), set_id(s)) for s in shingle_sets(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()),
                                               pa.array([i for _, i in found], pa.int64())], names=["doc_id", "n_shingles", "set_id"])
@@ -117,7 +119,7 @@ def indexed_keys(docs: DataFrame) -> DataFrame:
     """
     def run(batches):
         seen = set()
-        for batch in batches:
+        for batch in few_rows(batches):
             keys, owners, parts, size = [], [], [], 0
             for shingles in shingle_sets(batch.column("text")):
                 name = set_id(shingles)
@@ -190,7 +192,7 @@ def outline(shingles: np.ndarray) -> np.ndarray:
 def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """set_id, marks, size, outline and shingles of the documents that ``wanted`` names (doc_id, one for each set)."""
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             found = list(shingle_sets(batch.column("text")))
             outlines = [outline(s) for s in found]
             bits = np.array([marks(s) for s in found], dtype=np.int64).reshape(-1, len(MARKS))

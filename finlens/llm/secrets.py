@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finlens.llm.texts import few_rows
 from finlens.sources.tables import Tables
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -181,7 +182,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     in code points, end exclusive).  A NULL text counts as empty.
     """
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for text in batch.column("text"):
                 spans = find_spans(text.as_py() or "")
@@ -212,7 +213,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     at = docs.columns.index("text")
 
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [None if t is None else redact(t, mark) for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
